@@ -10,14 +10,20 @@ contain a colon.
 from __future__ import annotations
 
 import ipaddress
+import sys
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from traffic_analytics.functions.text import blank, non_empty, trim_space
 
+# Ship this module's UDF code to Python workers by value, so tasks do not
+# need the package installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 IPV6_CHARS = r"^[0-9A-Fa-f:.]+$"
 
@@ -79,8 +85,21 @@ def canonical_ipv4(ip: Column) -> Column:
     return F.when(ip.rlike(IPV4) & in_range, F.concat_ws(".", *[o.cast("string") for o in octets]))
 
 
-def canonical_ip(ip: Column) -> Column:
-    """Canonical text of a single host address, or null (names, 'unknown',
-    netmasks, zone ids and junk are not addresses)."""
-    maybe_v6 = F.when(ip.contains(":") & ip.rlike(IPV6_CHARS), ip)
-    return F.coalesce(canonical_ipv4(ip), canonical_ipv6(maybe_v6))
+def with_client_ip(df: DataFrame) -> DataFrame:
+    """Add ``raw_ip`` (the chosen address text) and ``canonical_ip`` (its
+    canonical form, null when it is not a single host address: names,
+    'unknown', netmasks, zone ids and junk)."""
+    staged = df.withColumn(
+        "raw_ip",
+        client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"), F.col("x_appengine_addr"), F.col("remote_addr")),
+    )
+    ip = F.col("raw_ip")
+    staged = staged.withColumns(
+        {
+            "_ipv4": canonical_ipv4(ip),
+            "_ipv6_text": F.when(ip.contains(":") & ip.rlike(IPV6_CHARS), ip),
+        }
+    )
+    return staged.withColumn("canonical_ip", F.coalesce(F.col("_ipv4"), canonical_ipv6(F.col("_ipv6_text")))).drop(
+        "_ipv4", "_ipv6_text"
+    )

@@ -8,7 +8,7 @@ components are cut with one regular expression and the path is decoded with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traffic_analytics.functions.text import blank
@@ -24,40 +24,55 @@ def _count(text: Column, needle: str) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / F.lit(len(needle))
 
 
-def url_parts(url: Column) -> Column:
-    """A struct ``ok, origin, hostname, path`` for one page URL (null as '').
+def with_url_parts(df: DataFrame, url_col: str) -> DataFrame:
+    """Add ``url_ok``, ``origin``, ``url_host`` and ``url_path`` for the page
+    URL in ``url_col`` (null read as '').
 
-    ``ok`` is false when the text holds an ASCII control character, a ``%``
-    outside the query not followed by two hex digits, a non-numeric port, or a
-    path that decodes to invalid UTF-8; the other fields are then null.
-    Relative and empty URLs give origin ``://`` and host ``''``.
-    """
-    text = blank(url)
-    scheme = F.regexp_extract(text, URL_PARTS, 1)
-    authority = F.regexp_extract(text, URL_PARTS, 3)
-    raw_path = F.regexp_extract(text, URL_PARTS, 4)
-    fragment = F.regexp_extract(text, URL_PARTS, 6)
-    host = F.regexp_extract(authority, r"(?s)^(?:.*@)?(.*)$", 1)
+    ``url_ok`` is false when the text holds an ASCII control character, a
+    ``%`` outside the query not followed by two hex digits, a non-numeric
+    port, or a path that decodes to invalid UTF-8; the other three are then
+    null.  Relative and empty URLs give origin ``://`` and host ``''``.
 
+    Each stage is its own projection so that every regular expression runs
+    once per row.
+    """
+    text = blank(F.col(url_col))
+    staged = df.withColumns(
+        {
+            "_url_text": text,
+            "_url_scheme": F.regexp_extract(text, URL_PARTS, 1),
+            "_url_authority": F.regexp_extract(text, URL_PARTS, 3),
+            "_url_raw_path": F.regexp_extract(text, URL_PARTS, 4),
+            "_url_fragment": F.regexp_extract(text, URL_PARTS, 6),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            "_url_host": F.regexp_extract(F.col("_url_authority"), r"(?s)^(?:.*@)?(.*)$", 1),
+            "_url_decoded": F.try_url_decode(F.replace(F.col("_url_raw_path"), F.lit("+"), F.lit("%2B"))),
+            "_url_flaw": F.col("_url_text").rlike(CONTROL_CHARS)
+            | F.concat_ws("", "_url_authority", "_url_raw_path", "_url_fragment").rlike(BAD_ESCAPE),
+        }
+    )
+    host = F.col("_url_host")
     bracket_suffix = F.regexp_extract(host, r"(?s)^\[[^\]]*\](.*)$", 1)
     plain_port = F.regexp_extract(host, r"(?s):([^:]*)$", 1)
-    bad_port = F.when(
-        host.startswith("["), ~bracket_suffix.rlike(r"^(?::[0-9]*)?$")
-    ).otherwise(host.contains(":") & ~plain_port.rlike(r"^[0-9]*$"))
-
-    has_control = text.rlike(CONTROL_CHARS)
-    bad_escape = F.concat_ws("", authority, raw_path, fragment).rlike(BAD_ESCAPE)
-    decoded = F.try_url_decode(F.replace(raw_path, F.lit("+"), F.lit("%2B")))
+    bad_port = F.when(host.startswith("["), ~bracket_suffix.rlike(r"^(?::[0-9]*)?$")).otherwise(
+        host.contains(":") & ~plain_port.rlike(r"^[0-9]*$")
+    )
     # try_url_decode turns malformed UTF-8 into U+FFFD; more replacement
     # characters than the raw text spells out means the bytes were invalid.
-    spelled = _count(raw_path, REPLACEMENT_CHAR) + _count(F.upper(raw_path), "%EF%BF%BD")
-    bad_utf8 = F.coalesce(_count(decoded, REPLACEMENT_CHAR) > spelled, F.lit(False))
-
-    ok = ~(has_control | bad_escape | bad_port | bad_utf8 | decoded.isNull())
-    origin = F.concat(F.lower(scheme), F.lit("://"), host)
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, origin).alias("origin"),
-        F.when(ok, host).alias("hostname"),
-        F.when(ok, decoded).alias("path"),
+    raw = F.col("_url_raw_path")
+    spelled = _count(raw, REPLACEMENT_CHAR) + _count(F.upper(raw), "%EF%BF%BD")
+    bad_utf8 = F.coalesce(_count(F.col("_url_decoded"), REPLACEMENT_CHAR) > spelled, F.lit(False))
+    staged = staged.withColumn(
+        "url_ok", ~(F.col("_url_flaw") | bad_port | bad_utf8 | F.col("_url_decoded").isNull())
     )
+    ok = F.col("url_ok")
+    return staged.withColumns(
+        {
+            "origin": F.when(ok, F.concat(F.lower(F.col("_url_scheme")), F.lit("://"), host)),
+            "url_host": F.when(ok, host),
+            "url_path": F.when(ok, F.col("_url_decoded")),
+        }
+    ).drop(*[c for c in staged.columns if c.startswith("_url_")])

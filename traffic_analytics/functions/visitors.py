@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traffic_analytics.functions.text import blank
@@ -52,13 +52,17 @@ def derived_uuid(seed: Column) -> Column:
     )
 
 
-def visitor_fields(cookie_vid: Column, hit_id: Column) -> Column:
-    """Struct ``visitor_id, is_new, valid`` for one request."""
-    cookie = blank(cookie_vid)
-    parsed = cookie_visitor_id(cookie)
-    empty = cookie == F.lit("")
-    return F.struct(
-        F.when(empty, derived_uuid(hit_id)).otherwise(parsed).alias("visitor_id"),
-        empty.alias("is_new"),
-        (empty | parsed.isNotNull()).alias("valid"),
-    )
+def with_visitor_id(df: DataFrame, cookie_col: str = "cookie_vid", seed_col: str = "hit_id") -> DataFrame:
+    """Add ``visitor_id``, ``is_new`` and ``valid``: a valid cookie is kept in
+    lower-case hyphenated form; an empty one gets a new id derived from the
+    request; any other cookie is refused (``valid`` false, id null)."""
+    staged = df.withColumn("_cookie", blank(F.col(cookie_col)))
+    staged = staged.withColumn("_cookie_id", cookie_visitor_id(F.col("_cookie")))
+    empty = F.col("_cookie") == F.lit("")
+    return staged.withColumns(
+        {
+            "visitor_id": F.when(empty, derived_uuid(F.col(seed_col))).otherwise(F.col("_cookie_id")),
+            "is_new": empty,
+            "valid": empty | F.col("_cookie_id").isNotNull(),
+        }
+    ).drop("_cookie", "_cookie_id")

@@ -66,24 +66,3 @@ def approx_site_uv(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
 
 def approx_page_uv(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     return approx_uv(log, PAGE_KEYS, rsd)
-
-
-PAGE_STATS_SQL = """
-SELECT hostname, path, count(*) AS pv, count(DISTINCT ip) AS uv
-FROM (SELECT DISTINCT * FROM visits) v
-GROUP BY hostname, path
-"""
-
-SITE_STATS_SQL = """
-SELECT hostname, count(*) AS pv, count(DISTINCT ip) AS uv
-FROM (SELECT DISTINCT * FROM visits) v
-GROUP BY hostname
-"""
-
-PAGE_SITE_STATS_SQL = """
-SELECT 'page' AS scope, hostname, path, count(*) AS pv, count(DISTINCT ip) AS uv
-FROM (SELECT DISTINCT * FROM visits) v GROUP BY hostname, path
-UNION ALL
-SELECT 'site' AS scope, hostname, CAST(NULL AS VARCHAR) AS path, count(*) AS pv, count(DISTINCT ip) AS uv
-FROM (SELECT DISTINCT * FROM visits) v GROUP BY hostname
-"""

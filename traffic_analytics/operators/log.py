@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 def unique_visits(visits: DataFrame) -> DataFrame:
     """One row per ``id``.  Rows sharing an id are exact copies landed twice,
-    so any one of them stands for the visit.  The shuffle is on ``id``, which
-    is evenly spread even when one page or site is hot."""
-    return visits.dropDuplicates(["id"])
+    so removing repeated rows keeps one per visit; as a plain ``distinct`` it
+    is a hash aggregate with map-side combining, and its shuffle key spreads
+    evenly even when one page or site is hot."""
+    return visits.distinct()

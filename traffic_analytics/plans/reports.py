@@ -101,3 +101,114 @@ def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_documents(visit_log(spark, tables_dir), REPORT_DAYS, REPORT_AS_OF)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, over a ``visits`` view.
+# Copies of a visit are exact, so ``SELECT DISTINCT *`` keeps one per id.
+PAGE_STATS_SQL = """
+SELECT hostname, path, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v
+GROUP BY hostname, path
+"""
+
+SITE_STATS_SQL = """
+SELECT hostname, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v
+GROUP BY hostname
+"""
+
+PAGE_SITE_STATS_SQL = """
+SELECT 'page' AS scope, hostname, path, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v GROUP BY hostname, path
+UNION ALL
+SELECT 'site' AS scope, hostname, CAST(NULL AS VARCHAR) AS path, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v GROUP BY hostname
+"""
+
+SCOPE_FILTER_SQL = """
+SELECT DISTINCT id, hostname, path, ip, created_at FROM visits
+WHERE hostname = 'notes.larchwood.example' AND path = '/'
+"""
+
+LOOKBACK_VISITS_SQL = """
+SELECT DISTINCT id, hostname, path, ip, created_at FROM visits
+WHERE created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+PATH_BREAKDOWN_SQL = """
+SELECT hostname, path, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v
+WHERE created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY hostname, path
+"""
+
+DAILY_SERIES_SQL = """
+SELECT hostname, CAST(timezone('UTC', created_at) AS DATE) AS date,
+       count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v
+WHERE created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY 1, 2
+"""
+
+DAILY_SERIES_ALL_TIME_SQL = """
+SELECT hostname, CAST(timezone('UTC', created_at) AS DATE) AS date,
+       count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v
+GROUP BY 1, 2
+"""
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH hosts AS (SELECT DISTINCT hostname FROM visits),
+     paths AS ({PATH_BREAKDOWN_SQL})
+SELECT h.hostname, CAST(coalesce(sum(p.pv), 0) AS BIGINT) AS total_pv,
+       CAST(coalesce(sum(p.uv), 0) AS BIGINT) AS total_uv
+FROM hosts h LEFT JOIN paths p USING (hostname)
+GROUP BY h.hostname
+"""
+
+SITE_STATS_LOOKBACK_SQL = """
+SELECT hostname, count(*) AS pv, count(DISTINCT ip) AS uv
+FROM (SELECT DISTINCT * FROM visits) v
+WHERE created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY hostname
+"""
+
+DASHBOARD_SUMMARY_WINDOWS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits),
+     hosts AS (SELECT DISTINCT hostname FROM visits),
+     periods AS (SELECT unnest([7, 30, 90, 365]) AS days),
+     grid AS (SELECT hostname, days FROM hosts, periods),
+     per_path AS (
+       SELECT g.hostname, g.days, v.path, count(*) AS pv, count(DISTINCT v.ip) AS uv
+       FROM grid g JOIN v ON v.hostname = g.hostname
+        AND v.created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - g.days * INTERVAL 1 DAY
+       GROUP BY 1, 2, 3),
+     per_site AS (
+       SELECT g.hostname, g.days, count(DISTINCT v.ip) AS true_uv
+       FROM grid g JOIN v ON v.hostname = g.hostname
+        AND v.created_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00' - g.days * INTERVAL 1 DAY
+       GROUP BY 1, 2)
+SELECT g.hostname, CAST(g.days AS INTEGER) AS days,
+       CAST(coalesce((SELECT sum(pv) FROM per_path p WHERE p.hostname = g.hostname AND p.days = g.days), 0) AS BIGINT) AS total_pv,
+       CAST(coalesce((SELECT sum(uv) FROM per_path p WHERE p.hostname = g.hostname AND p.days = g.days), 0) AS BIGINT) AS total_uv,
+       CAST(coalesce(s.true_uv, 0) AS BIGINT) AS true_uv
+FROM grid g LEFT JOIN per_site s ON s.hostname = g.hostname AND s.days = g.days
+"""
+
+HOST_LIST_SQL = "SELECT DISTINCT hostname FROM visits"
+
+DEFAULT_HOSTNAME_SQL = "SELECT coalesce(min(hostname), '') AS hostname FROM visits"
+
+TOP_PAGES_SQL = f"""
+SELECT hostname, path, pv, uv,
+       CAST(row_number() OVER (PARTITION BY hostname ORDER BY pv DESC, uv DESC, path ASC) AS INTEGER) AS rank
+FROM ({PATH_BREAKDOWN_SQL}) b
+"""
+
+TOP_PAGES_LIMIT_SQL = f"SELECT * FROM ({TOP_PAGES_SQL}) r WHERE rank <= 10"
+
+ORDERED_SERIES_SQL = f"""
+SELECT hostname, strftime(date, '%Y-%m-%d') AS date, pv, uv,
+       CAST(row_number() OVER (PARTITION BY hostname ORDER BY date) AS INTEGER) AS position
+FROM ({DAILY_SERIES_SQL}) s
+"""
