@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from traffic_analytics.functions.text import blank, non_empty, trim_space
 
@@ -41,7 +42,7 @@ def _canonical_ipv6(text: str | None) -> str | None:
     return address.compressed
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def canonical_ipv6(texts: pd.Series) -> pd.Series:
     """RFC 5952 text of IPv6 addresses; null for anything else."""
     return texts.map(_canonical_ipv6, na_action="ignore")
@@ -85,21 +86,25 @@ def canonical_ipv4(ip: Column) -> Column:
     return F.when(ip.rlike(IPV4) & in_range, F.concat_ws(".", *[o.cast("string") for o in octets]))
 
 
-def with_client_ip(df: DataFrame) -> DataFrame:
-    """Add ``raw_ip`` (the chosen address text) and ``canonical_ip`` (its
-    canonical form, null when it is not a single host address: names,
-    'unknown', netmasks, zone ids and junk)."""
-    staged = df.withColumn(
-        "raw_ip",
-        client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"), F.col("x_appengine_addr"), F.col("remote_addr")),
-    )
-    ip = F.col("raw_ip")
-    staged = staged.withColumns(
+def with_canonical_ip(df: DataFrame, ip_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the canonical text of the address in ``ip_col``, null
+    when it is not a single host address (names, 'unknown', netmasks, zone
+    ids and junk)."""
+    ip = F.col(ip_col)
+    staged = df.withColumns(
         {
             "_ipv4": canonical_ipv4(ip),
             "_ipv6_text": F.when(ip.contains(":") & ip.rlike(IPV6_CHARS), ip),
         }
     )
-    return staged.withColumn("canonical_ip", F.coalesce(F.col("_ipv4"), canonical_ipv6(F.col("_ipv6_text")))).drop(
-        "_ipv4", "_ipv6_text"
+    canonical = F.coalesce(F.col("_ipv4"), canonical_ipv6(F.col("_ipv6_text")))
+    return staged.withColumn(out_col, canonical).drop("_ipv4", "_ipv6_text")
+
+
+def with_client_ip(df: DataFrame) -> DataFrame:
+    """Add ``raw_ip`` (the chosen address text) and ``canonical_ip``."""
+    staged = df.withColumn(
+        "raw_ip",
+        client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"), F.col("x_appengine_addr"), F.col("remote_addr")),
     )
+    return with_canonical_ip(staged, "raw_ip", "canonical_ip")

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from traffic_analytics.functions.params import DASHBOARD_PERIODS, checked_days
+from traffic_analytics.functions.params import DASHBOARD_PERIODS, checked_days, lookback_days
 from traffic_analytics.functions.time import instant, minus_days, utc_date
 from traffic_analytics.operators.counters import page_stats, pv_uv, site_stats
 
@@ -292,3 +292,54 @@ def _as_datetime(value: datetime | str) -> datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)
     return value.astimezone(timezone.utc)
+
+
+def default_host_steps(log: DataFrame) -> DataFrame:
+    """The default host (smallest hostname seen so far) as a step function
+    of time: one row per change with ``valid_from``/``valid_to``.  It has at
+    most one row per site."""
+    first_seen = log.groupBy("hostname").agg(F.min("created_at").alias("valid_from"))
+    timeline = Window.orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = first_seen.select("valid_from", F.min("hostname").over(timeline).alias("default_host"))
+    steps = running.groupBy("valid_from").agg(F.min("default_host").alias("default_host"))
+    nxt = Window.orderBy("valid_from")
+    return steps.select("valid_from", F.lead("valid_from").over(nxt).alias("valid_to"), "default_host")
+
+
+def resolve_dashboard_params(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Each dashboard call's site, window length and window start.
+
+    ``days`` reads a leading integer (30 when missing, unreadable or outside
+    1..365).  A missing or empty host means the smallest hostname among
+    visits up to the call.  The as-of lookup is an equi-join on the UTC day
+    (each step is listed under every day it covers) plus a range test, so a
+    call matches exactly one step."""
+    steps = default_host_steps(log)
+    last_call = requests.agg(F.max(F.unix_micros("requested_at"))).first()[0]
+    end_day = utc_date(F.coalesce(F.col("valid_to"), F.col("valid_from")))
+    if last_call is not None:
+        end_day = F.when(F.col("valid_to").isNull(), utc_date(F.timestamp_micros(F.lit(last_call)))).otherwise(end_day)
+    by_day = steps.select(
+        "*", F.explode(F.sequence(utc_date(F.col("valid_from")), F.greatest(end_day, utc_date(F.col("valid_from"))))).alias("day")
+    )
+    calls = requests.select(
+        "request_id",
+        "requested_at",
+        F.col("hostname").alias("raw_host"),
+        lookback_days(F.col("days")).alias("days"),
+        utc_date("requested_at").alias("day"),
+    ).alias("c")
+    s = by_day.alias("s")
+    cond = (
+        (F.col("c.day") == F.col("s.day"))
+        & (F.col("c.requested_at") >= F.col("s.valid_from"))
+        & (F.col("s.valid_to").isNull() | (F.col("c.requested_at") < F.col("s.valid_to")))
+    )
+    joined = calls.join(s, cond, "left")
+    host = F.when(F.coalesce(F.col("raw_host"), F.lit("")) == "", F.col("default_host")).otherwise(F.col("raw_host"))
+    return joined.select(
+        "request_id",
+        F.coalesce(host, F.lit("")).alias("hostname"),
+        "days",
+        minus_days(F.col("requested_at"), F.col("days")).alias("since"),
+    )

@@ -186,7 +186,7 @@ def classify_hits(hits: DataFrame, allowlist: DataFrame, checks: DataFrame, depl
     Columns: the visit columns, ``badge``, ``received_at``, ``origin`` (plain
     mode), ``canonical_ip``, ``reason`` (null when accepted), ``passed_mode``
     (all mode-specific checks passed) and ``want_page``/``want_site``."""
-    base = with_visitor_id(with_client_ip(counted_hits(hits)))
+    base = with_visitor_id(counted_hits(hits))
 
     tokens = F.split(blank(F.col("report")), " ")
     plain = with_url_parts(base.where(~is_badge()), "page_url")
@@ -230,8 +230,10 @@ def classify_hits(hits: DataFrame, allowlist: DataFrame, checks: DataFrame, depl
         "received_at",
         "badge",
         "origin",
-        "raw_ip",
-        "canonical_ip",
+        "x_forwarded_for",
+        "x_real_ip",
+        "x_appengine_addr",
+        "remote_addr",
         "visitor_id",
         "valid",
         "mode_reason",
@@ -242,7 +244,9 @@ def classify_hits(hits: DataFrame, allowlist: DataFrame, checks: DataFrame, depl
         "want_page",
         "want_site",
     ]
-    both = plain.select(*common).unionByName(badge.select(*common))
+    # Address canonicalisation goes last: its Arrow UDF ends the preceding
+    # code-generated stage, which keeps both stages small enough to compile.
+    both = with_client_ip(plain.select(*common).unionByName(badge.select(*common)))
     row_invalid = (
         (F.length("v_hostname") > MAX_HOSTNAME) | F.col("canonical_ip").isNull() | ~F.col("valid")
     )

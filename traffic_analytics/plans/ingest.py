@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from traffic_analytics.operators import allowlist, requests
 from traffic_analytics.plans.defaults import DEPLOYMENT
+from traffic_analytics.session import new_workspace
+from traffic_analytics.sources.visit_log import micros_timestamps
 from traffic_analytics.sources.tables import read_hits, read_repo_checks, read_trusted_sources
 
 
@@ -23,8 +25,14 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def classified_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct request with its outcome and visit, classified once and
+    written to a new folder under the shared checkpoint folder, so jobs that
+    use it several times read it instead of recomputing it."""
     hits, allow, checks = _inputs(spark, tables_dir)
-    return requests.classify_hits(hits, allow, checks, DEPLOYMENT)
+    location = new_workspace(spark, "classified-hits")
+    with micros_timestamps(spark):
+        requests.classify_hits(hits, allow, checks, DEPLOYMENT).write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def split_page_url(spark: SparkSession, tables_dir: str) -> DataFrame:
