@@ -15,7 +15,7 @@ def lookback_days(raw: Column) -> Column:
     """Read a leading integer after optional white space (``'7abc'`` is 7);
     anything missing, unreadable or outside 1..365 becomes 30."""
     digits = F.regexp_extract(F.coalesce(raw, F.lit("")), r"^\s*([+-]?[0-9]+)", 1)
-    value = F.try_cast(F.nullif(digits, F.lit("")), "long")
+    value = F.nullif(digits, F.lit("")).try_cast("long")
     return (
         F.when(value.between(1, MAX_DAYS), value).otherwise(F.lit(DEFAULT_DAYS)).cast("int")
     )
