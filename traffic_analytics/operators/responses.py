@@ -27,7 +27,7 @@ def accepted_plain(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull() & ~F.col("badge"))
 
 
-def _scoped(want: Column, value: Column) -> Column:
+def scoped(want: Column, value: Column) -> Column:
     return F.when(want, F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast("long")
 
 
@@ -41,10 +41,10 @@ def counter_report(log: DataFrame, classified: DataFrame) -> DataFrame:
     joined = requests.join(pages, ["hostname", "path"], "left").join(sites, "hostname", "left")
     return joined.select(
         "hit_id",
-        _scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
-        _scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
-        _scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
-        _scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
+        scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
+        scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
+        scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
+        scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
     )
 
 
@@ -86,10 +86,10 @@ def hit_counter_responses(log: DataFrame, classified: DataFrame) -> DataFrame:
     )
     answered = joined.select(
         "hit_id",
-        _scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
-        _scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
-        _scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
-        _scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
+        scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
+        scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
+        scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
+        scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
     )
     return answered.withColumn("json", counter_json())
 
