@@ -1,8 +1,12 @@
 """Streaming page, site, daily and repository counters over arriving visit
 log files.
 
-Repeated visits are dropped with ``dropDuplicatesWithinWatermark`` on
-``id`` under the lateness allowance, which bounds that state.  Counts are
+Copies of a visit land close together, so they are dropped with
+``dropDuplicatesWithinWatermark`` on ``id`` over the files' arrival time
+(``_metadata.file_modification_time``), which bounds that state without
+treating any visit as late: all-time counters never drop a row, however far
+its ``created_at`` lags.  Daily windows instead use an event-time watermark
+with the lateness allowance, which is what bounds their state.  Counts are
 then kept per (key, address): PV of a key is the sum of its pairs, UV the
 number of its pairs, so state is spread by address rather than held in one
 entry per hot page.  Exact all-time UV must remember every (key, address)
@@ -23,8 +27,10 @@ from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators.requests import BADGE_HOST, REPO_URL_PREFIX
 from traffic_analytics.streaming import changelog
 
-# No stored visit arrives more than this far behind earlier ones.
+# No stored visit arrives more than this far behind earlier ones (event time).
 VISIT_LATENESS = "4 days"
+# Copies of one visit arrive within this much of each other (arrival time).
+COPY_WINDOW = "1 day"
 
 
 def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,7 +42,17 @@ def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -
     )
 
 
-def unique_stream(visits: DataFrame, lateness: str = VISIT_LATENESS) -> DataFrame:
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add ``arrived_at``, the modification time of the file a row came in."""
+    return stream.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+
+
+def unique_stream(visits: DataFrame, window: str = COPY_WINDOW) -> DataFrame:
+    """Drop copies of a visit arriving within ``window`` of each other."""
+    return with_arrival(visits).withWatermark("arrived_at", window).dropDuplicatesWithinWatermark(["id"])
+
+
+def unique_in_event_time(visits: DataFrame, lateness: str = VISIT_LATENESS) -> DataFrame:
     return visits.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"])
 
 
@@ -68,7 +84,7 @@ def read_key_counters(spark: SparkSession, sink: str, keys: list[str]) -> DataFr
 def start_daily_counts(visits: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Visits per (host, UTC day, ip) in one-day event-time windows; a day's
     state is dropped once the watermark passes its end."""
-    days = unique_stream(visits).groupBy("hostname", F.window("created_at", "1 day"), "ip").agg(
+    days = unique_in_event_time(visits).groupBy("hostname", F.window("created_at", "1 day"), "ip").agg(
         F.count(F.lit(1)).alias("visits")
     )
     flat = days.select("hostname", utc_date(F.col("window.start")).alias("date"), "ip", "visits")

@@ -11,10 +11,11 @@ replayed, so every write is idempotent:
 * ``answers/batch=N``: with a stored log, the counters of every request
   whose answer the batch changes.
 
-A request repeated within the lateness allowance is dropped by the streaming
-deduplication; a copy arriving later still is dropped by an anti join
-against earlier batches on the same receive dates.  Nothing is dropped for
-being late.
+A copy of a request arriving within a day of the first is dropped by the
+streaming deduplication (keyed on file arrival time, so no request is ever
+late); a copy arriving later still is dropped by an anti join against
+earlier batches on the same receive dates.  Nothing is dropped for being
+late.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from traffic_analytics.operators.responses import COUNTER_COLUMNS, counter_json,
 from traffic_analytics.operators.running import running_counters
 from traffic_analytics.sources.visit_log import micros_timestamps
 
-# No request arrives more than this far behind earlier ones.
-HIT_LATENESS = "3 days"
+# Copies of one request arrive within this much of each other.
+COPY_WINDOW = "1 day"
 
 
 def hit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
@@ -143,7 +144,10 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; pass ``stored_log`` to also answer requests."""
-    unique = hits.withWatermark("received_at", HIT_LATENESS).dropDuplicatesWithinWatermark(["hit_id"])
+    arrived = hits.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+    unique = arrived.withWatermark("arrived_at", COPY_WINDOW).dropDuplicatesWithinWatermark(["hit_id"]).drop(
+        "arrived_at"
+    )
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(
