@@ -232,3 +232,19 @@ def test_counters_stay_in_the_jvm(spark, small):
     for job in (reports.page_stats, reports.site_stats, reports.top_pages, reports.dashboard_summary_windows):
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_appends_wait_while_the_log_is_rewritten(spark, small, tmp_path):
+    log = visit_log.with_visit_date(unique_visits(read_visits(spark, small)))
+    source, pointer = str(tmp_path / "log"), str(tmp_path / "current")
+    visit_log.write_log(spark, log, source)
+    visit_log.switch_log(spark, pointer, source, visit_log.MAINTENANCE)
+    batch = ingest.accepted_visits(spark, small)
+    with pytest.raises(visit_log.LogBusy):
+        visit_log.append_to_log(spark, batch, pointer)
+    visit_log.switch_log(spark, pointer, source)
+    deleted = storage.cleanup(spark, pointer, str(tmp_path / "cleaned"))
+    assert deleted == retention.cleanup_count(log).first().deleted
+    assert visit_log.append_to_log(spark, batch, pointer) == str(tmp_path / "cleaned")
+    after = visit_log.read_log(spark, visit_log.current_log(spark, pointer))
+    assert after.count() == retention.cleanup_visits(log).count() + batch.count()

@@ -76,16 +76,18 @@ def compact_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     pointer = f"{ws}/current"
     visit_log.switch_log(spark, pointer, source)
     target = f"{ws}/log-compacted"
-    visit_log.compact_log(spark, visit_log.current_log(spark, pointer), target)
+    visit_log.switch_log(spark, pointer, source, visit_log.MAINTENANCE)
+    visit_log.compact_log(spark, source, target)
     visit_log.switch_log(spark, pointer, target)
     return visit_log.read_log(spark, visit_log.current_log(spark, pointer))
 
 
 def cleanup(spark: SparkSession, pointer: str, target: str, min_visits: int = MIN_VISITS) -> int:
-    """Write the log without low-visit pages to ``target`` and switch the
-    pointer to it; returns the number of deleted rows.  Ingest must append
-    to the location the pointer names only after the switch."""
+    """Remove visits to low-visit pages: hold appends, write the kept rows to
+    ``target``, then switch the pointer to it (appends resume there).  The
+    location being read is never overwritten.  Returns the deleted rows."""
     source = visit_log.current_log(spark, pointer)
+    visit_log.switch_log(spark, pointer, source, visit_log.MAINTENANCE)
     log = visit_log.read_log(spark, source)
     deleted = retention.cleanup_count(log, min_visits).first()["deleted"]
     visit_log.write_log(spark, retention.cleanup_visits(log, min_visits), target)

@@ -122,13 +122,38 @@ def compact_log(spark: SparkSession, source: str, target: str, files_per_day: in
     write_log(spark, clustered, target, cluster=False)
 
 
-def switch_log(spark: SparkSession, pointer: str, location: str) -> None:
-    """Point the log's pointer table at ``location``."""
-    spark.createDataFrame([(location,)], "location string").coalesce(1).write.mode("overwrite").json(pointer)
+ACTIVE = "active"
+MAINTENANCE = "maintenance"
+
+
+class LogBusy(RuntimeError):
+    """The log is being rewritten; appends must wait for the switch."""
+
+
+def switch_log(spark: SparkSession, pointer: str, location: str, state: str = ACTIVE) -> None:
+    """Point the log's pointer table at ``location``.  ``state`` is
+    ``maintenance`` while a rewrite runs, which holds appends."""
+    spark.createDataFrame([(location, state)], "location string, state string").coalesce(1).write.mode(
+        "overwrite"
+    ).json(pointer)
+
+
+def log_pointer(spark: SparkSession, pointer: str):
+    return spark.read.schema("location string, state string").json(pointer).first()
 
 
 def current_log(spark: SparkSession, pointer: str) -> str:
-    return spark.read.schema("location string").json(pointer).first()["location"]
+    return log_pointer(spark, pointer)["location"]
+
+
+def append_to_log(spark: SparkSession, new_visits: DataFrame, pointer: str) -> str:
+    """Append to the location the pointer names; refuses while a rewrite
+    (cleanup, compaction) holds the log.  Returns the location written."""
+    current = log_pointer(spark, pointer)
+    if current["state"] != ACTIVE:
+        raise LogBusy(f"visit log is in {current['state']}; append after the switch")
+    append_visits(spark, new_visits, current["location"])
+    return current["location"]
 
 
 def import_visit_database(
