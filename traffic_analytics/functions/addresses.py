@@ -1,51 +1,23 @@
 """Client address selection and canonical address text.
 
 The client address is the UV identity, so two spellings of one address must
-give the same text.  IPv4 is canonicalised with JVM expressions; IPv6 (the
-only case needing RFC 5952 zero-run compression) goes through an
-Arrow-batched pandas UDF over Python's ``ipaddress``, and only for values that
-contain a colon.
+give the same text.  Both IPv4 and IPv6 are canonicalised with JVM column
+expressions: IPv6 is expanded to eight groups, each group loses its leading
+zeros, and the leftmost longest run of two or more zero groups becomes
+``::`` (RFC 5952); IPv4-mapped addresses keep their dotted tail.
 """
 
 from __future__ import annotations
 
-import ipaddress
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from traffic_analytics.functions.text import blank, non_empty, trim_space
 
-# Ship this module's UDF code to Python workers by value, so tasks do not
-# need the package installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 IPV6_CHARS = r"^[0-9A-Fa-f:.]+$"
-
-
-def _canonical_ipv6(text: str | None) -> str | None:
-    if text is None:
-        return None
-    try:
-        address = ipaddress.IPv6Address(text)
-    except ValueError:
-        return None
-    mapped = address.ipv4_mapped
-    if mapped is not None:
-        return f"::ffff:{mapped}"
-    return address.compressed
-
-
-@pandas_udf(StringType())
-def canonical_ipv6(texts: pd.Series) -> pd.Series:
-    """RFC 5952 text of IPv6 addresses; null for anything else."""
-    return texts.map(_canonical_ipv6, na_action="ignore")
+HEX_GROUP = r"^[0-9a-f]{1,4}$"
+V4_TAIL = r"^(.*:)([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})$"
 
 
 def peer_host(remote_addr: Column) -> Column:
@@ -86,6 +58,70 @@ def canonical_ipv4(ip: Column) -> Column:
     return F.when(ip.rlike(IPV4) & in_range, F.concat_ws(".", *[o.cast("string") for o in octets]))
 
 
+def _v4_as_groups(v4: Column) -> Column:
+    """Dotted IPv4 text as two hex groups, or null when an octet exceeds 255."""
+    o = [F.regexp_extract(v4, IPV4, i).cast("int") for i in range(1, 5)]
+    ok = (o[0] <= 255) & (o[1] <= 255) & (o[2] <= 255) & (o[3] <= 255)
+    hi = F.lower(F.conv((o[0] * 256 + o[1]).cast("string"), 10, 16))
+    lo = F.lower(F.conv((o[2] * 256 + o[3]).cast("string"), 10, 16))
+    return F.when(ok, F.concat(hi, F.lit(":"), lo))
+
+
+def with_canonical_ipv6(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: RFC 5952 text of the IPv6 address in ``text_col``
+    (null when it is not one).  Staged so each step is computed once."""
+    t = F.lower(F.col(text_col))
+    with_tail = F.when(
+        t.rlike(V4_TAIL), F.concat(F.regexp_extract(t, V4_TAIL, 1), _v4_as_groups(F.regexp_extract(t, V4_TAIL, 2)))
+    ).otherwise(t)
+    staged = df.withColumn("_v6", with_tail).withColumn("_v6_halves", F.split(F.col("_v6"), "::"))
+    halves = F.col("_v6_halves")
+    head = F.when(halves[0] == "", F.array().cast("array<string>")).otherwise(F.split(halves[0], ":"))
+    tail = F.when((F.size(halves) < 2) | (halves[1] == ""), F.array().cast("array<string>")).otherwise(
+        F.split(halves[1], ":")
+    )
+    staged = staged.withColumns({"_v6_head": head, "_v6_tail": tail})
+    h, tl = F.col("_v6_head"), F.col("_v6_tail")
+    n = F.size(h) + F.size(tl)
+    groups = (
+        F.when(F.size(halves) == 1, F.when(n == 8, h))
+        .when(F.size(halves) == 2, F.when(n <= 7, F.concat(h, F.array_repeat(F.lit("0"), 8 - n), tl)))
+    )
+    staged = staged.withColumn("_v6_groups", groups)
+    g = F.col("_v6_groups")
+    valid = g.isNotNull() & F.forall(g, lambda x: x.rlike(HEX_GROUP))
+    staged = staged.withColumn(
+        "_v6_groups", F.when(valid, F.transform(g, lambda x: F.lower(F.conv(x, 16, 16))))
+    )
+    g = F.col("_v6_groups")
+    pattern = F.concat_ws("", F.transform(g, lambda x: F.when(x == "0", F.lit("z")).otherwise(F.lit("n"))))
+    staged = staged.withColumn("_v6_zeros", pattern)
+    z = F.col("_v6_zeros")
+    run_len = F.lit(0)
+    run_pos = F.lit(0)
+    for length in range(2, 9):
+        found = F.instr(z, "z" * length)
+        run_len = F.when(found > 0, F.lit(length)).otherwise(run_len)
+        run_pos = F.when(found > 0, found).otherwise(run_pos)
+    staged = staged.withColumns({"_v6_run": run_len, "_v6_at": run_pos})
+    run, at = F.col("_v6_run"), F.col("_v6_at")
+    left = F.concat_ws(":", F.slice(g, F.lit(1), F.greatest(at - 1, F.lit(0))))
+    right = F.concat_ws(":", F.slice(g, F.least(at + run, F.lit(9)), F.greatest(F.lit(9) - at - run, F.lit(0))))
+    compressed = F.when(run == 0, F.concat_ws(":", g)).otherwise(F.concat(left, F.lit("::"), right))
+    mapped = (z.startswith("zzzzz")) & (g[5] == "ffff")
+    dotted = F.concat_ws(
+        ".",
+        *[
+            F.conv(F.lpad(g[i], 4, "0").substr(k, 2), 16, 10)
+            for i in (6, 7)
+            for k in (1, 3)
+        ],
+    )
+    canonical = F.when(mapped, F.concat(F.lit("::ffff:"), dotted)).otherwise(compressed)
+    out = staged.withColumn(out_col, F.when(g.isNotNull(), canonical))
+    return out.drop("_v6", "_v6_halves", "_v6_head", "_v6_tail", "_v6_groups", "_v6_zeros", "_v6_run", "_v6_at")
+
+
 def with_canonical_ip(df: DataFrame, ip_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the canonical text of the address in ``ip_col``, null
     when it is not a single host address (names, 'unknown', netmasks, zone
@@ -97,8 +133,10 @@ def with_canonical_ip(df: DataFrame, ip_col: str, out_col: str) -> DataFrame:
             "_ipv6_text": F.when(ip.contains(":") & ip.rlike(IPV6_CHARS), ip),
         }
     )
-    canonical = F.coalesce(F.col("_ipv4"), canonical_ipv6(F.col("_ipv6_text")))
-    return staged.withColumn(out_col, canonical).drop("_ipv4", "_ipv6_text")
+    staged = with_canonical_ipv6(staged, "_ipv6_text", "_ipv6")
+    return staged.withColumn(out_col, F.coalesce(F.col("_ipv4"), F.col("_ipv6"))).drop(
+        "_ipv4", "_ipv6_text", "_ipv6"
+    )
 
 
 def with_client_ip(df: DataFrame) -> DataFrame:
