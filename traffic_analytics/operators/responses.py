@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from traffic_analytics.operators.badges import with_badge
 from traffic_analytics.operators.counters import page_stats, site_stats
 from traffic_analytics.operators.requests import BADGE_HOST, VISIT_COLUMNS, accepted_visits
-from traffic_analytics.operators.running import running_counters
+from traffic_analytics.operators.running import coarser_pairs, pair_summary, running_counters
 
 COUNTER_COLUMNS = ["page_pv", "page_uv", "site_pv", "site_uv"]
 
@@ -61,10 +61,13 @@ def counter_json() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in COUNTER_COLUMNS]))
 
 
-def hit_counter_responses(log: DataFrame, classified: DataFrame) -> DataFrame:
+def hit_counter_responses(log: DataFrame, classified: DataFrame, materialize=None) -> DataFrame:
     """Each accepted page-tracker request with the counters it was shown:
     those of the log up to and including its own visit, in (created_at, id)
-    order, for the scopes it asked for; and the JSON body."""
+    order, for the scopes it asked for; and the JSON body.
+
+    ``materialize`` (DataFrame -> DataFrame) may store the per-(page,
+    address) summary once, since the page and site counters both read it."""
     requests = accepted_plain(classified).select("hit_id", "created_at", "want_page", "want_site")
     start = _first_request_time(requests)
     if start is None:
@@ -72,10 +75,14 @@ def hit_counter_responses(log: DataFrame, classified: DataFrame) -> DataFrame:
             "hit_id", *[F.lit(0).cast("long").alias(c) for c in COUNTER_COLUMNS]
         ).withColumn("json", counter_json())
     everything = combined_log(log, classified)
-    page = running_counters(everything, ["hostname", "path"], start=start).select(
+    page_pairs = pair_summary(everything, ["hostname", "path"], start)
+    if materialize is not None:
+        page_pairs = materialize(page_pairs)
+    site_pairs = coarser_pairs(page_pairs, ["hostname"])
+    page = running_counters(everything, ["hostname", "path"], start=start, pairs=page_pairs).select(
         "id", F.col("pv").alias("p_pv"), F.col("uv").alias("p_uv")
     )
-    site = running_counters(everything, ["hostname"], start=start).select(
+    site = running_counters(everything, ["hostname"], start=start, pairs=site_pairs).select(
         "id", F.col("pv").alias("s_pv"), F.col("uv").alias("s_uv")
     )
     joined = (

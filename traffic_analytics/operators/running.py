@@ -24,21 +24,41 @@ from traffic_analytics.functions.time import bucket
 DEFAULT_BUCKET_SECONDS = 600
 
 
+def pair_summary(log: DataFrame, keys: list[str], start: Column) -> DataFrame:
+    """One row per (keys, ip): its first visit and how many of its visits
+    fall before ``start``.  One aggregate (combined map-side) serves both the
+    first-visit flags and the history totals of the bounded counters."""
+    return log.groupBy(*keys, "ip").agg(
+        F.min(F.struct("created_at", "id")).alias("_first"),
+        F.count(F.when(F.col("created_at") < start, 1)).alias("_old"),
+    )
+
+
+def coarser_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The summary for a coarser key (a site from its pages)."""
+    return pairs.groupBy(*keys, "ip").agg(F.min("_first").alias("_first"), F.sum("_old").alias("_old"))
+
+
 def running_counters(
     log: DataFrame,
     keys: list[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     start: Column | None = None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``pv`` and ``uv`` as of each visit for its ``keys`` group.
 
     With ``start`` only visits at or after that instant are returned (with
     their true all-time counters): earlier visits contribute one total per
     key instead of running through the windows, so answering recent requests
-    does not sort the whole history."""
-    first = log.groupBy(*keys, "ip").agg(F.min(F.struct("created_at", "id")).alias("_first"))
-    recent = log if start is None else log.where(F.col("created_at") >= start)
-    if start is not None:
+    does not sort the whole history.  ``pairs`` may pass a precomputed
+    :func:`pair_summary` for the same ``start``."""
+    if start is None:
+        first = log.groupBy(*keys, "ip").agg(F.min(F.struct("created_at", "id")).alias("_first"))
+        recent = log
+    else:
+        first = pairs if pairs is not None else pair_summary(log, keys, start)
+        recent = log.where(F.col("created_at") >= start)
         first = first.where(F.col("_first.created_at") >= start)
     first_ids = first.select(F.col("_first.id").alias("id"), F.lit(1).alias("_first_visit"))
     flagged = (
@@ -66,8 +86,9 @@ def running_counters(
         F.coalesce(F.sum("_uv_b").over(earlier), F.lit(0)).alias("_uv_before"),
     )
     if start is not None:
-        history = log.where(F.col("created_at") < start).groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_pv_old"), F.countDistinct("ip").alias("_uv_old")
+        summary = pairs if pairs is not None else pair_summary(log, keys, start)
+        history = summary.groupBy(*keys).agg(
+            F.sum("_old").alias("_pv_old"), F.count(F.when(F.col("_old") > 0, 1)).alias("_uv_old")
         )
         offsets = offsets.join(history, keys, "left").select(
             *part,

@@ -18,7 +18,17 @@ def counter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hit_counter_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.hit_counter_responses(visit_log(spark, tables_dir), classified_hits(spark, tables_dir))
+    return responses.hit_counter_responses(
+        visit_log(spark, tables_dir), classified_hits(spark, tables_dir), materialize=lambda df: stored(spark, df, "pairs")
+    )
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder
+    and read it back, cutting lineage for results used several times."""
+    location = new_workspace(spark, name)
+    df.write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def badge_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
