@@ -286,3 +286,24 @@ def test_idle_host_gets_empty_arrays(spark, hand):
 def test_empty_log_default_hostname(spark):
     empty = spark.createDataFrame([], S.VISITS)
     assert dashboard.default_hostname(empty).first().hostname == ""
+
+
+def test_allowlist_file_and_exact_match(spark, tmp_path):
+    from traffic_analytics.sources.allowlist_config import read_allowlist_file
+
+    config = tmp_path / "allowed.yml"
+    # A made-up allow-list configuration.
+    config.write_text("domain:\n  - https://a.example\n  - https://a.example\ngithub:\n  - acme\n")
+    sources = read_allowlist_file(spark, str(config), "live")
+    allow = allowlist.trusted_source_list(sources)
+    assert {(r.kind, r.pattern) for r in allow.collect()} == {
+        ("domain", "https://a.example"), ("domain", "http://localhost"), ("domain", "http://0.0.0.0"),
+        ("github", "acme"),
+    }
+    rows = [hit(1, page_url="https://a.example.evil.test/"), hit(2, page_url="https://a.example/x")]
+    exact = requests.allowed_origin_hits(hits_df(spark, rows), allow, "live", match="exact")
+    assert [r.hit_id for r in exact.collect()] == [2]
+    broken = tmp_path / "broken.yml"
+    broken.write_text("- just\n- a list\n")
+    with pytest.raises(ValueError):
+        read_allowlist_file(spark, str(broken), "live")

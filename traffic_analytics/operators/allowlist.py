@@ -73,8 +73,17 @@ def _substrings(value: Column, max_len: Column) -> Column:
     )
 
 
-def flag_containing(df: DataFrame, value_col: str, patterns: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``value_col`` contains some pattern."""
+def flag_containing(
+    df: DataFrame, value_col: str, patterns: DataFrame, flag: str, match: str = "substring"
+) -> DataFrame:
+    """Add boolean ``flag``: ``value_col`` contains some pattern.
+
+    ``match="exact"`` asks for equality instead, closing the substring
+    test's gap (a listed origin followed by ``.evil.test`` passes it)."""
+    if match == "exact":
+        listed = patterns.distinct().select(F.col("pattern").alias("_v"), F.lit(True).alias(flag))
+        out = df.join(listed, df[value_col] == listed["_v"], "left").drop("_v")
+        return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     inline = _inline_patterns(patterns)
     if inline is not None:
         return df.withColumn(flag, contains_any(F.col(value_col), inline))

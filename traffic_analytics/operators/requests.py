@@ -116,18 +116,24 @@ def validate_repo_hits(hits: DataFrame) -> DataFrame:
     return with_repo_owner(badge_hits(hits)).select("hit_id", "owner", F.col("repo_reason").alias("reason"))
 
 
-def allowed_origin_hits(hits: DataFrame, allowlist: DataFrame, deployment: str) -> DataFrame:
+def allowed_origin_hits(
+    hits: DataFrame, allowlist: DataFrame, deployment: str, match: str = "substring"
+) -> DataFrame:
     """Page-tracker requests with a parsable URL whose origin contains a
-    trusted origin of the deployment."""
+    trusted origin of the deployment (or equals one, with ``match="exact"``)."""
     parsed = split_page_url(hits).where(F.col("ok"))
-    flagged = flag_containing(parsed, "origin", deployment_patterns(allowlist, deployment, "domain"), "trusted")
+    patterns = deployment_patterns(allowlist, deployment, "domain")
+    flagged = flag_containing(parsed, "origin", patterns, "trusted", match)
     return flagged.where(F.col("trusted")).select("hit_id", "origin")
 
 
-def allowed_owner_hits(hits: DataFrame, allowlist: DataFrame, deployment: str) -> DataFrame:
+def allowed_owner_hits(
+    hits: DataFrame, allowlist: DataFrame, deployment: str, match: str = "substring"
+) -> DataFrame:
     """Well-formed badge requests whose owner contains a trusted owner."""
     valid = validate_repo_hits(hits).where(F.col("reason").isNull())
-    flagged = flag_containing(valid, "owner", deployment_patterns(allowlist, deployment, "github"), "trusted")
+    patterns = deployment_patterns(allowlist, deployment, "github")
+    flagged = flag_containing(valid, "owner", patterns, "trusted", match)
     return flagged.where(F.col("trusted")).select("hit_id", "owner")
 
 
@@ -180,7 +186,9 @@ def resolve_repo_status(
     return with_repo_status(requests, checks, F.col("repo")).select("hit_id", "status", "repo_url")
 
 
-def classify_hits(hits: DataFrame, allowlist: DataFrame, checks: DataFrame, deployment: str) -> DataFrame:
+def classify_hits(
+    hits: DataFrame, allowlist: DataFrame, checks: DataFrame, deployment: str, match: str = "substring"
+) -> DataFrame:
     """Every distinct non-preflight request with its outcome and its visit.
 
     Columns: the visit columns, ``badge``, ``received_at``, ``origin`` (plain
@@ -190,7 +198,7 @@ def classify_hits(hits: DataFrame, allowlist: DataFrame, checks: DataFrame, depl
 
     tokens = F.split(blank(F.col("report")), " ")
     plain = with_url_parts(base.where(~is_badge()), "page_url")
-    plain = flag_containing(plain, "origin", deployment_patterns(allowlist, deployment, "domain"), "_trusted")
+    plain = flag_containing(plain, "origin", deployment_patterns(allowlist, deployment, "domain"), "_trusted", match)
     plain = plain.select(
         "*",
         F.when(~F.col("url_ok"), F.lit("bad_url"))
@@ -206,7 +214,7 @@ def classify_hits(hits: DataFrame, allowlist: DataFrame, checks: DataFrame, depl
     )
 
     badge = with_repo_owner(base.where(is_badge()))
-    badge = flag_containing(badge, "owner", deployment_patterns(allowlist, deployment, "github"), "_trusted")
+    badge = flag_containing(badge, "owner", deployment_patterns(allowlist, deployment, "github"), "_trusted", match)
     lookup_key = F.when(F.col("repo_reason").isNull() & F.col("_trusted"), F.col("repo"))
     badge = with_repo_status(badge, checks, lookup_key)
     badge = badge.select(
