@@ -31,6 +31,7 @@ CASES = [
     (responses.running_site_counters, responses.RUNNING_SITE_COUNTERS_SQL),
     (responses.repo_views, responses.REPO_VIEWS_SQL),
     (responses.badge_table, responses.BADGE_TABLE_SQL),
+    (responses.dashboard_request_answers, responses.DASHBOARD_REQUEST_ANSWERS_SQL),
 ]
 
 

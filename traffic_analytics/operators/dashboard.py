@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traffic_analytics.functions.params import DASHBOARD_PERIODS, checked_days, lookback_days
-from traffic_analytics.functions.time import instant, minus_days, utc_date
+from traffic_analytics.functions.time import MICROS_PER_DAY, instant, minus_days, utc_date
+from traffic_analytics.operators.asof import prefix_counts
 from traffic_analytics.operators.counters import page_stats, pv_uv, site_stats
 
 SERIES_KEYS = ["hostname", "date"]
@@ -343,3 +344,106 @@ def resolve_dashboard_params(requests: DataFrame, log: DataFrame) -> DataFrame:
         "days",
         minus_days(F.col("requested_at"), F.col("days")).alias("since"),
     )
+
+
+def _item_days(log: DataFrame, item: list[str]) -> DataFrame:
+    """One row per (host, item, UTC day) with the day's first and last visit
+    (an aggregate, so hot items are combined map-side)."""
+    return with_visit_day(log).groupBy("hostname", *item, "date").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+    )
+
+
+def _item_events(log: DataFrame, item: list[str], name: str, widths: list[int]) -> DataFrame:
+    """Events describing when items of ``item`` are seen:
+
+    * ``first``/``last``: an item's first and last visit;
+    * ``gap_from``/``gap_to`` (with ``w``): the ends of a pause between two
+      consecutive visits longer than ``w`` days.  A pause longer than a day
+      can only fall between consecutive active days, so it comes from the
+      per-day rows, and the window holds one row per active day of an item.
+    """
+    days = _item_days(log, item)
+    per_item = days.groupBy("hostname", *item).agg(F.min("first_at").alias("f"), F.max("last_at").alias("l"))
+    ends = per_item.select("hostname", F.lit(f"{name}_first").alias("kind"), F.lit(0).alias("w"), F.col("f").alias("time"))
+    ends = ends.unionByName(
+        per_item.select("hostname", F.lit(f"{name}_last").alias("kind"), F.lit(0).alias("w"), F.col("l").alias("time"))
+    )
+    if widths:
+        order = Window.partitionBy("hostname", *item).orderBy("date")
+        gaps = days.select("hostname", F.lag("last_at").over(order).alias("p"), F.col("first_at").alias("n")).where(
+            F.col("p").isNotNull()
+        )
+        length = F.unix_micros("n") - F.unix_micros("p")
+        longer = F.filter(F.array(*[F.lit(w) for w in widths]), lambda w: length > w.cast("long") * F.lit(MICROS_PER_DAY))
+        gaps = gaps.select("hostname", "p", "n", F.explode(longer).alias("w"))
+        ends = ends.unionByName(gaps.select("hostname", F.lit(f"{name}_gap_from").alias("kind"), "w", F.col("p").alias("time")))
+        ends = ends.unionByName(gaps.select("hostname", F.lit(f"{name}_gap_to").alias("kind"), "w", F.col("n").alias("time")))
+    return ends
+
+
+def dashboard_request_answers(requests: DataFrame, log: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Answer each logged dashboard call with the totals the log held at
+    call time for its site and window [since, requested_at]: visits, summed
+    per-path distinct addresses, distinct paths and distinct UTC days.
+
+    A distinct count over a window is (items first seen by its end) minus
+    (items last seen before its start) minus (items pausing across the whole
+    window); with the window's length W fixed per call, the last term is
+    (pauses longer than W starting before the start) minus (those ending by
+    the end).  Every term is a count of events before an instant, answered
+    by :func:`prefix_counts`, so no call is joined to the visits of its
+    window."""
+    params = resolve_dashboard_params(requests, log)
+    widths = sorted({r.days for r in params.select("days").distinct().collect()})
+    visits = log.select("hostname", F.lit("visit").alias("kind"), F.lit(0).alias("w"), F.col("created_at").alias("time"))
+    events = (
+        visits.unionByName(_item_events(log, ["path", "ip"], "pair", widths))
+        .unionByName(_item_events(log, ["path"], "path", widths))
+        .unionByName(_item_events(log.withColumn("_day", utc_date("created_at")), ["_day"], "day", []))
+    )
+    calls = params.join(requests.select("request_id", "requested_at"), "request_id")
+    end, start = F.col("requested_at"), F.col("since")
+    # (term, event kind, use the call's width, instant, strictly before, sign)
+    terms = [
+        ("visits_to", "visit", False, end, False, 1),
+        ("visits_from", "visit", False, start, True, -1),
+    ]
+    for name in ("pair", "path"):
+        terms += [
+            (f"{name}_a", f"{name}_first", False, end, False, 1),
+            (f"{name}_b", f"{name}_last", False, start, True, -1),
+            (f"{name}_c", f"{name}_gap_from", True, start, True, -1),
+            (f"{name}_d", f"{name}_gap_to", True, end, False, 1),
+        ]
+    terms += [("day_a", "day_first", False, end, False, 1), ("day_b", "day_last", False, start, True, -1)]
+    probes = None
+    for i, (term, kind, widthed, at, strict, sign) in enumerate(terms):
+        p = calls.select(
+            (F.col("request_id") * F.lit(len(terms)) + F.lit(i)).alias("probe_id"),
+            "hostname",
+            F.lit(kind).alias("kind"),
+            (F.col("days") if widthed else F.lit(0)).alias("w"),
+            at.alias("time"),
+            F.lit(strict).alias("strict"),
+        )
+        probes = p if probes is None else probes.unionByName(p)
+    counted = prefix_counts(events, probes, ["hostname", "kind", "w"], bucket_seconds)
+    signs = F.create_map(*[x for i, t in enumerate(terms) for x in (F.lit(i), F.lit(t[5]))])
+    groups = {"total_pv": "visits", "total_uv": "pair", "n_paths": "path", "n_days": "day"}
+    term_group = F.create_map(*[x for i, t in enumerate(terms) for x in (F.lit(i), F.lit(t[0].rsplit("_", 1)[0]))])
+    signed = counted.select(
+        (F.col("probe_id") / F.lit(len(terms))).cast("long").alias("request_id"),
+        F.element_at(term_group, (F.col("probe_id") % len(terms)).cast("int")).alias("group"),
+        (F.col("count") * F.element_at(signs, (F.col("probe_id") % len(terms)).cast("int"))).alias("value"),
+    )
+    totals = signed.groupBy("request_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("group") == g, F.col("value"))), F.lit(0)).cast("long").alias(name)
+          for name, g in groups.items()]
+    )
+    return params.join(totals, "request_id", "left").select(
+        "request_id",
+        "hostname",
+        "days",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in groups],
+    )

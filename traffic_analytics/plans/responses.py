@@ -59,6 +59,12 @@ def resolve_dashboard_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.resolve_dashboard_params(read_dashboard_requests(spark, tables_dir), visit_log(spark, tables_dir))
 
 
+def dashboard_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.dashboard_request_answers(
+        read_dashboard_requests(spark, tables_dir), visit_log(spark, tables_dir)
+    )
+
+
 def incremental_page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build page counter state from the stored log, merge the ingested
     visits into it, merge the same batch again (no change), and read the
@@ -105,3 +111,33 @@ SELECT repo_url, pv, CAST(pv AS VARCHAR) AS status, 54.0::DOUBLE AS subject_dx,
        '#007ec6' AS color
 FROM ({REPO_VIEWS_SQL}) r
 """
+
+DASHBOARD_REQUEST_ANSWERS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits),
+     r AS (
+       SELECT request_id, requested_at, hostname AS raw_host,
+              CASE WHEN TRY_CAST(regexp_extract(coalesce(days, ''), '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) BETWEEN 1 AND 365
+                   THEN CAST(regexp_extract(coalesce(days, ''), '^\\s*([+-]?[0-9]+)', 1) AS INTEGER) ELSE 30 END AS days
+       FROM dashboard_requests),
+     p AS (
+       SELECT r.request_id, r.requested_at, r.days,
+              CASE WHEN coalesce(r.raw_host, '') = ''
+                   THEN coalesce((SELECT min(hostname) FROM v WHERE v.created_at <= r.requested_at), '')
+                   ELSE r.raw_host END AS hostname
+       FROM r),
+     w AS (
+       SELECT p.request_id, v.path, v.ip, v.created_at
+       FROM p JOIN v ON v.hostname = p.hostname
+        AND v.created_at >= p.requested_at - p.days * INTERVAL 1 DAY AND v.created_at <= p.requested_at),
+     per_path AS (SELECT request_id, path, count(DISTINCT ip) AS uv FROM w GROUP BY 1, 2),
+     totals AS (
+       SELECT request_id, count(*) AS total_pv, count(DISTINCT path) AS n_paths,
+              count(DISTINCT CAST(timezone('UTC', created_at) AS DATE)) AS n_days
+       FROM w GROUP BY 1)
+SELECT p.request_id, p.hostname, p.days,
+       CAST(coalesce(t.total_pv, 0) AS BIGINT) AS total_pv,
+       CAST(coalesce((SELECT sum(uv) FROM per_path pp WHERE pp.request_id = p.request_id), 0) AS BIGINT) AS total_uv,
+       CAST(coalesce(t.n_paths, 0) AS BIGINT) AS n_paths,
+       CAST(coalesce(t.n_days, 0) AS BIGINT) AS n_days
+FROM p LEFT JOIN totals t USING (request_id)
+"""
