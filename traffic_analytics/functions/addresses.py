@@ -50,6 +50,15 @@ def client_ip(
     )
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Intermediate results bound this way are never substituted into the
+    expressions that use them, so the expression stays linear in size even
+    when the optimizer inlines it into pushed-down filters."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def canonical_ipv4(ip: Column) -> Column:
     octets = [F.regexp_extract(ip, IPV4, i).cast("int") for i in range(1, 5)]
     in_range = octets[0] <= 255
@@ -67,76 +76,85 @@ def _v4_as_groups(v4: Column) -> Column:
     return F.when(ok, F.concat(hi, F.lit(":"), lo))
 
 
-def with_canonical_ipv6(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: RFC 5952 text of the IPv6 address in ``text_col``
-    (null when it is not one).  Staged so each step is computed once."""
-    t = F.lower(F.col(text_col))
-    with_tail = F.when(
-        t.rlike(V4_TAIL), F.concat(F.regexp_extract(t, V4_TAIL, 1), _v4_as_groups(F.regexp_extract(t, V4_TAIL, 2)))
-    ).otherwise(t)
-    staged = df.withColumn("_v6", with_tail).withColumn("_v6_halves", F.split(F.col("_v6"), "::"))
-    halves = F.col("_v6_halves")
-    head = F.when(halves[0] == "", F.array().cast("array<string>")).otherwise(F.split(halves[0], ":"))
-    tail = F.when((F.size(halves) < 2) | (halves[1] == ""), F.array().cast("array<string>")).otherwise(
-        F.split(halves[1], ":")
-    )
-    staged = staged.withColumns({"_v6_head": head, "_v6_tail": tail})
-    h, tl = F.col("_v6_head"), F.col("_v6_tail")
-    n = F.size(h) + F.size(tl)
-    groups = (
-        F.when(F.size(halves) == 1, F.when(n == 8, h))
-        .when(F.size(halves) == 2, F.when(n <= 7, F.concat(h, F.array_repeat(F.lit("0"), 8 - n), tl)))
-    )
-    staged = staged.withColumn("_v6_groups", groups)
-    g = F.col("_v6_groups")
-    valid = g.isNotNull() & F.forall(g, lambda x: x.rlike(HEX_GROUP))
-    staged = staged.withColumn(
-        "_v6_groups", F.when(valid, F.transform(g, lambda x: F.lower(F.conv(x, 16, 16))))
+def _eight_groups(halves: Column) -> Column:
+    """The eight hex groups of an address split at its ``::``, or null."""
+    empty = F.array().cast("array<string>")
+    head = F.when(halves[0] == "", empty).otherwise(F.split(halves[0], ":"))
+    tail = F.when((F.size(halves) < 2) | (halves[1] == ""), empty).otherwise(F.split(halves[1], ":"))
+    return let(
+        F.struct(head.alias("h"), tail.alias("t")),
+        lambda ht: let(
+            F.size(ht["h"]) + F.size(ht["t"]),
+            lambda n: F.when(F.size(halves) == 1, F.when(n == 8, ht["h"])).when(
+                F.size(halves) == 2,
+                F.when(n <= 7, F.concat(ht["h"], F.array_repeat(F.lit("0"), 8 - n), ht["t"])),
+            ),
+        ),
     )
-    g = F.col("_v6_groups")
-    pattern = F.concat_ws("", F.transform(g, lambda x: F.when(x == "0", F.lit("z")).otherwise(F.lit("n"))))
-    staged = staged.withColumn("_v6_zeros", pattern)
-    z = F.col("_v6_zeros")
-    run_len = F.lit(0)
-    run_pos = F.lit(0)
-    for length in range(2, 9):
-        found = F.instr(z, "z" * length)
-        run_len = F.when(found > 0, F.lit(length)).otherwise(run_len)
-        run_pos = F.when(found > 0, found).otherwise(run_pos)
-    staged = staged.withColumns({"_v6_run": run_len, "_v6_at": run_pos})
-    run, at = F.col("_v6_run"), F.col("_v6_at")
-    left = F.concat_ws(":", F.slice(g, F.lit(1), F.greatest(at - 1, F.lit(0))))
-    right = F.concat_ws(":", F.slice(g, F.least(at + run, F.lit(9)), F.greatest(F.lit(9) - at - run, F.lit(0))))
-    compressed = F.when(run == 0, F.concat_ws(":", g)).otherwise(F.concat(left, F.lit("::"), right))
-    mapped = (z.startswith("zzzzz")) & (g[5] == "ffff")
-    dotted = F.concat_ws(
-        ".",
-        *[
-            F.conv(F.lpad(g[i], 4, "0").substr(k, 2), 16, 10)
-            for i in (6, 7)
-            for k in (1, 3)
-        ],
+
+
+def _compress(g: Column) -> Column:
+    """RFC 5952 text of eight normalised groups: the leftmost longest run of
+    two or more zero groups becomes ``::``; IPv4-mapped keeps a dotted tail."""
+    zeros = F.concat_ws("", F.transform(g, lambda x: F.when(x == "0", F.lit("z")).otherwise(F.lit("n"))))
+
+    def with_run(z):
+        run_len, run_pos = F.lit(0), F.lit(0)
+        for length in range(2, 9):
+            found = F.instr(z, "z" * length)
+            run_len = F.when(found > 0, F.lit(length)).otherwise(run_len)
+            run_pos = F.when(found > 0, found).otherwise(run_pos)
+
+        def text(r):
+            run, at = r["len"], r["pos"]
+            left = F.concat_ws(":", F.slice(g, F.lit(1), F.greatest(at - 1, F.lit(0))))
+            right = F.concat_ws(":", F.slice(g, F.least(at + run, F.lit(9)), F.greatest(F.lit(9) - at - run, F.lit(0))))
+            compressed = F.when(run == 0, F.concat_ws(":", g)).otherwise(F.concat(left, F.lit("::"), right))
+            dotted = F.concat_ws(
+                ".", *[F.conv(F.lpad(g[i], 4, "0").substr(k, 2), 16, 10) for i in (6, 7) for k in (1, 3)]
+            )
+            mapped = z.startswith("zzzzz") & (g[5] == "ffff")
+            return F.when(mapped, F.concat(F.lit("::ffff:"), dotted)).otherwise(compressed)
+
+        return let(F.struct(run_len.alias("len"), run_pos.alias("pos")), text)
+
+    return let(zeros, with_run)
+
+
+def canonical_ipv6(text: Column) -> Column:
+    """RFC 5952 text of an IPv6 address (any case, zero padding or embedded
+    IPv4 tail), or null when ``text`` is not one."""
+
+    def parse(t):
+        tail = F.when(
+            t.rlike(V4_TAIL),
+            F.concat(F.regexp_extract(t, V4_TAIL, 1), _v4_as_groups(F.regexp_extract(t, V4_TAIL, 2))),
+        ).otherwise(t)
+        return let(
+            _eight_groups(F.split(tail, "::")),
+            lambda g: F.when(
+                g.isNotNull() & F.forall(g, lambda x: x.rlike(HEX_GROUP)),
+                _compress(F.transform(g, lambda x: F.lower(F.conv(x, 16, 16)))),
+            ),
+        )
+
+    return let(F.lower(text), parse)
+
+
+def canonical_ip(ip: Column) -> Column:
+    """Canonical text of a single host address, null when it is not one
+    (names, 'unknown', netmasks, zone ids and junk)."""
+    return let(
+        ip,
+        lambda v: F.coalesce(
+            canonical_ipv4(v), F.when(v.contains(":") & v.rlike(IPV6_CHARS), canonical_ipv6(v))
+        ),
     )
-    canonical = F.when(mapped, F.concat(F.lit("::ffff:"), dotted)).otherwise(compressed)
-    out = staged.withColumn(out_col, F.when(g.isNotNull(), canonical))
-    return out.drop("_v6", "_v6_halves", "_v6_head", "_v6_tail", "_v6_groups", "_v6_zeros", "_v6_run", "_v6_at")
 
 
 def with_canonical_ip(df: DataFrame, ip_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the canonical text of the address in ``ip_col``, null
-    when it is not a single host address (names, 'unknown', netmasks, zone
-    ids and junk)."""
-    ip = F.col(ip_col)
-    staged = df.withColumns(
-        {
-            "_ipv4": canonical_ipv4(ip),
-            "_ipv6_text": F.when(ip.contains(":") & ip.rlike(IPV6_CHARS), ip),
-        }
-    )
-    staged = with_canonical_ipv6(staged, "_ipv6_text", "_ipv6")
-    return staged.withColumn(out_col, F.coalesce(F.col("_ipv4"), F.col("_ipv6"))).drop(
-        "_ipv4", "_ipv6_text", "_ipv6"
-    )
+    """Add ``out_col``: the canonical text of the address in ``ip_col``."""
+    return df.withColumn(out_col, canonical_ip(F.col(ip_col)))
 
 
 def with_client_ip(df: DataFrame) -> DataFrame:

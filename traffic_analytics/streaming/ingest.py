@@ -30,7 +30,7 @@ from traffic_analytics import schema as S
 from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators import requests
 from traffic_analytics.operators.responses import COUNTER_COLUMNS, counter_json, scoped
-from traffic_analytics.operators.running import running_counters
+from traffic_analytics.operators.running import coarser_pairs, pair_summary, running_counters
 from traffic_analytics.sources.visit_log import micros_timestamps
 
 # Copies of one request arrive within this much of each other.
@@ -67,6 +67,7 @@ def process_batch(
     deployment: str,
     root: str,
     stored_log: DataFrame | None = None,
+    stored_summary: tuple[DataFrame, int | None] | None = None,
 ) -> None:
     spark = batch.sparkSession
     if batch.isEmpty():
@@ -90,12 +91,35 @@ def process_batch(
         requests.rejected_hits(done).write.mode("overwrite").parquet(_part(root, "rejects", batch_id))
         requests.hit_outcome_counts(fresh, done).write.mode("overwrite").parquet(_part(root, "outcomes", batch_id))
         if stored_log is not None:
-            _answer(spark, done, batch_id, root, stored_log)
+            _answer(spark, done, batch_id, root, stored_log, stored_summary)
 
 
-def _answer(spark: SparkSession, done: DataFrame, batch_id: int, root: str, stored_log: DataFrame) -> None:
+def summarize_stored_log(spark: SparkSession, stored_log: DataFrame, root: str) -> tuple[DataFrame, int | None]:
+    """Per (host, path, address) of the stored log: first visit and visit
+    count, written once when the stream starts; and the log's latest instant."""
+    location = f"{root.rstrip('/')}/stored_pairs"
+    summary = stored_log.groupBy("hostname", "path", "ip").agg(
+        F.min(F.struct("created_at", "id")).alias("_first"), F.count(F.lit(1)).alias("_old")
+    )
+    summary.write.mode("overwrite").parquet(location)
+    latest = stored_log.agg(F.max(F.unix_micros("created_at"))).first()[0]
+    return spark.read.parquet(location), latest
+
+
+def _answer(
+    spark: SparkSession,
+    done: DataFrame,
+    batch_id: int,
+    root: str,
+    stored_log: DataFrame,
+    stored_summary: tuple[DataFrame, int | None] | None = None,
+) -> None:
     """Re-answer every accepted page-tracker request at or after the
-    earliest visit this batch added: only their counters can change."""
+    earliest visit this batch added: only their counters can change.
+
+    When that instant is after the stored log's last visit, the stored log
+    contributes only its summary, so a batch costs what the streamed visits
+    cost, not what the whole history costs."""
     first = done.where(F.col("reason").isNull()).agg(F.min(F.unix_micros("created_at"))).first()[0]
     if first is None:
         spark.createDataFrame([], _ANSWER_SCHEMA).write.mode("overwrite").parquet(_part(root, "answers", batch_id))
@@ -107,15 +131,23 @@ def _answer(spark: SparkSession, done: DataFrame, batch_id: int, root: str, stor
         .where(F.col("batch") <= batch_id)
         .select(*requests.VISIT_COLUMNS)
     )
-    log = stored_log.select(*requests.VISIT_COLUMNS).unionByName(streamed)
+    page_keys = ["hostname", "path"]
+    if stored_summary is not None and (stored_summary[1] is None or stored_summary[1] < first):
+        pairs = stored_summary[0].unionByName(pair_summary(streamed, page_keys, start))
+        page_pairs = coarser_pairs(pairs, page_keys)
+        log = streamed
+    else:
+        log = stored_log.select(*requests.VISIT_COLUMNS).unionByName(streamed)
+        page_pairs = pair_summary(log, page_keys, start)
+    site_pairs = coarser_pairs(page_pairs, ["hostname"])
     classified = _through(spark, root, "classified", batch_id)
     asked = classified.where(F.col("reason").isNull() & ~F.col("badge") & (F.col("created_at") >= start)).select(
         "hit_id", "want_page", "want_site"
     )
-    page = running_counters(log, ["hostname", "path"], start=start).select(
+    page = running_counters(log, page_keys, start=start, pairs=page_pairs).select(
         "id", F.col("pv").alias("p_pv"), F.col("uv").alias("p_uv")
     )
-    site = running_counters(log, ["hostname"], start=start).select(
+    site = running_counters(log, ["hostname"], start=start, pairs=site_pairs).select(
         "id", F.col("pv").alias("s_pv"), F.col("uv").alias("s_uv")
     )
     joined = asked.join(page, asked["hit_id"] == page["id"], "left").drop("id")
@@ -148,10 +180,18 @@ def start_ingest(
     unique = arrived.withWatermark("arrived_at", COPY_WINDOW).dropDuplicatesWithinWatermark(["hit_id"]).drop(
         "arrived_at"
     )
+    summary = None if stored_log is None else summarize_stored_log(hits.sparkSession, stored_log, root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(
-            batch, batch_id, allowlist=allowlist, checks=checks, deployment=deployment, root=root, stored_log=stored_log
+            batch,
+            batch_id,
+            allowlist=allowlist,
+            checks=checks,
+            deployment=deployment,
+            root=root,
+            stored_log=stored_log,
+            stored_summary=summary,
         )
 
     w = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
