@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 PAGE_KEYS = ["hostname", "path"]
 SITE_KEYS = ["hostname"]
-# Relative standard deviation asked of the address estimators; 1% keeps every
-# estimate well inside 5% of the exact count.
-APPROX_RSD = 0.01
+# Size (log2 of registers) of the HLL sketches estimating distinct
+# addresses: 2^14 registers give about 0.8% relative error, well inside 5%.
+SKETCH_LG_K = 14
 
 
 def pv_uv(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,17 +52,20 @@ def page_site_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_uv(log: DataFrame, keys: list[str], rsd: float = APPROX_RSD) -> DataFrame:
-    """Exact PV with an estimated UV from a HyperLogLog++ aggregate."""
+def approx_uv(log: DataFrame, keys: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact PV with an estimated UV from an HLL sketch per group.  The
+    sketch stays a small exact list for the long tail of small groups and
+    only becomes a fixed register array for large ones, so partial
+    aggregates stay small on a long tail of pages."""
     return log.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pv"),
-        F.greatest(F.lit(1), F.approx_count_distinct("ip", rsd)).cast("long").alias("uv_estimate"),
+        F.greatest(F.lit(1), F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k))).cast("long").alias("uv_estimate"),
     )
 
 
-def approx_site_uv(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    return approx_uv(log, SITE_KEYS, rsd)
+def approx_site_uv(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    return approx_uv(log, SITE_KEYS, lg_k)
 
 
-def approx_page_uv(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    return approx_uv(log, PAGE_KEYS, rsd)
+def approx_page_uv(log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    return approx_uv(log, PAGE_KEYS, lg_k)
