@@ -346,15 +346,15 @@ def resolve_dashboard_params(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _item_days(log: DataFrame, item: list[str]) -> DataFrame:
-    """One row per (host, item, UTC day) with the day's first and last visit
-    (an aggregate, so hot items are combined map-side)."""
-    return with_visit_day(log).groupBy("hostname", *item, "date").agg(
-        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+def _item_days(days: DataFrame, item: list[str]) -> DataFrame:
+    """Per (host, item, UTC day): the day's first and last visit, rolled up
+    from finer per-day rows."""
+    return days.groupBy("hostname", *item, "date").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
 
 
-def _item_events(log: DataFrame, item: list[str], name: str, widths: list[int]) -> DataFrame:
+def _item_events(days: DataFrame, item: list[str], name: str, widths: list[int]) -> DataFrame:
     """Events describing when items of ``item`` are seen:
 
     * ``first``/``last``: an item's first and last visit;
@@ -363,12 +363,16 @@ def _item_events(log: DataFrame, item: list[str], name: str, widths: list[int])
       can only fall between consecutive active days, so it comes from the
       per-day rows, and the window holds one row per active day of an item.
     """
-    days = _item_days(log, item)
     per_item = days.groupBy("hostname", *item).agg(F.min("first_at").alias("f"), F.max("last_at").alias("l"))
-    ends = per_item.select("hostname", F.lit(f"{name}_first").alias("kind"), F.lit(0).alias("w"), F.col("f").alias("time"))
-    ends = ends.unionByName(
-        per_item.select("hostname", F.lit(f"{name}_last").alias("kind"), F.lit(0).alias("w"), F.col("l").alias("time"))
-    )
+    ends = per_item.select(
+        "hostname",
+        F.explode(
+            F.array(
+                F.struct(F.lit(f"{name}_first").alias("kind"), F.col("f").alias("time")),
+                F.struct(F.lit(f"{name}_last").alias("kind"), F.col("l").alias("time")),
+            )
+        ).alias("e"),
+    ).select("hostname", "e.kind", F.lit(0).alias("w"), "e.time")
     if widths:
         order = Window.partitionBy("hostname", *item).orderBy("date")
         gaps = days.select("hostname", F.lag("last_at").over(order).alias("p"), F.col("first_at").alias("n")).where(
@@ -376,12 +380,36 @@ def _item_events(log: DataFrame, item: list[str], name: str, widths: list[int])
         )
         length = F.unix_micros("n") - F.unix_micros("p")
         longer = F.filter(F.array(*[F.lit(w) for w in widths]), lambda w: length > w.cast("long") * F.lit(MICROS_PER_DAY))
-        gaps = gaps.select("hostname", "p", "n", F.explode(longer).alias("w"))
-        ends = ends.unionByName(gaps.select("hostname", F.lit(f"{name}_gap_from").alias("kind"), "w", F.col("p").alias("time")))
-        ends = ends.unionByName(gaps.select("hostname", F.lit(f"{name}_gap_to").alias("kind"), "w", F.col("n").alias("time")))
+        both_ends = F.array(
+            F.struct(F.lit(f"{name}_gap_from").alias("kind"), F.col("p").alias("time")),
+            F.struct(F.lit(f"{name}_gap_to").alias("kind"), F.col("n").alias("time")),
+        )
+        gaps = gaps.select("hostname", F.explode(longer).alias("w"), both_ends.alias("ends"))
+        ends = ends.unionByName(
+            gaps.select("hostname", "w", F.explode("ends").alias("e")).select("hostname", "e.kind", "w", "e.time")
+        )
     return ends
 
 
+# Terms of a call's answer: (group, event kind, uses the call's window
+# length, at the window's end rather than its start, strictly before, sign).
+ANSWER_TERMS = [
+    ("visits", "visit", False, True, False, 1),
+    ("visits", "visit", False, False, True, -1),
+    ("pair", "pair_first", False, True, False, 1),
+    ("pair", "pair_last", False, False, True, -1),
+    ("pair", "pair_gap_from", True, False, True, -1),
+    ("pair", "pair_gap_to", True, True, False, 1),
+    ("path", "path_first", False, True, False, 1),
+    ("path", "path_last", False, False, True, -1),
+    ("path", "path_gap_from", True, False, True, -1),
+    ("path", "path_gap_to", True, True, False, 1),
+    ("day", "day_first", False, True, False, 1),
+    ("day", "day_last", False, False, True, -1),
+]
+ANSWER_GROUPS = {"total_pv": "visits", "total_uv": "pair", "n_paths": "path", "n_days": "day"}
+
+
 def dashboard_request_answers(requests: DataFrame, log: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Answer each logged dashboard call with the totals the log held at
     call time for its site and window [since, requested_at]: visits, summed
@@ -396,54 +424,57 @@ def dashboard_request_answers(requests: DataFrame, log: DataFrame, bucket_second
     window."""
     params = resolve_dashboard_params(requests, log)
     widths = sorted({r.days for r in params.select("days").distinct().collect()})
+    pair_days = with_visit_day(log).groupBy("hostname", "path", "ip", "date").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+    )
     visits = log.select("hostname", F.lit("visit").alias("kind"), F.lit(0).alias("w"), F.col("created_at").alias("time"))
     events = (
-        visits.unionByName(_item_events(log, ["path", "ip"], "pair", widths))
-        .unionByName(_item_events(log, ["path"], "path", widths))
-        .unionByName(_item_events(log.withColumn("_day", utc_date("created_at")), ["_day"], "day", []))
+        visits.unionByName(_item_events(pair_days, ["path", "ip"], "pair", widths))
+        .unionByName(_item_events(_item_days(pair_days, ["path"]), ["path"], "path", widths))
+        .unionByName(_item_events(_item_days(pair_days, []).withColumn("_day", F.col("date")), ["_day"], "day", []))
     )
     calls = params.join(requests.select("request_id", "requested_at"), "request_id")
-    end, start = F.col("requested_at"), F.col("since")
-    # (term, event kind, use the call's width, instant, strictly before, sign)
-    terms = [
-        ("visits_to", "visit", False, end, False, 1),
-        ("visits_from", "visit", False, start, True, -1),
-    ]
-    for name in ("pair", "path"):
-        terms += [
-            (f"{name}_a", f"{name}_first", False, end, False, 1),
-            (f"{name}_b", f"{name}_last", False, start, True, -1),
-            (f"{name}_c", f"{name}_gap_from", True, start, True, -1),
-            (f"{name}_d", f"{name}_gap_to", True, end, False, 1),
-        ]
-    terms += [("day_a", "day_first", False, end, False, 1), ("day_b", "day_last", False, start, True, -1)]
-    probes = None
-    for i, (term, kind, widthed, at, strict, sign) in enumerate(terms):
-        p = calls.select(
-            (F.col("request_id") * F.lit(len(terms)) + F.lit(i)).alias("probe_id"),
-            "hostname",
-            F.lit(kind).alias("kind"),
-            (F.col("days") if widthed else F.lit(0)).alias("w"),
-            at.alias("time"),
-            F.lit(strict).alias("strict"),
+    n = len(ANSWER_TERMS)
+    terms = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("term"),
+                    F.lit(kind).alias("kind"),
+                    F.lit(widthed).alias("widthed"),
+                    F.lit(at_end).alias("at_end"),
+                    F.lit(strict).alias("strict"),
+                )
+                for i, (_, kind, widthed, at_end, strict, _) in enumerate(ANSWER_TERMS)
+            ]
         )
-        probes = p if probes is None else probes.unionByName(p)
+    )
+    probes = calls.select("request_id", "hostname", "days", "since", "requested_at", terms.alias("t")).select(
+        (F.col("request_id") * F.lit(n) + F.col("t.term")).alias("probe_id"),
+        "hostname",
+        F.col("t.kind").alias("kind"),
+        F.when(F.col("t.widthed"), F.col("days")).otherwise(F.lit(0)).alias("w"),
+        F.when(F.col("t.at_end"), F.col("requested_at")).otherwise(F.col("since")).alias("time"),
+        F.col("t.strict").alias("strict"),
+    )
     counted = prefix_counts(events, probes, ["hostname", "kind", "w"], bucket_seconds)
-    signs = F.create_map(*[x for i, t in enumerate(terms) for x in (F.lit(i), F.lit(t[5]))])
-    groups = {"total_pv": "visits", "total_uv": "pair", "n_paths": "path", "n_days": "day"}
-    term_group = F.create_map(*[x for i, t in enumerate(terms) for x in (F.lit(i), F.lit(t[0].rsplit("_", 1)[0]))])
+    signs = F.create_map(*[x for i, t in enumerate(ANSWER_TERMS) for x in (F.lit(i), F.lit(t[5]))])
+    groups = F.create_map(*[x for i, t in enumerate(ANSWER_TERMS) for x in (F.lit(i), F.lit(t[0]))])
+    term = (F.col("probe_id") % n).cast("int")
     signed = counted.select(
-        (F.col("probe_id") / F.lit(len(terms))).cast("long").alias("request_id"),
-        F.element_at(term_group, (F.col("probe_id") % len(terms)).cast("int")).alias("group"),
-        (F.col("count") * F.element_at(signs, (F.col("probe_id") % len(terms)).cast("int"))).alias("value"),
+        (F.col("probe_id") / F.lit(n)).cast("long").alias("request_id"),
+        F.element_at(groups, term).alias("group"),
+        (F.col("count") * F.element_at(signs, term)).alias("value"),
     )
     totals = signed.groupBy("request_id").agg(
-        *[F.coalesce(F.sum(F.when(F.col("group") == g, F.col("value"))), F.lit(0)).cast("long").alias(name)
-          for name, g in groups.items()]
+        *[
+            F.coalesce(F.sum(F.when(F.col("group") == g, F.col("value"))), F.lit(0)).cast("long").alias(name)
+            for name, g in ANSWER_GROUPS.items()
+        ]
     )
     return params.join(totals, "request_id", "left").select(
         "request_id",
         "hostname",
         "days",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in groups],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ANSWER_GROUPS],
     )
