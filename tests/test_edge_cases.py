@@ -307,3 +307,18 @@ def test_allowlist_file_and_exact_match(spark, tmp_path):
     broken.write_text("- just\n- a list\n")
     with pytest.raises(ValueError):
         read_allowlist_file(spark, str(broken), "live")
+
+
+def test_long_allow_lists_use_the_substring_join(spark, monkeypatch):
+    rows = [
+        hit(1, page_url="https://a.example.evil.test/"),
+        hit(2, page_url="http://a.example/"),
+        hit(3, page_url="https://b.example:8443/x"),
+        hit(4, page_url=""),
+        hit(5, page_url="https://a.example/ok"),
+    ]
+    allow = allow_df(spark, domains=("https://a.example", "b.example:84", "zzz"))
+    inline = sorted(r.hit_id for r in requests.allowed_origin_hits(hits_df(spark, rows), allow, "live").collect())
+    monkeypatch.setattr(allowlist, "MAX_INLINE_PATTERNS", 1)
+    joined = sorted(r.hit_id for r in requests.allowed_origin_hits(hits_df(spark, rows), allow, "live").collect())
+    assert inline == joined == [1, 3, 5]

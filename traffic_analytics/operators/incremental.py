@@ -4,7 +4,8 @@ State lives under one folder, as versions:
 
 * ``pages/version=N``: every page's ``pv`` and ``uv`` after version N;
 * ``pairs/version=N``: the (hostname, path, ip) pairs first seen in N;
-* ``ids/version=N``: the (visit_date, id) of the visits merged in N;
+* ``ids/version=N/visit_date=D``: the ids of the visits merged in N, by
+  date, so a merge reads only the dates its batch covers;
 * ``commits/version=N``: written last; a version counts once committed.
 
 A merge anti-joins the batch against the merged ids (so a batch fed twice
@@ -38,8 +39,15 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None else row[0]
 
 
-def _write(df: DataFrame, root: str, part: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(_path(root, part, version))
+def _write(df: DataFrame, root: str, part: str, version: int, by: str | None = None) -> None:
+    if by is not None:
+        # Each task writes a contiguous range of dates (a large date still
+        # spans several tasks) instead of every task writing into every date.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = df.repartitionByRange(n, by, "id")
+        clustered.write.mode("overwrite").partitionBy(by).parquet(_path(root, part, version))
+    else:
+        df.write.mode("overwrite").parquet(_path(root, part, version))
 
 
 def _commit(spark: SparkSession, root: str, version: int) -> None:
@@ -56,7 +64,7 @@ def build_page_state(spark: SparkSession, log: DataFrame, root: str) -> int:
     """Version 0 from a log with one row per id."""
     _write(page_stats(log), root, "pages", 0)
     _write(log.select(*PAIR_KEYS).distinct(), root, "pairs", 0)
-    _write(log.select(utc_date("created_at").alias("visit_date"), "id"), root, "ids", 0)
+    _write(log.select(utc_date("created_at").alias("visit_date"), "id"), root, "ids", 0, by="visit_date")
     _commit(spark, root, 0)
     return 0
 
@@ -67,13 +75,10 @@ def merge_page_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     if current is None:
         raise ValueError(f"no committed page counters under {root}")
     version = current + 1
-    merged_ids = _read(spark, root, "ids", current)
-    new = (
-        batch.select("id", *PAIR_KEYS, "created_at")
-        .distinct()
-        .withColumn("visit_date", utc_date("created_at"))
-        .join(merged_ids, ["visit_date", "id"], "left_anti")
-    )
+    candidates = batch.select("id", *PAIR_KEYS, "created_at").distinct().withColumn("visit_date", utc_date("created_at"))
+    dates = [r.visit_date for r in candidates.select("visit_date").distinct().collect()]
+    merged_ids = _read(spark, root, "ids", current).where(F.col("visit_date").isin(dates))
+    new = candidates.join(merged_ids, ["visit_date", "id"], "left_anti")
     seen_pairs = _read(spark, root, "pairs", current)
     new_pairs = new.select(*PAIR_KEYS).distinct().join(seen_pairs, PAIR_KEYS, "left_anti")
     added_pv = new.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("d_pv"))
@@ -90,7 +95,7 @@ def merge_page_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     )
     _write(updated, root, "pages", version)
     _write(new_pairs, root, "pairs", version)
-    _write(new.select("visit_date", "id"), root, "ids", version)
+    _write(new.select("visit_date", "id"), root, "ids", version, by="visit_date")
     _commit(spark, root, version)
     return version
 

@@ -66,11 +66,14 @@ def checked_visits(visits: DataFrame) -> DataFrame:
 def write_log(
     spark: SparkSession, visits: DataFrame, location: str, mode: str = "errorifexists", cluster: bool = True
 ) -> None:
-    """Write date partitions.  Rows are first range-partitioned by time so
-    each task writes a few whole days instead of every task writing a small
-    file into every day (a hot day still spans several tasks)."""
+    """Write date partitions.  Rows are first range-partitioned by time into
+    ``spark.sql.shuffle.partitions`` ranges, so each task writes a few whole
+    days instead of every task writing a small file into every day (a hot
+    day still spans several tasks).  The count is explicit so adaptive
+    execution does not merge the ranges of a small batch into one writer."""
     if cluster:
-        visits = visits.repartitionByRange("visit_date", "created_at")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        visits = visits.repartitionByRange(n, "visit_date", "created_at")
     with micros_timestamps(spark):
         visits.write.mode(mode).partitionBy("visit_date").parquet(location)
 
