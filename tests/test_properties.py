@@ -56,6 +56,7 @@ def test_stored_log_round_trip(spark, small, data_root):
 
 
 def test_quarantine_catches_bad_rows(spark, tmp_path):
+    # Made-up visit rows: one good, the rest each breaking one column rule.
     rows = [
         (1, "a.example", "83ee095d-bcdb-4475-811c-e14148b4fa0f", "/", "10.0.0.1", None, None, "2025-01-01 00:00:00"),
         (2, "a.example", "NOT-A-UUID", "/", "10.0.0.1", "", "", "2025-01-01 00:00:00"),
