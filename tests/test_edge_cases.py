@@ -322,3 +322,12 @@ def test_long_allow_lists_use_the_substring_join(spark, monkeypatch):
     monkeypatch.setattr(allowlist, "MAX_INLINE_PATTERNS", 1)
     joined = sorted(r.hit_id for r in requests.allowed_origin_hits(hits_df(spark, rows), allow, "live").collect())
     assert inline == joined == [1, 3, 5]
+
+
+def test_documents_with_a_page_limit(hand):
+    import json
+
+    docs = {r.hostname: json.loads(r.json) for r in dashboard.dashboard_documents(hand, 7, AS_OF, page_limit=2).collect()}
+    a = docs["a.example"]
+    assert [p["path"] for p in a["paths"]] == ["/x", "/y"]
+    assert a["summary"] == {"total_pv": 5, "total_uv": 4}

@@ -120,9 +120,12 @@ def ordered_series(series: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_documents(log: DataFrame, days: int, as_of: datetime | str) -> DataFrame:
+def dashboard_documents(
+    log: DataFrame, days: int, as_of: datetime | str, page_limit: int | None = None
+) -> DataFrame:
     """One JSON document per site, as the dashboard API returns it: the host
-    list, the window's summary, its daily series and every ranked page.
+    list, the window's summary, its daily series and every ranked page (or
+    the first ``page_limit`` pages; the summary still covers all of them).
 
     Path and series rows are aggregated before they are gathered, so a
     document holds one entry per page or day, never per visit."""
@@ -152,7 +155,7 @@ def dashboard_documents(log: DataFrame, days: int, as_of: datetime | str) -> Dat
         )
     )
     paths = (
-        rank_pages(breakdown)
+        rank_pages(breakdown, page_limit)
         .groupBy("hostname")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "path", "pv", "uv"))).alias("_paths"))
         .select(
