@@ -81,10 +81,17 @@ def read_key_counters(spark: SparkSession, sink: str, keys: list[str]) -> DataFr
     )
 
 
-def start_daily_counts(visits: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_counts(
+    visits: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    lateness: str = VISIT_LATENESS,
+) -> StreamingQuery:
     """Visits per (host, UTC day, ip) in one-day event-time windows; a day's
-    state is dropped once the watermark passes its end."""
-    days = unique_in_event_time(visits).groupBy("hostname", F.window("created_at", "1 day"), "ip").agg(
+    state is dropped once the watermark (``lateness`` behind the latest
+    visit) passes its end, and visits later than that are not counted."""
+    days = unique_in_event_time(visits, lateness).groupBy("hostname", F.window("created_at", "1 day"), "ip").agg(
         F.count(F.lit(1)).alias("visits")
     )
     flat = days.select("hostname", utc_date(F.col("window.start")).alias("date"), "ip", "visits")
