@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from traffic_analytics.llm.tables import saved
 
 ORDER = 5
-MAX_NODES = 1 << 20
-#: About 50 MB in each Python worker.
-FREQUENT_WORDS = 300_000
+MAX_NODES = 1 << 19
+#: About 30 MB in each Python worker.
+FREQUENT_WORDS = 200_000
 #: Never part of UTF-8 text: ends every text and fills the context before its first byte.
 EDGE = b"\xff"
 #: Bytes coded at once.
@@ -144,7 +144,7 @@ class Lookup:
     """A hash table with one slot per hash; keys whose slot is taken are searched in order."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(64 - max(4, int(len(keys)).bit_length() + 1))
+        self.shift = np.uint64(64 - max(4, int(len(keys)).bit_length()))
         self.keys = np.full(1 << int(64 - self.shift), 2**64 - 1, np.uint64)
         self.values = np.zeros(len(self.keys), np.float32)
         slot = self._slot(keys)
@@ -200,8 +200,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     over = steps[steps["count"].cumsum() > FREQUENT_WORDS]
     frequent = F.floor(F.log2("n") * 8) > (int(over["step"].max()) if len(over) else -1)
     ends = tokens.filter("word is null").first()
-    known = {bytes(r.word): r.n for r in tokens.filter("word is not null").filter(frequent).toLocalIterator()} | {None: ends.n if ends else 0}
-    known = spark.sparkContext.broadcast(known)
+    top = tokens.filter("word is not null").filter(frequent).select("word", "n").toPandas()
+    known = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True)) | {None: ends.n if ends else 0})
     log_all = float(np.log10(total + distinct + 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
