@@ -309,19 +309,20 @@ def test_allowlist_file_and_exact_match(spark, tmp_path):
         read_allowlist_file(spark, str(broken), "live")
 
 
-def test_long_allow_lists_use_the_substring_join(spark, monkeypatch):
+def test_allow_lists_match_by_substring(spark):
     rows = [
         hit(1, page_url="https://a.example.evil.test/"),
         hit(2, page_url="http://a.example/"),
         hit(3, page_url="https://b.example:8443/x"),
         hit(4, page_url=""),
         hit(5, page_url="https://a.example/ok"),
+        hit(6, page_url="https://a.example/ok", method=None),
     ]
-    allow = allow_df(spark, domains=("https://a.example", "b.example:84", "zzz"))
-    inline = sorted(r.hit_id for r in requests.allowed_origin_hits(hits_df(spark, rows), allow, "live").collect())
-    monkeypatch.setattr(allowlist, "MAX_INLINE_PATTERNS", 1)
-    joined = sorted(r.hit_id for r in requests.allowed_origin_hits(hits_df(spark, rows), allow, "live").collect())
-    assert inline == joined == [1, 3, 5]
+    allowed = lambda *domains: sorted(
+        r.hit_id for r in requests.allowed_origin_hits(hits_df(spark, rows), allow_df(spark, domains=domains), "live").collect()
+    )
+    assert allowed("https://a.example", "b.example:84", "zzz") == [1, 3, 5, 6]
+    assert set(allowed("", "zzz")) >= {1, 2, 3, 5, 6}
 
 
 def test_documents_with_a_page_limit(hand):

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from traffic_analytics.functions.text import blank, non_empty, trim_space
 
-IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
-IPV6_CHARS = r"^[0-9A-Fa-f:.]+$"
-HEX_GROUP = r"^[0-9a-f]{1,4}$"
-V4_TAIL = r"^(.*:)([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})$"
+IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+IPV6_CHARS = r"^[0-9A-Fa-f:.]+\z"
+HEX_GROUP = r"^[0-9a-f]{1,4}\z"
+V4_TAIL = r"^(.*:)([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})\z"
 
 
 def peer_host(remote_addr: Column) -> Column:

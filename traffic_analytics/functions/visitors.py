@@ -17,8 +17,8 @@ def _groups(sep: int) -> str:
 
 
 # 32 hex digits, hyphenated 8-4-4-4-12 or not at all, optionally in braces.
-UUID_TEXT = f"^(?:\\{{{_groups(1)}\\}}|{_groups(2)})$"
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_TEXT = f"^(?:\\{{{_groups(1)}\\}}|{_groups(2)})\\z"
+CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def cookie_visitor_id(cookie: Column) -> Column:

@@ -2,10 +2,9 @@
 
 A request is trusted when its URL origin (or repository owner) *contains* a
 listed pattern, case-sensitive and untrimmed, so a listed origin followed by
-more text still matches.  The allow-list is configuration of a bounded size:
-up to ``MAX_INLINE_PATTERNS`` patterns are read once and compiled into one
-JVM expression; a longer list is matched by an equi-join of value substrings
-against the patterns, computed over distinct values only.
+more text still matches.  Distinct values are cut into substrings of the
+lengths that occur in the list, and those are matched by an equi-join, for a
+list of any size.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 # Origins trusted outside production, in addition to the listed ones.
 LOCAL_ORIGINS = ["http://localhost", "http://0.0.0.0"]
-MAX_INLINE_PATTERNS = 10_000
 
 
 def trusted_source_list(sources: DataFrame) -> DataFrame:
@@ -37,40 +35,13 @@ def deployment_patterns(allowlist: DataFrame, deployment: str, kind: str) -> Dat
     )
 
 
-def _inline_patterns(patterns: DataFrame) -> list[str] | None:
-    rows = patterns.distinct().limit(MAX_INLINE_PATTERNS + 1).collect()
-    if len(rows) > MAX_INLINE_PATTERNS:
-        return None
-    return sorted(r.pattern for r in rows)
-
-
-def _quoted(text: str) -> str:
-    """A Java regular expression matching ``text`` literally."""
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
-def contains_any(value: Column, patterns: list[str]) -> Column:
-    """True when ``value`` contains one of ``patterns``; false for null.
-
-    One alternation of literal patterns, so ``value`` is evaluated once."""
-    if not patterns:
-        return F.lit(False)
-    alternation = "|".join(_quoted(p) for p in patterns)
-    return F.coalesce(value.rlike(alternation), F.lit(False))
-
-
-def _substrings(value: Column, max_len: Column) -> Column:
-    """Every substring of ``value`` up to ``max_len`` characters."""
-    n = F.length(value)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(max_len, F.greatest(n - i + 1, F.lit(1)))),
-                lambda k: F.substring(value, i, k),
-            ),
-        )
-    )
+def _substrings(value: Column, lengths: list[int]) -> Column:
+    """Every substring of ``value`` that has one of ``lengths`` characters."""
+    of_length = lambda k: F.when(
+        F.length(value) >= k,
+        F.transform(F.sequence(F.lit(1), F.length(value) - k + 1), lambda i: F.substring(value, i, F.lit(k))),
+    ).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *map(of_length, lengths)))
 
 
 def flag_containing(
@@ -84,13 +55,9 @@ def flag_containing(
         listed = patterns.distinct().select(F.col("pattern").alias("_v"), F.lit(True).alias(flag))
         out = df.join(listed, df[value_col] == listed["_v"], "left").drop("_v")
         return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    inline = _inline_patterns(patterns)
-    if inline is not None:
-        return df.withColumn(flag, contains_any(F.col(value_col), inline))
-    longest = patterns.agg(F.max(F.length("pattern"))).first()[0] or 1
+    lengths = sorted(r[0] for r in patterns.select(F.length("pattern")).distinct().collect())
     values = df.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    pieces = values.select("_v", F.explode(_substrings(F.col("_v"), F.lit(longest))).alias("pattern"))
+    pieces = values.select("_v", F.explode(_substrings(F.col("_v"), lengths)).alias("pattern"))
     matched = pieces.join(patterns.distinct(), "pattern", "left_semi").select("_v").distinct()
-    marked = matched.withColumn(flag, F.lit(True))
-    out = df.join(marked, df[value_col].eqNullSafe(marked["_v"]), "left").drop("_v")
+    out = df.join(matched.withColumn(flag, F.lit(True)), df[value_col] == matched["_v"], "left").drop("_v")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -47,7 +47,7 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
 
 
 def is_preflight() -> Column:
-    return F.col("method") == F.lit("OPTIONS")
+    return F.col("method").eqNullSafe(F.lit("OPTIONS"))
 
 
 def is_badge() -> Column:
@@ -59,6 +59,10 @@ def counted_hits(hits: DataFrame) -> DataFrame:
     return distinct_hits(hits).where(~is_preflight())
 
 
+MODE_COLUMNS = ("hit_id", "method", "mode")
+ADDRESS_COLUMNS = ("x_forwarded_for", "x_real_ip", "x_appengine_addr", "remote_addr")
+
+
 def plain_hits(hits: DataFrame) -> DataFrame:
     return counted_hits(hits).where(~is_badge())
 
@@ -69,18 +73,18 @@ def badge_hits(hits: DataFrame) -> DataFrame:
 
 def split_page_url(hits: DataFrame) -> DataFrame:
     """Origin, host and decoded path of each page-tracker request."""
-    parsed = with_url_parts(plain_hits(hits).select("hit_id", "page_url"), "page_url")
+    parsed = with_url_parts(plain_hits(hits.select(*MODE_COLUMNS, "page_url")).select("hit_id", "page_url"), "page_url")
     return parsed.select(
         "hit_id", F.col("url_ok").alias("ok"), "origin", F.col("url_host").alias("hostname"), F.col("url_path").alias("path")
     )
 
 
 def resolve_client_ip(hits: DataFrame) -> DataFrame:
-    return with_client_ip(distinct_hits(hits)).select("hit_id", F.col("raw_ip").alias("ip"), "canonical_ip")
+    return with_client_ip(distinct_hits(hits.select("hit_id", *ADDRESS_COLUMNS))).select("hit_id", F.col("raw_ip").alias("ip"), "canonical_ip")
 
 
 def assign_visitor_id(hits: DataFrame) -> DataFrame:
-    staged = with_visitor_id(counted_hits(hits).select("hit_id", "cookie_vid"))
+    staged = with_visitor_id(counted_hits(hits.select("hit_id", "method", "cookie_vid")).select("hit_id", "cookie_vid"))
     return staged.select("hit_id", "visitor_id", "is_new", "valid")
 
 
@@ -88,7 +92,7 @@ def requested_scopes(hits: DataFrame) -> DataFrame:
     """Which counters a page-tracker request asked for; tokens are split on
     single spaces and compared exactly."""
     tokens = F.split(blank(F.col("report")), " ")
-    return plain_hits(hits).select(
+    return plain_hits(hits.select(*MODE_COLUMNS, "report")).select(
         "hit_id",
         F.array_contains(tokens, "page").alias("want_page"),
         F.array_contains(tokens, "site").alias("want_site"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traffic_analytics.operators.counters import PAGE_KEYS, site_stats
+from traffic_analytics.operators.counters import PAGE_KEYS
 
 DEFAULT_MIN_VISITS = 10
 
@@ -69,8 +69,3 @@ def site_stats_after_cleanup(log: DataFrame, min_visits: int = DEFAULT_MIN_VISIT
     return kept.groupBy("hostname").agg(
         F.sum("visits").cast("long").alias("pv"), F.countDistinct("ip").alias("uv")
     )
-
-
-def site_stats_of_kept(log: DataFrame, min_visits: int = DEFAULT_MIN_VISITS) -> DataFrame:
-    """The same figures from the cleaned log itself."""
-    return site_stats(cleanup_visits(log, min_visits))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators import allowlist, requests
 from traffic_analytics.plans.defaults import DEPLOYMENT
 from traffic_analytics.session import new_workspace
-from traffic_analytics.sources.visit_log import micros_timestamps
+from traffic_analytics.sources.visit_log import existing_table, micros_timestamps
 from traffic_analytics.sources.tables import read_hits, read_repo_checks, read_trusted_sources
 
 
@@ -75,8 +76,21 @@ def accepted_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.accepted_visits(classified_hits(spark, tables_dir))
 
 
+def append_rejects(spark: SparkSession, classified: DataFrame, location: str) -> DataFrame:
+    """Add refused requests to the rejects table at ``location``, by receive
+    date, unless their id is there already; returns the table."""
+    new = requests.rejected_hits(classified).withColumn("reject_date", utc_date("received_at"))
+    if stored := existing_table(spark, location):
+        new = new.join(stored.select("reject_date", "hit_id"), ["reject_date", "hit_id"], "left_anti")
+    with micros_timestamps(spark):
+        new.write.mode("append").partitionBy("reject_date").parquet(location)
+    return spark.read.schema(new.schema).parquet(location)
+
+
 def reject_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.rejected_hits(classified_hits(spark, tables_dir)).select("hit_id", "reason")
+    """The rejects table written from the request log."""
+    location = new_workspace(spark, "rejects")
+    return append_rejects(spark, classified_hits(spark, tables_dir), location).select("hit_id", "reason")
 
 
 def conform_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

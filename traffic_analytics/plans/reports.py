@@ -10,31 +10,34 @@ from traffic_analytics.plans.defaults import REPORT_AS_OF, REPORT_DAYS, SCOPE_HO
 from traffic_analytics.sources.tables import read_visits
 
 WINDOW_COLUMNS = ["id", "hostname", "path", "ip", "created_at"]
+PAGE_VISITOR = ("hostname", "path", "ip")
+SITE_VISITOR = ("hostname", "ip")
 
 
-def visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The visit log with one row per id."""
-    return unique_visits(read_visits(spark, tables_dir))
+def visit_log(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The visit log with one row per id: the named columns, by default those
+    that counters use."""
+    return unique_visits(read_visits(spark, tables_dir), *(columns or WINDOW_COLUMNS[1:]))
 
 
 def page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counters.page_stats(visit_log(spark, tables_dir))
+    return counters.page_stats(visit_log(spark, tables_dir, *PAGE_VISITOR))
 
 
 def site_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counters.site_stats(visit_log(spark, tables_dir))
+    return counters.site_stats(visit_log(spark, tables_dir, *SITE_VISITOR))
 
 
 def page_site_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counters.page_site_stats(visit_log(spark, tables_dir))
+    return counters.page_site_stats(visit_log(spark, tables_dir, *PAGE_VISITOR))
 
 
 def approx_site_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counters.approx_site_uv(visit_log(spark, tables_dir))
+    return counters.approx_site_uv(visit_log(spark, tables_dir, *SITE_VISITOR))
 
 
 def approx_page_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counters.approx_page_uv(visit_log(spark, tables_dir))
+    return counters.approx_page_uv(visit_log(spark, tables_dir, *PAGE_VISITOR))
 
 
 def approx_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def running_site_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repo_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return badges.repo_views(visit_log(spark, tables_dir))
+    return badges.repo_views(visit_log(spark, tables_dir, "hostname", "path"))
 
 
 def badge_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,19 +10,19 @@ from traffic_analytics.plans.reports import visit_log
 
 
 def low_visit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retention.low_visit_pages(visit_log(spark, tables_dir), MIN_VISITS)
+    return retention.low_visit_pages(visit_log(spark, tables_dir, "hostname", "path"), MIN_VISITS)
 
 
 def cleanup_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retention.cleanup_count(visit_log(spark, tables_dir), MIN_VISITS)
+    return retention.cleanup_count(visit_log(spark, tables_dir, "hostname", "path"), MIN_VISITS)
 
 
 def cleanup_preview_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retention.cleanup_preview_by_host(visit_log(spark, tables_dir), MIN_VISITS)
+    return retention.cleanup_preview_by_host(visit_log(spark, tables_dir, "hostname", "path"), MIN_VISITS)
 
 
 def site_stats_after_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retention.site_stats_after_cleanup(visit_log(spark, tables_dir), MIN_VISITS)
+    return retention.site_stats_after_cleanup(visit_log(spark, tables_dir, "hostname", "path", "ip"), MIN_VISITS)
 
 
 LOW_VISIT_PAGES_SQL = """

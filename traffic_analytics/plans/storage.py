@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traffic_analytics import schema as S
 from traffic_analytics.operators import requests, retention
-from traffic_analytics.functions.time import utc_date
 from traffic_analytics.plans.defaults import DEPLOYMENT, MIN_VISITS
-from traffic_analytics.plans.ingest import _inputs
+from traffic_analytics.plans.ingest import _inputs, append_rejects
 from traffic_analytics.session import new_workspace
 from traffic_analytics.sources import visit_log
 from traffic_analytics.sources.tables import read_visits
@@ -41,11 +40,7 @@ def ingest(spark: SparkSession, tables_dir: str, workspace: str) -> tuple[str, s
     classified = spark.read.parquet(classified_at)
     visits_at, rejects_at = f"{workspace}/visits", f"{workspace}/rejects"
     visit_log.append_visits(spark, requests.accepted_visits(classified), visits_at)
-    rejects = requests.rejected_hits(classified).withColumn(
-        "reject_date", utc_date("received_at")
-    )
-    with visit_log.micros_timestamps(spark):
-        rejects.write.mode("overwrite").partitionBy("reject_date").parquet(rejects_at)
+    append_rejects(spark, classified, rejects_at)
     return visits_at, rejects_at
 
 
@@ -85,14 +80,21 @@ def compact_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleanup(spark: SparkSession, pointer: str, target: str, min_visits: int = MIN_VISITS) -> int:
     """Remove visits to low-visit pages: hold appends, write the kept rows to
     ``target``, then switch the pointer to it (appends resume there).  The
-    location being read is never overwritten.  Returns the deleted rows."""
+    location being read is never overwritten, and a failed run gives it back to
+    appends.  Returns the number of deleted rows, also written to
+    ``target``-deleted."""
     source = visit_log.current_log(spark, pointer)
     visit_log.switch_log(spark, pointer, source, visit_log.MAINTENANCE)
-    log = visit_log.read_log(spark, source)
-    deleted = retention.cleanup_count(log, min_visits).first()["deleted"]
-    visit_log.write_log(spark, retention.cleanup_visits(log, min_visits), target)
+    try:
+        log = visit_log.read_log(spark, source)
+        deleted = int(retention.cleanup_count(log, min_visits).first()["deleted"])
+        visit_log.write_log(spark, retention.cleanup_visits(log, min_visits), target)
+        spark.createDataFrame([(deleted,)], "deleted long").write.json(f"{target}-deleted")
+    except BaseException:
+        visit_log.switch_log(spark, pointer, source)
+        raise
     visit_log.switch_log(spark, pointer, target)
-    return int(deleted)
+    return deleted
 
 
 def cleanup_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

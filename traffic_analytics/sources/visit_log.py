@@ -96,10 +96,13 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(S.STORED_VISITS).parquet(location)
 
 
-def _existing_log(spark: SparkSession, location: str) -> DataFrame | None:
+def existing_table(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None if nothing is there yet."""
     try:
-        return read_log(spark, location).select("visit_date", "id")
-    except AnalysisException:
+        return spark.read.parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -108,9 +111,8 @@ def append_visits(spark: SparkSession, new_visits: DataFrame, location: str) ->
     touched, so a repeated append adds nothing.  The anti join is on
     (visit_date, id): only the dates the batch covers are read."""
     batch = with_visit_date(new_visits.select(*S.VISIT_COLUMNS).distinct())
-    existing = _existing_log(spark, location)
-    if existing is not None:
-        batch = batch.join(existing, ["visit_date", "id"], "left_anti")
+    if existing_table(spark, location):
+        batch = batch.join(read_log(spark, location).select("visit_date", "id"), ["visit_date", "id"], "left_anti")
     write_log(spark, batch.select(*S.STORED_VISITS.fieldNames()), location, mode="append")
 
 

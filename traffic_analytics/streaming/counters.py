@@ -1,17 +1,14 @@
 """Streaming page, site, daily and repository counters over arriving visit
 log files.
 
-Copies of a visit land close together, so they are dropped with
-``dropDuplicatesWithinWatermark`` on ``id`` over the files' arrival time
-(``_metadata.file_modification_time``), which bounds that state without
-treating any visit as late: all-time counters never drop a row, however far
-its ``created_at`` lags.  Daily windows instead use an event-time watermark
+All-time counters count every visit id once, however late the visit or a copy
+of it arrives: its id stays in state, eight bytes a visit.  Daily windows instead use an event-time watermark
 with the lateness allowance, which is what bounds their state.  Counts are
 then kept per (key, address): PV of a key is the sum of its pairs, UV the
 number of its pairs, so state is spread by address rather than held in one
 entry per hot page.  Exact all-time UV must remember every (key, address)
-pair, so that state grows with the distinct pairs; use the RocksDB state
-store provider for it (``spark.sql.streaming.stateStore.providerClass``).
+pair, so this state too grows with the log; use the RocksDB state
+store provider for both (``spark.sql.streaming.stateStore.providerClass``).
 After a cleanup the counters are rebuilt from the cleaned log with a new
 checkpoint.
 """
@@ -29,8 +26,6 @@ from traffic_analytics.streaming import changelog
 
 # No stored visit arrives more than this far behind earlier ones (event time).
 VISIT_LATENESS = "4 days"
-# Copies of one visit arrive within this much of each other (arrival time).
-COPY_WINDOW = "1 day"
 
 
 def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,14 +37,9 @@ def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -
     )
 
 
-def with_arrival(stream: DataFrame) -> DataFrame:
-    """Add ``arrived_at``, the modification time of the file a row came in."""
-    return stream.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
-
-
-def unique_stream(visits: DataFrame, window: str = COPY_WINDOW) -> DataFrame:
-    """Drop copies of a visit arriving within ``window`` of each other."""
-    return with_arrival(visits).withWatermark("arrived_at", window).dropDuplicatesWithinWatermark(["id"])
+def unique_stream(visits: DataFrame) -> DataFrame:
+    """One row per visit id, however late a visit or a copy of it arrives."""
+    return visits.dropDuplicates(["id"])
 
 
 def unique_in_event_time(visits: DataFrame, lateness: str = VISIT_LATENESS) -> DataFrame:

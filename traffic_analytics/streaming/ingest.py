@@ -11,11 +11,8 @@ replayed, so every write is idempotent:
 * ``answers/batch=N``: with a stored log, the counters of every request
   whose answer the batch changes.
 
-A copy of a request arriving within a day of the first is dropped by the
-streaming deduplication (keyed on file arrival time, so no request is ever
-late); a copy arriving later still is dropped by an anti join against
-earlier batches on the same receive dates.  Nothing is dropped for being
-late.
+Request ids stay in the stream's state, preflights included, so a copy is
+dropped however late it arrives, and no request is dropped for being late.
 """
 
 from __future__ import annotations
@@ -31,10 +28,7 @@ from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators import requests
 from traffic_analytics.operators.responses import COUNTER_COLUMNS, counter_json, scoped
 from traffic_analytics.operators.running import coarser_pairs, pair_summary, running_counters
-from traffic_analytics.sources.visit_log import micros_timestamps
-
-# Copies of one request arrive within this much of each other.
-COPY_WINDOW = "1 day"
+from traffic_analytics.sources.visit_log import existing_table, micros_timestamps
 
 
 def hit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
@@ -176,10 +170,7 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; pass ``stored_log`` to also answer requests."""
-    arrived = hits.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
-    unique = arrived.withWatermark("arrived_at", COPY_WINDOW).dropDuplicatesWithinWatermark(["hit_id"]).drop(
-        "arrived_at"
-    )
+    unique = hits.dropDuplicates(["hit_id"])
     summary = None if stored_log is None else summarize_stored_log(hits.sparkSession, stored_log, root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -212,9 +203,10 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Requests per outcome over all batches, every outcome listed."""
-    per_batch = spark.read.parquet(_part(root, "outcomes"))
-    totals = per_batch.groupBy("outcome").agg(F.sum("hits").cast("long").alias("hits"))
-    return totals
+    counts = spark.createDataFrame([(o, 0) for o in requests.OUTCOMES], "outcome string, hits long")
+    if stored := existing_table(spark, _part(root, "outcomes")):
+        counts = counts.unionByName(stored.select("outcome", "hits"))
+    return counts.groupBy("outcome").agg(F.sum("hits").cast("long").alias("hits"))
 
 
 def read_answers(spark: SparkSession, root: str) -> DataFrame:
