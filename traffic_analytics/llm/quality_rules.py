@@ -129,17 +129,15 @@ def jensen_shannon(p: Column, q: list[float]) -> Column:
 
 def with_verdict(counted: DataFrame, references: dict[str, dict[str, list[float]]]) -> DataFrame:
     """Add ``base_failed``, the distances from the nearest reference, and ``kept``."""
-    out = counted.withColumns({"_classes": shares("class_counts"), "_common": shares("common_counts")})
-    limits = {"class_counts": ("_classes", MAX_CLASS_DISTANCE), "common_counts": ("_common", MAX_WORD_DISTANCE)}
-    names = {"class_counts": "class_distance", "common_counts": "word_distance"}
-    compared = F.col("n_words") >= MIN_COMPARED_WORDS
-    far = F.lit(False)
-    for counts, (own, limit) in limits.items():
-        distances = [jensen_shannon(F.col(own), r[counts]) for r in references.values()]
-        nearest = F.least(*distances, F.lit(1.0)) if distances else F.lit(None).cast("double")
-        out = out.withColumn(names[counts], F.when(compared, nearest))
-        far = far | F.coalesce(F.col(names[counts]) > limit, F.lit(False))
-    return out.withColumn("base_failed", base_failed()).withColumn("kept", ~base_failed() & ~far).drop("_classes", "_common")
+    limits = {"class_counts": ("class_distance", MAX_CLASS_DISTANCE), "common_counts": ("word_distance", MAX_WORD_DISTANCE)}
+    out, far = counted, F.lit(False)
+    for counts, (name, limit) in limits.items():
+        # The histogram is a lambda variable, so a filter on the verdict computes it once.
+        nearest = lambda p: F.least(*(jensen_shannon(p, r[counts]) for r in references.values()), F.lit(1.0))
+        distance = F.get(F.transform(F.array(shares(counts)), nearest), F.lit(0)) if references else F.lit(None).cast("double")
+        out = out.withColumn(name, F.when(F.col("n_words") >= MIN_COMPARED_WORDS, distance))
+        far = far | F.coalesce(F.col(name) > limit, F.lit(False))
+    return out.withColumn("base_failed", base_failed()).withColumn("kept", ~base_failed() & ~far)
 
 
 def judge_documents(docs: DataFrame, references: dict | None = None) -> DataFrame:
