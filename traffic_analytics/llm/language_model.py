@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from traffic_analytics.llm.tables import saved
 
 ORDER = 5
-MAX_NODES = 1 << 19
-#: About 30 MB in each Python worker.
-FREQUENT_WORDS = 200_000
+MAX_NODES = 1 << 17
+#: About 15 MB in each Python worker.
+FREQUENT_WORDS = 100_000
 #: Never part of UTF-8 text: ends every text and fills the context before its first byte.
 EDGE = b"\xff"
 #: Bytes coded at once.
@@ -113,16 +113,19 @@ class Trie:
             place = np.argsort(code)
             code, n = code[place], n[place].astype(float)
             context, at, kinds = np.unique(code >> np.uint64(8), return_inverse=True, return_counts=True)
-            total = np.bincount(at, n, len(context)) + kinds
+            kept = np.bincount(at, n, len(context))
             if order == 0:
-                left, shorter = np.full(len(context), 256.0) - kinds, 1.0
+                seen, shorter, left = kept, 1.0, np.full(len(context), 256.0) - kinds
             else:
                 mask = np.uint64((1 << 8 * order) - 1)
                 known, known_n, known_context, known_total = below
-                excluded = np.bincount(at, known_n[np.searchsorted(known, code & mask)], len(context))
+                # A context is itself a counted string; what its kept strings lack was too rare to keep.
+                itself = np.minimum(np.searchsorted(known, context), len(known) - 1)
+                seen = np.maximum(kept, np.where(known[itself] == context, known_n[itself], 0))
                 shorter = known_total[np.searchsorted(known_context, context & (mask >> np.uint64(8)))]
-                left = shorter - excluded
-            leave = np.log10(kinds / total) + np.log10(shorter) - np.log10(np.maximum(left, 1))
+                left = shorter - np.bincount(at, known_n[np.searchsorted(known, code & mask)], len(context))
+            total = seen + kinds
+            leave = np.log10((seen - kept + kinds) / total) + np.log10(shorter) - np.log10(np.maximum(left, 1))
             self.strings.append(Lookup(code, np.log10(n / total[at])))
             self.contexts.append(Lookup(context, leave))
             below = code, n, context, total
