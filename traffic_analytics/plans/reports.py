@@ -20,6 +20,11 @@ def visit_log(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return unique_visits(read_visits(spark, tables_dir), *(columns or WINDOW_COLUMNS[1:]))
 
 
+def whole_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit log with one row per id and all its columns."""
+    return unique_visits(read_visits(spark, tables_dir))
+
+
 def page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counters.page_stats(visit_log(spark, tables_dir, *PAGE_VISITOR))
 

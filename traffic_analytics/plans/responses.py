@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from traffic_analytics.operators import badges, dashboard, incremental, responses, running
 from traffic_analytics.operators.requests import accepted_visits
 from traffic_analytics.plans.ingest import classified_hits
-from traffic_analytics.plans.reports import visit_log
+from traffic_analytics.plans.reports import visit_log, whole_visit_log
 from traffic_analytics.session import new_workspace
 from traffic_analytics.sources.tables import read_dashboard_requests
 
 
 def counter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.counter_report(visit_log(spark, tables_dir), classified_hits(spark, tables_dir))
+    return responses.counter_report(whole_visit_log(spark, tables_dir), classified_hits(spark, tables_dir))
 
 
 def hit_counter_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.hit_counter_responses(
-        visit_log(spark, tables_dir), classified_hits(spark, tables_dir), materialize=lambda df: stored(spark, df, "pairs")
+        whole_visit_log(spark, tables_dir), classified_hits(spark, tables_dir), materialize=lambda df: stored(spark, df, "pairs")
     )
 
 
@@ -32,7 +32,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def badge_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.badge_responses(visit_log(spark, tables_dir), classified_hits(spark, tables_dir))
+    return responses.badge_responses(whole_visit_log(spark, tables_dir), classified_hits(spark, tables_dir))
 
 
 def running_page_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
