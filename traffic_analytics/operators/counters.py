@@ -8,7 +8,7 @@ tasks by address instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_KEYS = ["hostname", "path"]
@@ -52,6 +52,21 @@ def page_site_stats(log: DataFrame) -> DataFrame:
     )
 
 
+def page_overview(log: DataFrame, recent_from: Column) -> DataFrame:
+    """Every page's counters beside those of its site, and its counters over visits
+    from ``recent_from`` on.  The log holds one row per id."""
+    recent = F.count_if(F.col("created_at") >= recent_from)
+    visitors = log.groupBy(*PAGE_KEYS, "ip").agg(F.count(F.lit(1)).alias("n"), recent.alias("n_recent"))
+    pages = visitors.groupBy(*PAGE_KEYS).agg(
+        F.sum("n").alias("page_pv"),
+        F.count(F.lit(1)).alias("page_uv"),
+        F.sum("n_recent").alias("recent_pv"),
+        F.count_if(F.col("n_recent") > 0).alias("recent_uv"),
+    )
+    sites = site_stats(log).select(*SITE_KEYS, F.col("pv").alias("site_pv"), F.col("uv").alias("site_uv"))
+    return pages.join(sites, SITE_KEYS).select(*PAGE_KEYS, "page_pv", "page_uv", "site_pv", "site_uv", "recent_pv", "recent_uv")
+
+
 def approx_uv(log: DataFrame, keys: list[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact PV with an estimated UV from an HLL sketch per group.  The
     sketch stays a small exact list for the long tail of small groups and

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from traffic_analytics import schema as S
-from traffic_analytics.operators import requests, retention
-from traffic_analytics.plans.defaults import DEPLOYMENT, MIN_VISITS
+from traffic_analytics.functions.time import instant, minus_days
+from traffic_analytics.operators import counters, requests, retention
+from traffic_analytics.plans.defaults import DEPLOYMENT, MIN_VISITS, MONTH_END, REPORT_DAYS
 from traffic_analytics.plans.ingest import _inputs, append_rejects
 from traffic_analytics.session import new_workspace
 from traffic_analytics.sources import visit_log
@@ -97,12 +98,33 @@ def cleanup(spark: SparkSession, pointer: str, target: str, min_visits: int = MI
     return deleted
 
 
+def store_current_log(spark: SparkSession, tables_dir: str, workspace: str) -> str:
+    """Store the exported visits, one row per id, and return the pointer to them."""
+    pointer, location = f"{workspace}/current", f"{workspace}/log"
+    visit_log.write_log(spark, visit_log.with_visit_date(read_visits(spark, tables_dir).distinct()), location)
+    visit_log.switch_log(spark, pointer, location)
+    return pointer
+
+
 def cleanup_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "cleanup-visits")
-    pointer = f"{ws}/current"
-    log = read_visits(spark, tables_dir).distinct()
-    source = f"{ws}/log"
-    visit_log.write_log(spark, visit_log.with_visit_date(log), source)
-    visit_log.switch_log(spark, pointer, source)
+    pointer = store_current_log(spark, tables_dir, ws)
     cleanup(spark, pointer, f"{ws}/log-cleaned")
     return visit_log.read_log(spark, visit_log.current_log(spark, pointer)).select(*S.VISIT_COLUMNS)
+
+
+def close_month(spark: SparkSession, tables_dir: str, pointer: str, workspace: str) -> DataFrame:
+    """Ingest the logged requests into the log behind ``pointer``, clean it up, and
+    return the counters of every page left.  Refusals and the number of deleted visits
+    are written to ``workspace``.  Run again in a new workspace, it gives the same rows."""
+    new_at, _ = ingest(spark, tables_dir, f"{workspace}/ingest")
+    visit_log.append_to_log(spark, visit_log.read_log(spark, new_at).select(*S.VISIT_COLUMNS), pointer)
+    cleanup(spark, pointer, f"{workspace}/log-cleaned")
+    log = visit_log.read_log(spark, visit_log.current_log(spark, pointer))
+    return counters.page_overview(log, minus_days(instant(MONTH_END), REPORT_DAYS))
+
+
+def month_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page, site and recent counters after a month's requests and a cleanup."""
+    ws = new_workspace(spark, "month-end")
+    return close_month(spark, tables_dir, store_current_log(spark, tables_dir, ws), ws)
