@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traffic_analytics.llm.tables import saved
 from traffic_analytics.llm.words import ascii_lower
 
 WINDOW = 10
@@ -45,7 +46,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         windows.groupBy("window").agg(F.collect_set("item").alias("items"))
         .withColumn("_longest", longest)
         .select(F.col("_longest.w").alias("anchor"), (-F.col("_longest.at")).alias("at"), "window", "items")
-    )
+    )
 
 
 def text_key(text: Column) -> Column:
@@ -67,10 +68,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
         found = scanned.join(F.broadcast(own), (F.col("_word") == F.col("anchor")) & (start >= 0) & whole)
         hits.append(found.select("text_key", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items"))
     hits = reduce(DataFrame.unionAll, hits)
-    return hits.groupBy("text_key").agg(
+    # Saved, so that joins to it see its size: a small table is broadcast, and beside a
+    # large one a text with very many copies can be split over tasks.
+    found = saved(hits.groupBy("text_key").agg(
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
+    ), "benchmark-hits")
+    windows.unpersist()
+    return found
 
 
 def words_covered(spans: Column) -> Column:
