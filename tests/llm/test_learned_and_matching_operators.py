@@ -30,6 +30,26 @@ def test_later_copies_of_runs_go(spark):
     assert all(got[i] == (texts[i] and "\n".join(texts[i])) for i in (1, 3, 5, 7)) and got[6] == ""
 
 
+def test_repeated_lines_match_brute_force(spark):
+    draw = random.Random(3)
+    pool = [" ".join(prose(100 + i, draw.choice([3, 8, 20, 45, 60]))) for i in range(12)]
+    texts = [[draw.choice(pool) for _ in range(draw.randrange(1, 9))] for _ in range(60)]
+    seen, expected = set(), {}
+    for doc, lines in enumerate(texts):
+        gone = set()
+        spans = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+        for i, j in spans:
+            run = tuple(lines[i:j])
+            if sum(len(line.split()) for line in run) >= line_dedup.MIN_WORDS:
+                if run in seen:
+                    gone |= set(range(i, j))
+                seen.add(run)
+        if len(gone) < len(lines):
+            expected[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == expected
+
+
 def test_similar_texts_match_brute_force(spark):
     rows = []
     for base in range(12):

@@ -6,7 +6,9 @@ their halves.  Two overlapping names cover any length between.  A suffix counts
 shortest prefix that has ``MIN_WORDS`` words, so doubling ends there.  Suffixes that share
 such a prefix are an interval of the suffix array with a long enough common prefix.  Its
 first member in order of ``doc_id`` and line stays, and the prefixes of all others are
-deleted.  Overlapping prefixes join into whole repeated runs, of any length.
+deleted.  Read from the other end, each line also closes its shortest run of ``MIN_WORDS``
+words; these reach the last lines of a repeated run.  Joined where they overlap, the deleted
+pieces are whole repeated runs, of any length.
 
 Names are 64-bit hashes, so a document is named on its own and only (name, place) pairs are
 shuffled.  A name shared by very many documents is reduced before the shuffle and matched by
@@ -39,20 +41,32 @@ def _combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def name_runs(lines: list[str], min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each suffix with enough words: its first line, its prefix length and the prefix's name."""
-    words = np.array([len(line.split()) for line in lines])
+def shortest_windows(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and length of the shortest windows of lines with ``min_words`` words, given the words of each line.
+
+    One window starts and one ends at every line that has words, where the text is long enough.
+    """
     ends = np.cumsum(words)
-    length = np.searchsorted(ends, ends - words + min_words) + 1 - np.arange(len(lines))
-    start = np.flatnonzero((ends - words + min_words <= ends[-1]) & (words > 0))
+    before = ends - words
+    first = np.flatnonzero((words > 0) & (before + min_words <= ends[-1]))
+    last = np.flatnonzero((words > 0) & (ends >= min_words))
+    start = np.concatenate([first, np.searchsorted(before, ends[last] - min_words, side="right") - 1])
+    length = np.concatenate([np.searchsorted(ends, before[first] + min_words), last]) + 1 - start
+    return np.divmod(np.unique(start * (len(words) + 1) + length), len(words) + 1)
+
+
+def name_runs(lines: list[str], min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, length and name of a text's shortest windows."""
+    start, length = shortest_windows(np.array([len(line.split()) for line in lines]), min_words)
     name = np.array([xxhash.xxh3_64_intdigest(line.strip().encode("utf-8", "replace")) for line in lines], np.uint64)
-    out, size = np.zeros(len(lines), np.uint64), 1
-    while len(start) and size <= length[start].max():
-        now = start[(length[start] >= size) & (length[start] < 2 * size)]
-        out[now] = _combine(_combine(name[now], name[now + length[now] - size]), length[now].astype(np.uint64))
+    out, size = np.zeros(len(start), np.uint64), 1
+    while len(start) and size <= length.max():
+        now = np.flatnonzero((length >= size) & (length < 2 * size))
+        halves = _combine(name[start[now]], name[start[now] + length[now] - size])
+        out[now] = _combine(halves, length[now].astype(np.uint64))
         name = _combine(name[:-size], name[size:]) if len(name) > size else name[:0]
         size *= 2
-    return start, length[start], out[start]
+    return start, length, out
 
 
 def run_prefixes(numbered: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
