@@ -251,6 +251,20 @@ def test_hand_dashboard(hand):
     assert summary["a.example"] == (5, 4)
 
 
+def test_ranks_run_on_across_ranges(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        pages = spark.range(500).selectExpr(
+            "if(id % 7 = 0, null, concat('h', id % 3)) hostname", "concat('/', id) path", "id % 5 pv", "id % 2 uv"
+        )
+        split = dashboard.rank_pages(pages)
+        assert spark.read.parquet(*split.inputFiles()).select("_range").distinct().count() > 1
+        assert sorted(map(str, split.collect())) == sorted(map(str, dashboard.rank_pages(pages, 500).collect()))
+    finally:
+        spark.conf.unset(key)
+
+
 def test_hand_running_site_counters(hand):
     rows = running.running_site_counters(hand, bucket_seconds=3600).where("hostname = 'a.example'").orderBy("id")
     assert [(r.pv, r.uv) for r in rows.collect()] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 3)]

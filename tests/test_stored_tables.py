@@ -51,7 +51,7 @@ def test_late_files_and_late_copies_count_once(spark, tmp_path):
     start = lambda: counters.start_pair_counts(
         counters.visit_stream(spark, f"{incoming}/*"), ["hostname"], str(tmp_path / "sink"), str(tmp_path / "checkpoint")
     ).awaitTermination()
-    for name, ids, age in (("a", [1, 2], 10), ("b", [3], 13), ("c", [1, 4], 4)):
+    for name, ids, age in (("a", [1, 2], 10), ("b", [3], 40), ("c", [1, 4], 4)):
         rows = spark.createDataFrame([(i,) for i in ids], "id long").selectExpr(
             "id", "'h' hostname", "'v' visitor_id", "'/' path", "cast(id as string) ip", "'' ua", "'' referer", "timestamp'2025-01-01' created_at"
         )

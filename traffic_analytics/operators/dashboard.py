@@ -19,6 +19,7 @@ from traffic_analytics.functions.params import DASHBOARD_PERIODS, checked_days,
 from traffic_analytics.functions.time import MICROS_PER_DAY, instant, minus_days, utc_date
 from traffic_analytics.operators.asof import prefix_counts
 from traffic_analytics.operators.counters import page_stats, pv_uv, site_stats
+from traffic_analytics.session import new_workspace
 
 SERIES_KEYS = ["hostname", "date"]
 
@@ -94,14 +95,26 @@ def rank_pages(breakdown: DataFrame, limit: int | None = None) -> DataFrame:
     """Number each host's pages by PV, then UV, both descending, then path.
 
     With a limit only the first ``limit`` ranks are kept; Spark then applies
-    the limit per group before the shuffle (window group limit)."""
-    order = Window.partitionBy("hostname").orderBy(
-        F.col("pv").desc(), F.col("uv").desc(), F.col("path").asc()
-    )
-    ranked = breakdown.withColumn("rank", F.row_number().over(order))
+    the limit per group before the shuffle (window group limit).  Without
+    one, a host's pages are cut into ranges in rank order and saved.  Each
+    range is numbered on its own, from the sizes of the ranges before it, so
+    the pages of a large site are spread over tasks."""
+    order = [F.col("pv").desc(), F.col("uv").desc(), F.col("path").asc()]
     if limit is not None:
-        ranked = ranked.where(F.col("rank") <= limit)
-    return ranked
+        ranked = breakdown.withColumn("rank", F.row_number().over(Window.partitionBy("hostname").orderBy(*order)))
+        return ranked.where(F.col("rank") <= limit)
+    spark = breakdown.sparkSession
+    saved = new_workspace(spark, "page-ranges")
+    breakdown.repartitionByRange("hostname", *order).withColumn("_range", F.spark_partition_id()).write.parquet(saved)
+    pages = spark.read.parquet(saved)
+    earlier = Window.partitionBy("_host").orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pages.groupBy(F.col("hostname").alias("_host"), F.col("_range").alias("_number")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy("hostname", "_range").orderBy(*order))
+    numbered = pages.withColumn("_place", place).join(
+        offsets, F.col("hostname").eqNullSafe(F.col("_host")) & (F.col("_range") == F.col("_number"))
+    )
+    return numbered.select(*breakdown.columns, (F.col("_before") + F.col("_place")).cast("int").alias("rank"))
 
 
 def top_pages(log: DataFrame, days: int, as_of: datetime | str, limit: int | None = None) -> DataFrame:
@@ -154,14 +167,15 @@ def dashboard_documents(
             ).alias("timeseries"),
         )
     )
+    listed_pages = breakdown if page_limit is None else rank_pages(breakdown, page_limit)
+    by_rank = F.struct((-F.col("pv")).alias("less_pv"), (-F.col("uv")).alias("less_uv"), "path")
     paths = (
-        rank_pages(breakdown, page_limit)
-        .groupBy("hostname")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "path", "pv", "uv"))).alias("_paths"))
+        listed_pages.groupBy("hostname")
+        .agg(F.array_sort(F.collect_list(by_rank)).alias("_paths"))
         .select(
             "hostname",
             F.transform(
-                "_paths", lambda p: F.struct(p["path"].alias("path"), p["pv"].alias("pv"), p["uv"].alias("uv"))
+                "_paths", lambda p: F.struct(p["path"].alias("path"), (-p["less_pv"]).alias("pv"), (-p["less_uv"]).alias("uv"))
             ).alias("paths"),
         )
     )

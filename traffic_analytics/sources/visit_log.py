@@ -11,7 +11,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from traffic_analytics import schema as S
@@ -135,16 +135,26 @@ class LogBusy(RuntimeError):
     """The log is being rewritten; appends must wait for the switch."""
 
 
+POINTER = "version long, location string, state string"
+
+
 def switch_log(spark: SparkSession, pointer: str, location: str, state: str = ACTIVE) -> None:
     """Point the log's pointer table at ``location``.  ``state`` is
-    ``maintenance`` while a rewrite runs, which holds appends."""
-    spark.createDataFrame([(location, state)], "location string, state string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(pointer)
+    ``maintenance`` while a rewrite runs, which holds appends.  Each switch
+    adds a version and the highest counts, so a crash leaves the one before."""
+    last = log_pointer(spark, pointer)
+    row = (last["version"] + 1 if last else 0, location, state)
+    spark.createDataFrame([row], POINTER).coalesce(1).write.mode("append").json(pointer)
 
 
-def log_pointer(spark: SparkSession, pointer: str):
-    return spark.read.schema("location string, state string").json(pointer).first()
+def log_pointer(spark: SparkSession, pointer: str) -> Row | None:
+    """The current version of the pointer, or None before the first switch."""
+    try:
+        return spark.read.schema(POINTER).json(pointer).orderBy(F.desc("version")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def current_log(spark: SparkSession, pointer: str) -> str:

@@ -10,7 +10,7 @@ entry per hot page.  Exact all-time UV must remember every (key, address)
 pair, so this state too grows with the log; use the RocksDB state
 store provider for both (``spark.sql.streaming.stateStore.providerClass``).
 After a cleanup the counters are rebuilt from the cleaned log with a new
-checkpoint.
+checkpoint (``plans.rebuild``).
 """
 
 from __future__ import annotations
@@ -18,21 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from traffic_analytics import schema as S
 from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators.requests import BADGE_HOST, REPO_URL_PREFIX
 from traffic_analytics.streaming import changelog
 
+# File streams skip files that are this much older than the newest one.
+OLDEST_FILE = "36500d"
 # No stored visit arrives more than this far behind earlier ones (event time).
 VISIT_LATENESS = "4 days"
 
 
-def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
+def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1, schema: StructType = S.VISITS) -> DataFrame:
     """Visit log files as a stream, in arrival order, with the declared schema."""
     return (
-        spark.readStream.schema(S.VISITS)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", OLDEST_FILE)
         .parquet(location)
     )
 
@@ -62,11 +66,15 @@ def start_pair_counts(
     return _start(counts, sink, checkpoint, available_now)
 
 
+def read_pair_counts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """Current visits per (keys, ip)."""
+    schema = ", ".join(f"{k} string" for k in keys) + ", ip string, visits long"
+    return changelog.latest(spark, sink, keys + ["ip"], ["visits"], schema)
+
+
 def read_key_counters(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """PV and UV per key from the current pair counts."""
-    schema = ", ".join(f"{k} string" for k in keys) + ", ip string, visits long"
-    pairs = changelog.latest(spark, sink, keys + ["ip"], ["visits"], schema)
-    return pairs.groupBy(*keys).agg(
+    return read_pair_counts(spark, sink, keys).groupBy(*keys).agg(
         F.sum("visits").cast("long").alias("pv"), F.count(F.lit(1)).alias("uv")
     )
 

@@ -29,10 +29,11 @@ from traffic_analytics.operators import requests
 from traffic_analytics.operators.responses import COUNTER_COLUMNS, counter_json, scoped
 from traffic_analytics.operators.running import coarser_pairs, pair_summary, running_counters
 from traffic_analytics.sources.visit_log import existing_table, micros_timestamps
+from traffic_analytics.streaming.counters import OLDEST_FILE
 
 
 def hit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(S.HITS).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+    return spark.readStream.schema(S.HITS).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", OLDEST_FILE).parquet(location)
 
 
 def _part(root: str, name: str, batch_id: int | None = None) -> str:
