@@ -80,6 +80,19 @@ def test_byte_probabilities_sum_to_one():
         assert (10**logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_use_every_string_of_the_training_texts(spark, monkeypatch):
+    texts = [" ".join(prose(i, 3000)) for i in range(14)] + ["\0" * 9, None]
+    read = lambda t: language_model.byte_strings([b" ".join(language_model.read_words(x)) for x in t])[0]
+    code = read(texts[2:])
+    trie = language_model.Trie([np.unique(code & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(language_model.ORDER + 1)])
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    monkeypatch.setattr(language_model, "PART_STRINGS", 20_000)
+    for frequent in (0, 1000, 1 << 20):
+        monkeypatch.setattr(language_model, "FREQUENT_STRINGS", frequent)
+        got = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") >= 2).collect()}
+        assert [got[i] for i in range(len(texts))] == pytest.approx([trie.score(read([t])).sum() for t in texts], rel=1e-5)
+
+
 def test_base_score_counts_rare_and_frequent_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 1)
     docs = spark.createDataFrame([(1, "a a b"), (2, "A c"), (3, None), (3, None)], DOCS)

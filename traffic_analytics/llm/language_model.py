@@ -5,11 +5,13 @@ longest known context escapes to the next shorter one, in which the bytes that t
 context would have predicted are excluded.  Escapes have the weight of the number of
 distinct bytes seen in the context.  A pretrained model is static, so the whole walk
 reduces to two looked-up numbers per context length: the log probability of a byte in its
-context, and the cost of leaving a context.  That scores all bytes of a batch at once.
+context, and the cost of leaving a context.
 
-Counts cover every training document.  The trie that executors hold has at most
-``MAX_NODES`` byte strings per length: if there are more, the rarest are left to shorter
-contexts.
+The model keeps every byte string of the training documents, so it grows with them.  It is
+split by the last ``SHARED`` bytes of the context: a part and the table of short strings hold
+all that the walk from any of its strings can meet.  Each part scores the distinct strings of
+all documents once.  Documents then look their strings up: the most frequent ones in a table
+that travels to the executors, all others by a join.
 
 Texts are read as their words: A-Z in lower case, one blank after each word, then an end
 mark.  A smoothed word-frequency model is scored beside it as a base line.  The most
@@ -33,7 +35,12 @@ from pyspark.sql import functions as F
 from traffic_analytics.llm.tables import saved
 
 ORDER = 5
-MAX_NODES = 1 << 17
+#: Context bytes that strings of one part of the model have in common.
+SHARED = 3
+#: Byte strings in one part of the model.
+PART_STRINGS = 500_000
+#: About 25 MB in each Python worker.
+FREQUENT_STRINGS = 1 << 20
 #: About 15 MB in each Python worker.
 FREQUENT_WORDS = 100_000
 #: Never part of UTF-8 text: ends every text and fills the context before its first byte.
@@ -76,29 +83,33 @@ def _chunks(texts: Iterator[str | None]) -> Iterator[tuple[list[int], list[list[
 
 
 def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts of words (null: end marks) and of byte strings."""
+    """Partial counts: ``n`` in training documents of words (null: end marks) and byte strings, ``uses`` of strings in all."""
     seen: Counter = Counter()
-    codes, counts = [], []
+    codes, counts, uses = [], [], []
 
     def flush():
-        words = pd.DataFrame({"word": list(seen.keys()), "code": 0, "n": list(seen.values())})
+        n = list(seen.values())
+        words = pd.DataFrame({"word": list(seen.keys()), "code": pd.array([None] * len(n), "Int64"), "n": n, "uses": n})
         seen.clear()
         distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
-        n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-        codes.clear()
-        counts.clear()
-        return words, pd.DataFrame({"word": None, "code": distinct.astype(np.int64), "n": n})
+        sums = {name: np.bincount(place, np.concatenate(own)).astype(np.int64) for name, own in (("n", counts), ("uses", uses))}
+        for own in (codes, counts, uses):
+            own.clear()
+        return words, pd.DataFrame({"word": None, "code": distinct.astype(np.int64), **sums})
 
     for batch in batches:
-        for _, words in _chunks(batch["text"]):
-            for own in words:
-                seen.update(own)
-            seen[None] += len(words)
-            distinct, n = np.unique(byte_strings([b" ".join(w) for w in words])[0], return_counts=True)
-            codes.append(distinct)
-            counts.append(n)
-            if len(seen) > 500_000 or sum(map(len, codes)) > 4_000_000:
-                yield from flush()
+        for training, part in batch.groupby("training"):
+            for _, words in _chunks(part["text"]):
+                if training:
+                    for own in words:
+                        seen.update(own)
+                    seen[None] += len(words)
+                distinct, n = np.unique(byte_strings([b" ".join(w) for w in words])[0], return_counts=True)
+                codes.append(distinct)
+                counts.append(n * int(training))
+                uses.append(n)
+                if len(seen) > 500_000 or sum(map(len, codes)) > 4_000_000:
+                    yield from flush()
     if codes:
         yield from flush()
 
@@ -113,19 +124,15 @@ class Trie:
             place = np.argsort(code)
             code, n = code[place], n[place].astype(float)
             context, at, kinds = np.unique(code >> np.uint64(8), return_inverse=True, return_counts=True)
-            kept = np.bincount(at, n, len(context))
+            total = np.bincount(at, n, len(context)) + kinds
             if order == 0:
-                seen, shorter, left = kept, 1.0, np.full(len(context), 256.0) - kinds
+                shorter, left = 1.0, np.full(len(context), 256.0) - kinds
             else:
                 mask = np.uint64((1 << 8 * order) - 1)
                 known, known_n, known_context, known_total = below
-                # A context is itself a counted string; what its kept strings lack was too rare to keep.
-                itself = np.minimum(np.searchsorted(known, context), len(known) - 1)
-                seen = np.maximum(kept, np.where(known[itself] == context, known_n[itself], 0))
                 shorter = known_total[np.searchsorted(known_context, context & (mask >> np.uint64(8)))]
                 left = shorter - np.bincount(at, known_n[np.searchsorted(known, code & mask)], len(context))
-            total = seen + kinds
-            leave = np.log10((seen - kept + kinds) / total) + np.log10(shorter) - np.log10(np.maximum(left, 1))
+            leave = np.log10(kinds / total) + np.log10(shorter) - np.log10(np.maximum(left, 1))
             self.strings.append(Lookup(code, np.log10(n / total[at])))
             self.contexts.append(Lookup(context, leave))
             below = code, n, context, total
@@ -144,7 +151,7 @@ class Trie:
 
 
 class Lookup:
-    """A hash table with one slot per hash; keys whose slot is taken are searched in order."""
+    """A hash table with one slot per hash: the last key of a slot holds it, the others are searched in order."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.shift = np.uint64(64 - max(4, int(len(keys)).bit_length()))
@@ -153,7 +160,8 @@ class Lookup:
         slot = self._slot(keys)
         self.keys[slot], self.values[slot] = keys, values
         rest = self.keys[slot] != keys
-        self.more, self.more_values = keys[rest], values[rest]
+        place = np.argsort(keys[rest])
+        self.more, self.more_values = keys[rest][place], values[rest][place]
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
@@ -171,20 +179,34 @@ class Lookup:
         return found, value
 
 
-def _trie(counts: DataFrame) -> Trie:
-    """Compile byte string counts into a trie of bounded size."""
-    shorter = F.array(*(F.struct(F.lit(k).alias("order"), F.col("code").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("code")) for k in range(ORDER + 1)))
-    grams = saved(counts.select(F.explode(shorter).alias("g"), "n").groupBy("g.order", "g.code").agg(F.sum("n").alias("n")), "byte-strings")
-    step = F.floor(F.log2("n") * 8)
-    sizes = grams.groupBy("order", step.alias("step")).count().toPandas()
-    least = 0
-    for _, own in sizes.groupby("order"):
-        own = own.sort_values("step", ascending=False)
-        over = own[own["count"].cumsum() > MAX_NODES]
-        least = max(least, int(over["step"].max()) + 1 if len(over) else 0)
-    kept = grams.filter(step >= least).toPandas()
-    by = {k: (g["code"].to_numpy(np.uint64), g["n"].to_numpy()) for k, g in kept.groupby("order")}
-    return Trie([by[k] for k in sorted(by)])
+def _most_frequent(table: DataFrame, n: str, limit: int) -> Column:
+    """Holds for the rows with the largest ``n``: at most ``limit`` of them."""
+    step = F.floor(F.log2(n) * 8)
+    sizes = table.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    over = sizes[sizes["count"].cumsum() > limit]
+    return step > (int(over["step"].max()) if len(over) else -1)
+
+
+def string_scores(strings: DataFrame) -> DataFrame:
+    """``code``, ``uses`` and log10 probability (``value``) of byte strings, from their counts ``n`` in training."""
+    cut = lambda k: F.struct(F.lit(k).alias("order"), F.col("code").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("code"))
+    shorter = strings.filter("n > 0").select(F.explode(F.array(*map(cut, range(ORDER)))).alias("g"), "n")
+    grams = shorter.groupBy("g.order", "g.code").agg(F.sum("n").alias("n")).withColumn("uses", F.lit(0).cast("long"))
+    grams = saved(grams.unionByName(strings.select(F.lit(ORDER).alias("order"), "code", "n", "uses")), "byte-strings")
+    short = grams.filter(F.col("order") < SHARED).toPandas()
+    base = strings.sparkSession.sparkContext.broadcast([(g["code"].to_numpy(np.uint64), g["n"].to_numpy()) for _, g in short.groupby("order")])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = pd.concat([pd.DataFrame({"order": [], "code": [], "n": [], "uses": []}, dtype=np.int64), *batches])
+        known = part[part["n"] > 0].groupby("order")
+        trie = Trie(base.value + [(g["code"].to_numpy(np.uint64), g["n"].to_numpy()) for _, g in known])
+        asked = part[part["order"] == ORDER]
+        yield pd.DataFrame({"code": asked["code"], "uses": asked["uses"], "value": trie.score(asked["code"].to_numpy(np.uint64))})
+
+    longer = grams.filter(F.col("order") >= SHARED)
+    context = F.shiftright("code", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    parts = longer.repartition(1 + longer.count() // PART_STRINGS, context)
+    return saved(parts.mapInPandas(score, "code long, uses long, value double"), "string-scores")
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -194,56 +216,68 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities.
     """
     spark = docs.sparkSession
-    partial = docs.filter(training).select("text").mapInPandas(_count_batches, "word binary, code long, n long")
-    counts = saved(partial.groupBy("word", "code").agg(F.sum("n").alias("n")), "token-counts")
-    tokens = counts.filter("code = 0")
+    partial = docs.select("text", F.coalesce(training, F.lit(False)).alias("training")).mapInPandas(_count_batches, "word binary, code long, n long, uses long")
+    counts = saved(partial.groupBy("word", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "token-counts")
+    tokens = counts.filter("code is null")
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    trie = spark.sparkContext.broadcast(_trie(counts.filter("code != 0")))
-    steps = tokens.filter("word is not null").groupBy(F.floor(F.log2("n") * 8).alias("step")).count().toPandas().sort_values("step", ascending=False)
-    over = steps[steps["count"].cumsum() > FREQUENT_WORDS]
-    frequent = F.floor(F.log2("n") * 8) > (int(over["step"].max()) if len(over) else -1)
+    values = string_scores(counts.filter("code is not null").select("code", "n", "uses"))
+    often = _most_frequent(values, "uses", FREQUENT_STRINGS)
+    top = values.filter(often).toArrow().sort_by("uses")
+    strings = spark.sparkContext.broadcast(Lookup(top["code"].to_numpy().astype(np.uint64), top["value"].to_numpy()))
+    words = tokens.filter("word is not null")
+    frequent = _most_frequent(words, "n", FREQUENT_WORDS)
     ends = tokens.filter("word is null").first()
-    top = tokens.filter("word is not null").filter(frequent).select("word", "n").toPandas()
+    top = words.filter(frequent).select("word", "n").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True)) | {None: ends.n if ends else 0})
     log_all = float(np.log10(total + distinct + 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, table = trie.value, known.value
+        model, table = strings.value, known.value
         logs = {w: float(np.log10(n + 1)) for w, n in table.items()}
         for batch in batches:
             ids, texts = batch["doc_id"], batch["text"]
             for rows, words in _chunks(texts):
                 code, starts = byte_strings([b" ".join(w) for w in words])
-                scores = np.add.reduceat(model.score(code), starts)
-                out = {"doc_id": [], "text_key": [], "rows": [], "n_tokens": [], "n_known": [], "base": [], "score": [], "word": [], "n": []}
+                found, value = model.get(code)
+                scores = np.add.reduceat(value.astype(float), starts)
+                keys = [xxhash.xxh3_64_intdigest((texts.iloc[row] or "").encode("utf-8", "replace")) - 2**63 for row in rows]
+                rare = np.flatnonzero(~found)
+                owner = np.searchsorted(starts, rare, "right") - 1
+                zeros = dict.fromkeys(("rows", "n_tokens", "n_known", "base", "score"), 0)
+                own_ids = ids.iloc[np.array(rows)[owner]].astype("Int64").array
+                yield pd.DataFrame({"doc_id": own_ids, "text_key": np.array(keys)[owner], **zeros, "word": None, "code": code[rare].astype(np.int64), "n": 1})
+                out = {"doc_id": [], "text_key": [], "rows": [], "n_tokens": [], "n_known": [], "base": [], "score": [], "word": [], "code": [], "n": []}
 
                 def put(*values, out=out):
                     for column, value in zip(out.values(), values, strict=True):
                         column.append(value)
 
-                for row, own, value in zip(rows, words, scores, strict=True):
+                for row, key, own, value in zip(rows, keys, words, scores, strict=True):
                     doc = ids.iloc[row]
-                    key = xxhash.xxh3_64_intdigest((texts.iloc[row] or "").encode("utf-8", "replace")) - 2**63
                     hits = [logs[w] for w in own if w in logs]
                     end = table[None] > 0
-                    put(doc, key, 1, len(own) + 1, len(hits) + end, sum(hits) + logs[None] - log_all * (len(own) + 1), value, None, 0)
+                    put(doc, key, 1, len(own) + 1, len(hits) + end, sum(hits) + logs[None] - log_all * (len(own) + 1), value, None, None, 0)
                     if len(hits) < len(own):
                         for word, n in Counter(w for w in own if w not in logs).items():
-                            put(doc, key, 0, 0, 0, 0.0, 0.0, word, n)
+                            put(doc, key, 0, 0, 0, 0.0, 0.0, word, None, n)
                 frame = pd.DataFrame(out)
-                frame["doc_id"] = frame["doc_id"].astype("Int64")
+                frame[["doc_id", "code"]] = frame[["doc_id", "code"]].astype("Int64")
                 yield frame
 
-    schema = "doc_id long, text_key long, rows long, n_tokens long, n_known long, base double, score double, word binary, n long"
+    schema = "doc_id long, text_key long, rows long, n_tokens long, n_known long, base double, score double, word binary, code long, n long"
     parts = saved(docs.select("doc_id", "text").mapInPandas(score, schema), "score-parts")
-    rare = tokens.filter("word is not null").filter(~frequent).select("word", F.col("n").alias("c"))
-    looked_up = parts.filter("word is not null").select("doc_id", "text_key", "word", "n").join(rare, "word")
     zero = F.lit(0).cast("long")
-    more = looked_up.select(
+    rare_words = words.filter(~frequent).select("word", F.col("n").alias("c"))
+    more_words = parts.filter("word is not null").select("doc_id", "text_key", "word", "n").join(rare_words, "word").select(
         "doc_id", "text_key", zero.alias("rows"), zero.alias("n_tokens"), F.col("n").alias("n_known"),
         (F.col("n") * F.log10(F.col("c") + 1)).alias("base"), F.lit(0.0).alias("score"),
     )
-    sums = parts.filter("word is null").drop("word", "n").unionByName(more).groupBy("doc_id", "text_key").agg(*(F.sum(c).alias(c) for c in more.columns[2:]))
+    rare_strings = values.filter(~often).select("code", "value")
+    more_strings = parts.filter("code is not null").select("doc_id", "text_key", "code").join(rare_strings, "code").select(
+        "doc_id", "text_key", *(zero.alias(c) for c in ("rows", "n_tokens", "n_known")), F.lit(0.0).alias("base"), F.col("value").alias("score"),
+    )
+    whole = parts.filter("word is null and code is null").drop("word", "code", "n")
+    sums = whole.unionByName(more_words).unionByName(more_strings).groupBy("doc_id", "text_key").agg(*(F.sum(c).alias(c) for c in whole.columns[2:]))
     each = lambda c: (F.col(c) / F.col("rows")).alias(c)
     return sums.select(
         "doc_id", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
