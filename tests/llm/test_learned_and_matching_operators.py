@@ -70,6 +70,21 @@ def test_similar_texts_match_brute_force(spark):
     assert got[100].class_id == got[0].class_id and got[102].class_id != got[103].class_id
 
 
+def test_like_texts_meet_behind_an_unlike_first_text(spark):
+    draw = np.random.default_rng(5)
+    first, one, two = (bytes(draw.integers(0, 256, near_duplicates.HASHES, np.uint8)) for _ in range(3))
+    rows = [(1, first), (2, one), (3, one), (3, one), (4, two), (5, two[:-9] + one[-9:]), (6, one[:-9] + two[-9:])]
+    signed = spark.createDataFrame([(i, 9, mark, [7]) for i, mark in rows], "id long, size int, signature binary, prefixes array<long>")
+    label = {r.id: r.label for r in near_duplicates.candidate_clusters(signed).collect()}
+    assert label[2] == label[3] == label[6] != label[4] == label[5] and 1 not in label.values()
+
+
+def test_trees_reach_the_target_recall():
+    equal = np.random.default_rng(6).random((100_000, near_duplicates.HASHES)) < near_duplicates.THRESHOLD
+    met = equal[:, near_duplicates.TREE_VALUES[:, : near_duplicates.prefix_length()]].all(axis=2).any(axis=1)
+    assert met.mean() >= near_duplicates.TARGET_RECALL
+
+
 def test_byte_probabilities_sum_to_one():
     code, _ = language_model.byte_strings([b"the cat the hat", b"", b"that"])
     grams = [np.unique(code & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(language_model.ORDER + 1)]

@@ -9,7 +9,8 @@ more.
    at the threshold meets in some tree with probability ``TARGET_RECALL``.
 2. Every text is tied to the first text of its prefix, not to all others there, so work
    grows with the number of texts.  Ties whose signatures differ too much are dropped.
-   Tied texts form clusters.
+   Tied texts form clusters.  Where texts of one prefix are then in different clusters, the
+   signatures of each two such texts are compared too, and clusters that they tie are joined.
 3. Within clusters, all pairs are compared exactly.  A large cluster is cut into blocks and
    each pair of blocks is a task of its own.  Only counts and one tie per text leave a task.
 
@@ -23,6 +24,7 @@ is named by the smallest ``doc_id`` in it, null if all are null.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -50,14 +52,24 @@ OFFSETS = _random.integers(0, 1 << 32, HASHES, np.uint32)
 TREE_VALUES = np.array([_random.permutation(HASHES)[:LONGEST_PREFIX] for _ in range(TREES)])
 
 
+@cache
 def prefix_length(threshold: float = THRESHOLD, target: float = TARGET_RECALL) -> int:
     """The longest prefix with which a pair at the threshold meets often enough."""
     length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - threshold**length) ** TREES < target:
+    while length > 1 and recall(length, threshold) < target:
         length -= 1
     return length
 
 
+def recall(length: int, threshold: float = THRESHOLD, trials: int = 50_000) -> float:
+    """Share of drawn pairs that meet in some tree; trees have signature values in common, so they are not independent."""
+    equal = np.random.default_rng(12).random((HASHES, trials)) < threshold
+    met = np.zeros(trials, bool)
+    for tree in TREE_VALUES:
+        met |= equal[tree[:length]].all(axis=0)
+    return float(met.mean())
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Distinct hashes of all runs of five words."""
     words = (text or "").encode("utf-8", "replace").lower().split()
@@ -120,6 +132,54 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([np.mean(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)) for x, y in zip(a, b, strict=True)], dtype=float)
 
 
+def _tie_clusters(pair: pd.DataFrame) -> pd.DataFrame:
+    """Ties between clusters with like signatures in one block of a prefix, or in two."""
+    left, right = pair["i"].iloc[0], pair["j"].iloc[0]
+    label, block = pair["label"].to_numpy().copy(), pair["block"].to_numpy()
+    marks = np.frombuffer(b"".join(pair["signature"]), np.uint8).reshape(len(pair), HASHES)
+    ties = []
+    for k in np.flatnonzero(block == left):
+        others = np.flatnonzero((label != label[k]) & (block == right))
+        like = others[(marks[others] == marks[k]).mean(axis=1) >= LEAST_AGREEMENT]
+        for other in np.unique(label[like]):
+            ties.append((label[k], other))
+            label[label == other] = label[k]
+    return pd.DataFrame(ties, columns=["a", "b"], dtype=np.int64)
+
+
+def block_pairs() -> Column:
+    """Every pair (``i``, ``j``) of blocks that the row's own ``block`` is in."""
+    pair = lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j"))
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair))
+
+
+def join_clusters(places: DataFrame, marks: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``clusters``, joined where texts of one prefix (``places``) have like signatures but different labels."""
+    labelled = saved(places.join(clusters, "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled-places")
+    spread = labelled.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("least"), F.max("label").alias("most"))
+    # Two texts alone have been compared already.
+    mixed = spread.filter("n > 2 and least != most").select("prefix", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    texts = labelled.join(mixed, "prefix").join(marks, "id").withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    pairs = texts.withColumn("_pair", block_pairs()).select("prefix", "_pair.i", "_pair.j", "block", "label", "signature")
+    found = saved(pairs.groupBy("prefix", "i", "j").applyInPandas(_tie_clusters, "a long, b long"), "cluster-ties")
+    joined = components(found, "clusters").select(F.col("id").alias("label"), F.col("label").alias("joined"))
+    every = clusters.select("id", "label").unionByName(joined.select(F.col("label").alias("id"), "label")).distinct()
+    return saved(every.join(joined, "label", "left").select("id", F.coalesce("joined", "label").alias("label")), "joined-clusters")
+
+
+def candidate_clusters(signed: DataFrame) -> DataFrame:
+    """Clusters (``id``, ``label``) that hold every two texts with a common prefix and like signatures."""
+    places = signed.filter("size > 0").select("id", F.explode("prefixes").alias("prefix"))
+    heads = saved(places.groupBy("prefix").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b != last").drop("last"), "prefix-heads")
+    shared = saved(places.join(heads, "prefix").distinct(), "shared-prefixes")
+    ties = shared.filter("id != b").select(F.col("id").alias("a"), "b").distinct()
+    marks = signed.groupBy("id").agg(F.first("signature").alias("signature"))
+    tied = saved(shared.select("id").distinct().join(marks, "id"), "tied-signatures")
+    ends = lambda side: tied.select(F.col("id").alias(side), F.col("signature").alias(f"{side}_signature"))
+    close = ties.join(ends("a"), "a").join(ends("b"), "b").filter(agreement("a_signature", "b_signature") >= LEAST_AGREEMENT)
+    return join_clusters(shared.select("id", "prefix"), tied, components(close, "candidates"))
+
+
 def _compare(pair: pd.DataFrame) -> pd.DataFrame:
     """Exact links between the texts of one block, or of two."""
     left, right = pair["i"].iloc[0], pair["j"].iloc[0]
@@ -157,20 +217,12 @@ def text_classes(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text_id().alias("id"))
     groups = saved(rows.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "text-groups")
     signed = saved(docs.select(text_id().alias("id"), "text").mapInPandas(_sign, "id long, size int, signature binary, prefixes array<long>"), "signatures")
-    places = signed.filter("size > 0").select("id", F.explode("prefixes").alias("prefix"))
-    heads = saved(places.groupBy("prefix").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b != last").drop("last"), "prefix-heads")
-    ties = places.join(heads, "prefix").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
-    marks = signed.groupBy("id").agg(F.first("signature").alias("signature"))
-    tied = saved(ties.select("a").unionAll(ties.select("b")).distinct().join(marks, F.col("a") == marks["id"]).select("id", "signature"), "tied-signatures")
-    ends = lambda side: tied.select(F.col("id").alias(side), F.col("signature").alias(f"{side}_signature"))
-    close = ties.join(ends("a"), "a").join(ends("b"), "b").filter(agreement("a_signature", "b_signature") >= LEAST_AGREEMENT)
-    clusters = components(close, "candidates")
+    clusters = candidate_clusters(signed)
 
     sizes = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = saved(clusters.join(sizes, "label").join(groups.select("id", "copies"), "id").withColumn("block", F.pmod(F.hash("id"), "blocks")), "cluster-members")
     texts = docs.select(text_id().alias("id"), "text").join(members, "id").dropDuplicates(["id"])
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
-    pairs = texts.withColumn("_pair", F.explode(others)).select("label", "_pair.i", "_pair.j", "block", "id", "copies", "text")
+    pairs = texts.withColumn("_pair", block_pairs()).select("label", "_pair.i", "_pair.j", "block", "id", "copies", "text")
     found = saved(pairs.groupBy("label", "i", "j").applyInPandas(_compare, "id long, links long, first long"), "links")
     classes = components(found.select(F.col("id").alias("a"), F.col("first").alias("b")), "links")
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
