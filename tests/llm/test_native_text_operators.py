@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -50,6 +51,19 @@ def test_prose_is_kept_and_noise_rejected(spark):
     assert quality_rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_languages_are_judged_by_their_own_reference(spark):
+    mixed = lambda text: " ".join(random.Random(4).choices(text.split(), k=160))
+    english, russian = mixed(PROSE), mixed("кот и пёс пошли к озеру утром, потому что было тепло для этого времени года")
+    noise = " ".join(f"{w}{i}$$$" for i, w in enumerate(english.split()))  # made up for the test
+    rows = [(1, english, "en"), (2, noise, "en"), (3, noise, "ru"), (4, noise, None), (5, russian, None), (6, noise, "xx"), (7, english, None)]
+    rows += [(i, russian, "ru") for i in range(10, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = quality_rules.language_references(saved(quality_rules.with_text_counts(docs.filter("doc_id = 1 or doc_id >= 10")), "counts"))
+    assert set(references) == {"en", "ru"}
+    kept = {r.doc_id for r in quality_rules.judge_documents(docs, references).filter("kept").collect()}
+    assert kept == {1, 5, 6, 7, *range(10, 20)}
+
+
 def test_contamination_matches_plain_python(spark):
     item = "Alpha beta-gamma delta; epsilon zeta eta theta iota kappa lambda mu \u00c9nu"
     bench = [("a", item), ("b", "short one"), ("c", None), ("d", "--"), ("a", item), (None, "qq rr")]

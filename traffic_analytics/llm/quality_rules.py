@@ -2,18 +2,22 @@
 
 A document is judged in two steps.  Base rules reject texts that are very short or
 that mostly repeat three-word windows.  Then two histograms of the text, one over
-character classes and one over common words, are compared with the references of
-every language by Jensen-Shannon distance; a text far from all of them is not
-running prose (shouting, markup, symbol soup, link lists).  References are means over
-the documents of each declared language, so they follow the corpus.
+character classes and one over common words, are compared with language references by
+Jensen-Shannon distance; a text far from them is not running prose (shouting, markup,
+symbol soup, link lists).  References are means over the documents of each declared
+language, so they follow the corpus.
+
+Texts in a language of ``COMMON_WORDS`` are compared with the nearest of these languages.
+Texts in any other language are compared with its own character classes only.  A text of
+undeclared language is accepted if it passes as either.
 
 Everything is a projection over single rows, apart from the grouped means: no text is
 shuffled and a long text costs in proportion to its length.
 
 Defined cases: null and blank texts have no words and fail the base rules; repeated
 rows are judged alike, each on its own row; texts with fewer than
-``min_compared_words`` words are not compared; with no references (an empty corpus, or
-no document long enough) only the base rules apply.
+``min_compared_words`` words are not compared; without a reference for the declared
+language, or any at all, only the base rules apply.
 """
 
 from __future__ import annotations
@@ -103,9 +107,9 @@ def shares(counts: str) -> Column:
 def language_references(counted: DataFrame, lang: str = "lang") -> dict[str, dict[str, list[float]]]:
     """Mean histograms of the documents that pass the base rules, by declared language.
 
-    Covers the languages of ``COMMON_WORDS``, so at most that many rows reach the driver.
+    One short row per language reaches the driver.
     """
-    usable = counted.filter(F.col(lang).isin(*COMMON_WORDS) & ~base_failed() & (F.col("n_words") >= MIN_COMPARED_WORDS))
+    usable = counted.filter(F.col(lang).isNotNull() & ~base_failed() & (F.col("n_words") >= MIN_COMPARED_WORDS))
     sizes = {"class_counts": len(CHARACTER_CLASSES) + 1, "common_counts": len(COMMON_WORDS) + 1}
     hists = usable.select(F.col(lang).alias("lang"), *(shares(c).alias(c) for c in sizes))
     means = [F.array(*(F.avg(F.get(F.col(c), F.lit(i))) for i in range(n))).alias(c) for c, n in sizes.items()]
@@ -117,27 +121,43 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def jensen_shannon(p: Column, q: list[float]) -> Column:
+def jensen_shannon(p: Column, q: list[float] | Column, size: int) -> Column:
     """Jensen-Shannon distance of two histograms: 0 for equal, 1 for disjoint ones."""
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = []
-    for i, fixed in enumerate(q):
-        x, y = F.get(p, F.lit(i)), F.lit(float(fixed))
+    for i in range(size):
+        x, y = F.get(p, F.lit(i)), F.get(q, F.lit(i)) if isinstance(q, Column) else F.lit(float(q[i]))
         terms.append(part(x, (x + y) / 2) + part(y, (x + y) / 2))
     return F.sqrt(F.greatest(reduce(Column.__add__, terms) / 2, F.lit(0.0)))
 
 
-def with_verdict(counted: DataFrame, references: dict[str, dict[str, list[float]]]) -> DataFrame:
+def with_verdict(counted: DataFrame, references: dict[str, dict[str, list[float]]], lang: str = "lang") -> DataFrame:
     """Add ``base_failed``, the distances from the nearest reference, and ``kept``."""
-    limits = {"class_counts": ("class_distance", MAX_CLASS_DISTANCE), "common_counts": ("word_distance", MAX_WORD_DISTANCE)}
-    out, far = counted, F.lit(False)
-    for counts, (name, limit) in limits.items():
+    none, declared = F.lit(None).cast("double"), F.col(lang)
+    common = {name: r for name, r in references.items() if name in COMMON_WORDS}
+    others = {name: r["class_counts"] for name, r in references.items() if name not in COMMON_WORDS}
+
+    def nearest(counts: str) -> Column:
         # The histogram is a lambda variable, so a filter on the verdict computes it once.
-        nearest = lambda p: F.least(*(jensen_shannon(p, r[counts]) for r in references.values()), F.lit(1.0))
-        distance = F.get(F.transform(F.array(shares(counts)), nearest), F.lit(0)) if references else F.lit(None).cast("double")
-        out = out.withColumn(name, F.when(F.col("n_words") >= MIN_COMPARED_WORDS, distance))
-        far = far | F.coalesce(F.col(name) > limit, F.lit(False))
-    return out.withColumn("base_failed", base_failed()).withColumn("kept", ~base_failed() & ~far)
+        least = lambda p: F.least(*(jensen_shannon(p, r[counts], len(r[counts])) for r in common.values()), F.lit(1.0))
+        return F.get(F.transform(F.array(shares(counts)), least), F.lit(0)) if common else none
+
+    elsewhere = none
+    if others:
+        table = F.array(*(F.struct(F.lit(name).alias("lang"), F.lit(own).alias("shares")) for name, own in others.items()))
+        own = F.filter(table, lambda r: declared.isNull() | (r["lang"] == declared))
+        distances = lambda p: F.array_min(F.transform(own, lambda r: jensen_shannon(p, r["shares"], len(CHARACTER_CLASSES) + 1)))
+        elsewhere = F.get(F.transform(F.array(shares("class_counts")), distances), F.lit(0))
+    compared = F.col("n_words") >= MIN_COMPARED_WORDS
+    usual = compared & (declared.isNull() | declared.isin(*common))
+    out = counted.withColumns({
+        "_class": F.when(usual, nearest("class_counts")), "_word": F.when(usual, nearest("common_counts")), "_elsewhere": F.when(compared, elsewhere),
+    })
+    passes = F.coalesce(F.col("_elsewhere") <= MAX_CLASS_DISTANCE, F.lit(False))
+    far = (F.col("_class") > MAX_CLASS_DISTANCE) | (F.col("_word") > MAX_WORD_DISTANCE)
+    far = ~passes & F.coalesce(far, F.col("_elsewhere") > MAX_CLASS_DISTANCE, F.lit(False))
+    out = out.withColumns({"class_distance": F.least("_class", "_elsewhere"), "word_distance": F.when(~passes, F.col("_word"))})
+    return out.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~far}).drop("_class", "_word", "_elsewhere")
 
 
 def judge_documents(docs: DataFrame, references: dict | None = None) -> DataFrame:
