@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traffic_analytics.llm import decontamination, language_id, language_model, line_dedup, near_duplicates, quality_classifier, quality_rules, source_mix, url_filter
+from traffic_analytics.llm import decontamination, language_id, language_model, line_dedup, near_duplicates, quality_classifier, quality_rules, set_sketch, source_mix, url_filter, vector_codes
 from traffic_analytics.llm.tables import saved
 from traffic_analytics.llm.words import split_words
 
@@ -83,3 +83,16 @@ def identify_page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every page; letter statistics come from the documents of known language."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("lang", "text")
     return language_id.identify_languages(spark.read.parquet(f"{sf_dir}/pages.parquet"), docs)
+
+
+def link_similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of linked texts of every document, and the document that each group keeps."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return set_sketch.with_kept(set_sketch.link_texts(docs))
+
+
+def encode_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compressed code of every vector with its error and the error of its label."""
+    codes, books = vector_codes.compress_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_group_error(codes).select("vec_id", "code", "error", "label_error", digest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from traffic_analytics.session import new_workspace
 
@@ -16,3 +17,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join with a saved table of one row per ``key``; nulls equal each other.
+
+    ``count`` (left out of the result) says how many rows have the key.  Keys of more than a
+    hundredth of all rows, of which there are at most a hundred, are broadcast; so no task
+    gets all rows of a very frequent key.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    values = table.withColumnRenamed(key, "_key")
+    often = F.col(count) * 100 > total
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    hot, rest = F.broadcast(values.filter(often)), values.filter(~often)
+    found = rows.join(hot, same).unionByName(rows.join(hot, same, "left_anti").join(rest, same))
+    return found.drop("_key", count)

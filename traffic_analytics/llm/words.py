@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +24,8 @@ def split_words(text: Column) -> Column:
     """The runs of non-blank characters of a text; none for null or blank text."""
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
+
+
+def strings(values: list[str]) -> pd.Series:
+    """A column of Python strings, which Spark can take over from pandas of any version."""
+    return pd.Series(values, dtype=object)
