@@ -48,7 +48,7 @@ BASE, RATE = 1.08, 20.0
 #: Sketches count as similar from four standard deviations below the threshold.
 LEAST = PERCENT / 100 - 4 * (0.8 * 0.2 / REGISTERS) ** 0.5
 #: Bucket leaders that a text is tied to at first.
-TIES = 4
+TIES = 2
 #: Texts of a bucket or cluster that one task compares with others.
 BLOCK = 1000
 
@@ -107,7 +107,7 @@ def likely_similar(greater: np.ndarray, less: np.ndarray, a: np.ndarray, b: np.n
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t) for t in batch["text"]]
-        yield batch.assign(
+        yield batch.drop(columns="text").assign(
             size=[len(s) for s in sets],
             same=[xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
             bands=[sketch(s).view(np.int64) for s in sets],
@@ -161,7 +161,7 @@ def bucket_places(texts: DataFrame) -> DataFrame:
 
 
 def first_ties(places: DataFrame) -> DataFrame:
-    """Up to four ties (``a``, ``b``) of each text with bucket leaders."""
+    """Up to two ties (``a``, ``b``) of each text with bucket leaders."""
     order = F.struct(F.xxhash64("id", "leader"), F.col("leader").alias("b"))
     some = F.slice(F.array_sort(F.collect_set(order)), 1, TIES)
     chosen = places.filter("id != leader").groupBy("id").agg(some.alias("some"))
@@ -230,6 +230,13 @@ def _compare_texts(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(ties, columns=["a", "b"], dtype=np.int64)
 
 
+def whole_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the wanted rows, read again by ``doc_id`` and the text's ``mark``."""
+    rows = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_mark"), "text")
+    same = F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_mark") == F.col("mark"))
+    return rows.join(wanted, same).select("id", "text").dropDuplicates(["id"])
+
+
 def confirmed_groups(texts: DataFrame, clusters: DataFrame, ties: DataFrame) -> DataFrame:
     """Groups (``id``, ``label``) that links between whole shingle sets connect."""
     sure = saved(_ends(ties, texts, "text").filter(confirmed("a_text", "b_text")).select("a", "b"), "confirmed-ties")
@@ -250,16 +257,19 @@ def confirmed_groups(texts: DataFrame, clusters: DataFrame, ties: DataFrame) ->
 
 def link_texts(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` that links reach)."""
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, id long, text string, size long, same binary, bands array<long>"
-    signed = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("id"), "text").mapInPandas(_sketch, schema), "sketches")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, id long, mark long, size long, same binary, bands array<long>"
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("id"), F.xxhash64("text").alias("mark"), "text")
+    signed = saved(rows.mapInPandas(_sketch, schema), "sketches")
     sets = signed.filter("size > 0").groupBy("same").agg(F.min("id").alias("id"), F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
     sets = saved(sets, "distinct-sets")
-    texts = saved(signed.select("id", "size", "bands", "text").join(sets.select("id"), "id"), "distinct-texts")
+    texts = saved(signed.select("id", "doc_id", "mark", "size", "bands").join(sets.select("id"), "id"), "distinct-sketches")
 
     places = bucket_places(texts)
     ties = _ends(first_ties(places), texts, "bands", "size").filter(alike("a_bands", "a_size", "b_bands", "b_size"))
     ties = saved(ties.select("a", "b"), "sketch-ties")
-    groups = confirmed_groups(texts, candidate_clusters(texts, places, ties), ties)
+    clusters = candidate_clusters(texts, places, ties)
+    near = saved(whole_texts(docs, texts.select("id", "doc_id", "mark").join(clusters.select("id"), "id")), "clustered-texts")
+    groups = confirmed_groups(near, clusters, ties)
 
     named = saved(with_labels(sets, groups), "named-sets")
     first = named.groupBy("label").agg(F.min("first_doc").alias("component_id"))
