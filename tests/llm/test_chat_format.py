@@ -14,7 +14,7 @@ def test_events_fold_into_final_messages(spark):
         (1, 0, 1, "user", "append", "hel"), (1, 0, 2, "user", "append", "lo"), (1, 0, 2, "user", "append", "lo"),
         (1, 1, 3, "assistant", "append", "bad"), (1, 1, 5, "assistant", "regenerate", None), (1, 1, 6, "assistant", "append", "good"),
         (1, 0, 4, "user", "edit", "hi"), (2, 0, 1, None, "append", None), (None, 0, 1, "user", "append", "x"),
-    ]
+    ]
     got = {(r.conv_id, r.turn): (r.role, r.text) for r in chat.fold_events(spark.createDataFrame(log, EVENTS)).collect()}
     assert got == {(1, 0): ("user", "hi"), (1, 1): ("assistant", "good"), (2, 0): ("", ""), (None, 0): ("user", "x")}
 

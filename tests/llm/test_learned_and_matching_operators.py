@@ -23,7 +23,7 @@ def test_later_copies_of_runs_go(spark):
     run = [line(i) for i in range(3)]
     texts = {
         1: [line(10), *run, line(11)], 2: [line(12), *run, line(13)], 3: [run[0], line(14)], 4: [*run], 5: None, 6: [""], 7: [line(15, 70)],
-    }
+    }
     docs = spark.createDataFrame([(i, t and "\n".join(t)) for i, t in texts.items()], DOCS).withColumn("runs", F.lit(0))
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert 4 not in got and got[2] == "\n".join([texts[2][0], texts[2][4]])

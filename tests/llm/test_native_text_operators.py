@@ -17,7 +17,7 @@ PROSE = "the cat and the dog went to the lake in the morning, as it was warm for
 TEXTS = [
     None, "", " \n\t ", "one", PROSE, PROSE + "\n" + PROSE, "a b a b a b a b", "x\u00a0y  \u00c9t\u00e9\n\n\u00e9t\u00e9 # $ <b>",
     "\n".join(["same line here"] * 5 + ["other"]), "w " * 3000, " ".join(str(i % 97) for i in range(5000)), "THE " * 60,
-]
+]
 
 
 def words(text):
@@ -114,7 +114,7 @@ def test_longest_rule_decides(spark):
     urls = {
         "http://a.net/x": ("net/", "block"), "HTTP://B.Example.NET/en/1?q": ("example.net/en/", "allow"), "http://notexample.net/en/": ("net/", "block"),
         "x": (None, "allow"), None: (None, "allow"), "http://bad.org/": (None, "block"), "s://planet/": (None, "allow"),
-    }
+    }
     pages = spark.createDataFrame([(u, "clash") for u in urls], "url string, _rule string").drop("_rule")
     got = url_filter.judge_urls(pages, rules, spark.createDataFrame([("bad.org",)], "key string")).collect()
     assert {r.url: (r.rule, r.verdict) for r in got} == urls

@@ -52,7 +52,7 @@ def render(messages: DataFrame) -> DataFrame:
     piece = F.struct(
         "turn", F.concat("_head", "_body", F.lit(END)).alias("piece"), (F.col("role") == LEARNED_ROLE).alias("learned"),
         F.struct(F.col("_start").alias("start"), F.length("_body").alias("length")).alias("span"),
-    )
+    )
     turns = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("_turns"))
     return turns.select(
         "conv_id",

@@ -97,7 +97,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, languages: Sequence[st
         "page_id", "host", label(-2).alias("domain"), label(-1).alias("suffix"),
         F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared"),
         text_logs(F.coalesce("html", F.lit(""))).alias("logs"),
-    )
+    )
     read = saved(read.withColumn("by_text", _softmax(F.col("logs"))), "page-evidence")
     out = read
     for key in ("host", "domain", "suffix", "declared"):

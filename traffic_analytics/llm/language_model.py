@@ -271,15 +271,15 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     more_words = parts.filter("word is not null").select("doc_id", "text_key", "word", "n").join(rare_words, "word").select(
         "doc_id", "text_key", zero.alias("rows"), zero.alias("n_tokens"), F.col("n").alias("n_known"),
         (F.col("n") * F.log10(F.col("c") + 1)).alias("base"), F.lit(0.0).alias("score"),
-    )
+    )
     rare_strings = values.filter(~often).select("code", "value")
     more_strings = parts.filter("code is not null").select("doc_id", "text_key", "code").join(rare_strings, "code").select(
         "doc_id", "text_key", *(zero.alias(c) for c in ("rows", "n_tokens", "n_known")), F.lit(0.0).alias("base"), F.col("value").alias("score"),
-    )
+    )
     whole = parts.filter("word is null and code is null").drop("word", "code", "n")
     sums = whole.unionByName(more_words).unionByName(more_strings).groupBy("doc_id", "text_key").agg(*(F.sum(c).alias(c) for c in whole.columns[2:]))
     each = lambda c: (F.col(c) / F.col("rows")).alias(c)
     return sums.select(
         "doc_id", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         each("base").alias("base_score"), each("score"), F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy"),
-    ).drop("copy")
+    ).drop("copy")

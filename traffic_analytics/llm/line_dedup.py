@@ -81,7 +81,7 @@ def run_prefixes(numbered: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 frames.append((
                     np.full(len(start) + 1, row), [None if pd.isna(doc) else int(doc)] * (len(start) + 1),
                     np.append(start, -1), np.append(length, len(lines)), [*name.view(np.int64).tolist(), None],
-                ))
+                ))
             for k in range(0, len(frames), 1000):
                 columns = [np.concatenate(c) if i in (0, 2, 3) else sum(c, []) for i, c in enumerate(zip(*frames[k : k + 1000], strict=True))]
                 out = pd.DataFrame(dict(zip(("row", "doc_id", "line", "lines", "name"), columns, strict=True)))

@@ -100,7 +100,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         prefixes = (prefixes ^ np.arange(TREES, dtype=np.uint64)).view(np.int64)
         yield pd.DataFrame({
             "id": batch["id"], "size": [len(s) for s in sets], "signature": [m.astype(np.uint8).tobytes() for m in marks], "prefixes": list(prefixes),
-        })
+        })
 
 
 def _powers(n: int) -> np.ndarray:

@@ -38,7 +38,7 @@ def text_statistics(text: str | None) -> list[float]:
     return [
         *(np.sqrt(seen[list(c)].sum() / size) for c in CLASSES),
         np.log1p(len(words)) / 8, len(data) / n / 10, again / n, (len(set(words)) / n) * np.log1p(n) / 8,
-    ]
+    ]
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:

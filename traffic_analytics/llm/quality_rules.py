@@ -152,7 +152,7 @@ def with_verdict(counted: DataFrame, references: dict[str, dict[str, list[float]
     usual = compared & (declared.isNull() | declared.isin(*common))
     out = counted.withColumns({
         "_class": F.when(usual, nearest("class_counts")), "_word": F.when(usual, nearest("common_counts")), "_elsewhere": F.when(compared, elsewhere),
-    })
+    })
     passes = F.coalesce(F.col("_elsewhere") <= MAX_CLASS_DISTANCE, F.lit(False))
     far = (F.col("_class") > MAX_CLASS_DISTANCE) | (F.col("_word") > MAX_WORD_DISTANCE)
     far = ~passes & F.coalesce(far, F.col("_elsewhere") > MAX_CLASS_DISTANCE, F.lit(False))

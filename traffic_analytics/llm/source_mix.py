@@ -75,7 +75,7 @@ def _settle_pair(a: Column, b: Column) -> Column:
     room = F.struct(
         ((1 - a["p"]) * a["size"]).alias("a_up"), (a["p"] * a["size"]).alias("a_down"),
         ((1 - b["p"]) * b["size"]).alias("b_up"), (b["p"] * b["size"]).alias("b_down"),
-    )
+    )
 
     def settle(r: Column) -> Column:
         to_a, to_b = F.least(r["a_up"], r["b_down"]), F.least(r["a_down"], r["b_up"])

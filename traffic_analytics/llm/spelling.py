@@ -115,7 +115,7 @@ def cut_words(words: list[str]) -> pd.DataFrame:
         "prefix": np.concatenate([before, before, before[starts + lengths - 1] + forward[starts + lengths - 1]]).view(np.int64),
         "suffix": np.concatenate([after - backward, after, np.zeros(len(words), np.uint64)]).view(np.int64),
         "kind": np.concatenate([np.where(repeated, REPEATED_SKIP, SKIP), np.full(len(points) + len(words), PLAIN)]),
-    })
+    })
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
