@@ -266,7 +266,7 @@ def test_ranks_run_on_across_ranges(spark):
 
 
 def test_hand_running_site_counters(hand):
-    rows = running.running_site_counters(hand, bucket_seconds=3600).where("hostname = 'a.example'").orderBy("id")
+    rows = running.running_site_counters(hand, ranges=3).where("hostname = 'a.example'").orderBy("id")
     assert [(r.pv, r.uv) for r in rows.collect()] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 3)]
 
 

@@ -44,20 +44,14 @@ def _substrings(value: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.concat(F.array().cast("array<string>"), *map(of_length, lengths)))
 
 
-def flag_containing(
-    df: DataFrame, value_col: str, patterns: DataFrame, flag: str, match: str = "substring"
-) -> DataFrame:
-    """Add boolean ``flag``: ``value_col`` contains some pattern.
+def listed_values(values: DataFrame, patterns: DataFrame, match: str = "substring") -> DataFrame:
+    """The distinct non-null values (one column, ``value``) that contain some pattern.
 
     ``match="exact"`` asks for equality instead, closing the substring
     test's gap (a listed origin followed by ``.evil.test`` passes it)."""
+    distinct = values.where(F.col("value").isNotNull()).distinct()
     if match == "exact":
-        listed = patterns.distinct().select(F.col("pattern").alias("_v"), F.lit(True).alias(flag))
-        out = df.join(listed, df[value_col] == listed["_v"], "left").drop("_v")
-        return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        return distinct.join(patterns.withColumnRenamed("pattern", "value"), "value", "left_semi")
     lengths = sorted(r[0] for r in patterns.select(F.length("pattern")).distinct().collect())
-    values = df.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    pieces = values.select("_v", F.explode(_substrings(F.col("_v"), lengths)).alias("pattern"))
-    matched = pieces.join(patterns.distinct(), "pattern", "left_semi").select("_v").distinct()
-    out = df.join(matched.withColumn(flag, F.lit(True)), df[value_col] == matched["_v"], "left").drop("_v")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    pieces = distinct.select("value", F.explode(_substrings(F.col("value"), lengths)).alias("pattern"))
+    return pieces.join(patterns, "pattern", "left_semi").select("value").distinct()

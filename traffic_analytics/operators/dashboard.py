@@ -10,16 +10,17 @@ bounds it, so whole date partitions are skipped at the scan.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traffic_analytics.functions.params import DASHBOARD_PERIODS, checked_days, lookback_days
 from traffic_analytics.functions.time import MICROS_PER_DAY, instant, minus_days, utc_date
 from traffic_analytics.operators.asof import prefix_counts
 from traffic_analytics.operators.counters import page_stats, pv_uv, site_stats
-from traffic_analytics.session import new_workspace
+from traffic_analytics.session import new_workspace, stored
 
 SERIES_KEYS = ["hostname", "date"]
 
@@ -140,15 +141,21 @@ def dashboard_documents(
     list, the window's summary, its daily series and every ranked page (or
     the first ``page_limit`` pages; the summary still covers all of them).
 
-    Path and series rows are aggregated before they are gathered, so a
-    document holds one entry per page or day, never per visit."""
+    The log is read once, into visits per page, address and day of the window; visits before it
+    only leave their host.  Path and series rows are aggregated from there before they are
+    gathered, so a document holds one entry per page or day, never per visit."""
     days = checked_days(days)
-    window = lookback(log, days, as_of)
-    hosts = host_list(log)
-    breakdown = page_stats(window)
+    inside = F.col("created_at") >= minus_days(instant(as_of), days)
+    kept = lambda column: F.when(inside, column)
+    keys = [kept(F.col("path")).alias("path"), kept(F.col("ip")).alias("ip"), kept(utc_date("created_at")).alias("date")]
+    counts = stored(log.groupBy("hostname", *keys).agg(F.count(F.lit(1)).alias("visits")), "dashboard-counts")
+    window = counts.where(F.col("date").isNotNull())
+    added_up = lambda *by: window.groupBy(*by).agg(F.sum("visits").alias("pv"), F.countDistinct("ip").alias("uv"))
+    hosts = host_list(counts)
+    breakdown = added_up("hostname", "path")
     summary = summary_from_breakdown(hosts, breakdown)
     series = (
-        daily_series_all_time(window)
+        added_up("hostname", "date")
         .groupBy("hostname")
         .agg(
             F.array_sort(
@@ -204,46 +211,60 @@ def dashboard_documents(
     return doc.select("hostname", F.to_json("_doc", {"ignoreNullFields": "false"}).alias("json"))
 
 
-def summary_windows(log: DataFrame, as_of: datetime | str, periods=DASHBOARD_PERIODS) -> DataFrame:
+def write_documents(documents: DataFrame, location: str) -> DataFrame:
+    """Write each site's document as a JSON file in a folder named after the site; returns what is there."""
+    folder = F.concat(F.lit("site-"), F.url_encode("hostname")).alias("folder")
+    documents.select("json", folder).write.partitionBy("folder").text(location)
+    return read_documents(documents.sparkSession, location)
+
+
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """``hostname`` and ``json`` of every written document."""
+    hostname = F.from_json("value", "hostname string")["hostname"]
+    return spark.read.text(location).select(hostname.alias("hostname"), F.col("value").alias("json"))
+
+
+def _periods(periods: Iterable[int], as_of: datetime | str) -> dict[int, Column]:
+    """The first instant of every period."""
+    return {p: minus_days(instant(as_of), p) for p in sorted({checked_days(p) for p in periods})}
+
+
+def summary_windows(log: DataFrame, as_of: datetime | str, periods: Iterable[int] = DASHBOARD_PERIODS) -> DataFrame:
     """Each site's dashboard totals for several periods from one pass.
 
     Visits are first reduced to one row per (host, path, address) holding the
     per-period visit counts and the latest visit time; a pair is in a period
     when its latest visit is.  ``total_uv`` sums per-path UVs as the
     dashboard does and ``true_uv`` counts distinct addresses of the site."""
-    periods = sorted({checked_days(p) for p in periods})
-    start = instant(as_of)
-    cutoffs = {p: minus_days(start, p) for p in periods}
-    window = lookback(log, max(periods), as_of)
-    pairs = window.groupBy("hostname", "path", "ip").agg(
+    cutoffs = _periods(periods, as_of)
+    pairs = lookback(log, max(cutoffs), as_of).groupBy("hostname", "path", "ip").agg(
         F.max("created_at").alias("last_at"),
-        *[F.count(F.when(F.col("created_at") >= cutoffs[p], 1)).alias(f"pv_{p}") for p in periods],
-    )
-    by_path = pairs.groupBy("hostname").agg(
-        *[F.sum(f"pv_{p}").alias(f"total_pv_{p}") for p in periods],
-        *[F.count(F.when(F.col("last_at") >= cutoffs[p], 1)).alias(f"total_uv_{p}") for p in periods],
-    )
-    by_address = (
-        pairs.groupBy("hostname", "ip")
-        .agg(F.max("last_at").alias("last_at"))
-        .groupBy("hostname")
-        .agg(*[F.count(F.when(F.col("last_at") >= cutoffs[p], 1)).alias(f"true_uv_{p}") for p in periods])
+        *[F.count(F.when(F.col("created_at") >= since, 1)).alias(f"pv_{p}") for p, since in cutoffs.items()],
     )
-    wide = host_list(log).join(by_path, "hostname", "left").join(by_address, "hostname", "left")
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(p).alias("days"),
-                    F.coalesce(F.col(f"total_pv_{p}"), F.lit(0)).cast("long").alias("total_pv"),
-                    F.coalesce(F.col(f"total_uv_{p}"), F.lit(0)).cast("long").alias("total_uv"),
-                    F.coalesce(F.col(f"true_uv_{p}"), F.lit(0)).cast("long").alias("true_uv"),
-                )
-                for p in periods
-            ]
-        )
+    return _window_totals(host_list(log), pairs, cutoffs)
+
+
+def windows_of_days(days: DataFrame, as_of: datetime | str, periods: Iterable[int] = DASHBOARD_PERIODS) -> DataFrame:
+    """The same totals from ``visits`` per (hostname, path, ip, date); ``as_of`` is a midnight in UTC."""
+    if _as_datetime(as_of).time() != time():
+        raise ValueError(f"daily counts give windows that end at a midnight in UTC, not at {as_of}")
+    cutoffs = {p: utc_date(since) for p, since in _periods(periods, as_of).items()}
+    pairs = days.where(F.col("date") >= cutoffs[max(cutoffs)]).groupBy("hostname", "path", "ip").agg(
+        F.max("date").alias("last_at"),
+        *[F.sum(F.when(F.col("date") >= since, F.col("visits"))).alias(f"pv_{p}") for p, since in cutoffs.items()],
     )
-    return wide.select("hostname", rows.alias("_w")).select("hostname", "_w.*")
+    return _window_totals(host_list(days), pairs, cutoffs)
+
+
+def _window_totals(hosts: DataFrame, pairs: DataFrame, cutoffs: dict[int, Column]) -> DataFrame:
+    """Totals per host and period from ``pv_<days>`` and ``last_at`` per (host, path, address)."""
+    seen = lambda name: [F.count(F.when(F.col("last_at") >= since, 1)).alias(f"{name}_{p}") for p, since in cutoffs.items()]
+    by_path = pairs.groupBy("hostname").agg(*[F.sum(f"pv_{p}").alias(f"total_pv_{p}") for p in cutoffs], *seen("total_uv"))
+    by_address = pairs.groupBy("hostname", "ip").agg(F.max("last_at").alias("last_at")).groupBy("hostname").agg(*seen("true_uv"))
+    wide = hosts.join(by_path, "hostname", "left").join(by_address, "hostname", "left")
+    total = lambda name, p: F.coalesce(F.col(f"{name}_{p}"), F.lit(0)).cast("long").alias(name)
+    rows = [F.struct(F.lit(p).alias("days"), *[total(name, p) for name in ("total_pv", "total_uv", "true_uv")]) for p in cutoffs]
+    return wide.select("hostname", F.explode(F.array(*rows)).alias("_w")).select("hostname", "_w.*")
 
 
 def approx_daily_uv(log: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -16,12 +16,12 @@ commit is simply redone: it rewrites the same uncommitted version.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators.counters import PAGE_KEYS, page_stats
+from traffic_analytics.sources.visit_log import existing_table
 
 PAIR_KEYS = PAGE_KEYS + ["ip"]
 
@@ -32,22 +32,14 @@ def _path(root: str, part: str, version: int | None = None) -> str:
 
 
 def committed_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(_path(root, "commits")).agg(F.max("version")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+    commits = existing_table(spark, _path(root, "commits"))
+    return None if commits is None else commits.agg(F.max("version")).first()[0]
 
 
 def _write(df: DataFrame, root: str, part: str, version: int, by: str | None = None) -> None:
-    if by is not None:
-        # Each task writes a contiguous range of dates (a large date still
-        # spans several tasks) instead of every task writing into every date.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        clustered = df.repartitionByRange(n, by, "id")
-        clustered.write.mode("overwrite").partitionBy(by).parquet(_path(root, part, version))
-    else:
-        df.write.mode("overwrite").parquet(_path(root, part, version))
+    out = df if by is None else df.hint("rebalance", by)
+    written = out.write.mode("overwrite")
+    (written.partitionBy(by) if by else written).parquet(_path(root, part, version))
 
 
 def _commit(spark: SparkSession, root: str, version: int) -> None:

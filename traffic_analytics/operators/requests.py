@@ -10,8 +10,10 @@ first check it failed:
 * both, last: ``invalid_row`` when the row would break the log's column
   rules (host over 255 characters, no canonical address, refused cookie).
 
-All checks are column expressions evaluated in one projection; the only
-join is the as-of lookup of repository status for badge requests.
+The request log is read and parsed once, into a stored table.  Its distinct origins
+and repository owners are matched with the allow-list, and only requests that have
+passed the checks so far are joined: with the trusted values, and badge requests
+also with the repository status as of their time.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from traffic_analytics.functions.text import blank
 from traffic_analytics.functions.time import utc_date
 from traffic_analytics.functions.urls import with_url_parts
 from traffic_analytics.functions.visitors import with_visitor_id
-from traffic_analytics.operators.allowlist import deployment_patterns, flag_containing
+from traffic_analytics.operators.allowlist import deployment_patterns, listed_values
+from traffic_analytics.session import stored
 
 BADGE_HOST = "github.com"
 REPO_URL_PREFIX = "https://github.com/"
@@ -117,7 +120,15 @@ def with_repo_owner(hits: DataFrame) -> DataFrame:
 
 
 def validate_repo_hits(hits: DataFrame) -> DataFrame:
-    return with_repo_owner(badge_hits(hits)).select("hit_id", "owner", F.col("repo_reason").alias("reason"))
+    requests = badge_hits(hits.select(*MODE_COLUMNS, "repo", "user_agent"))
+    return with_repo_owner(requests).select("hit_id", "owner", F.col("repo_reason").alias("reason"))
+
+
+def _keep_listed(requests: DataFrame, column: str, patterns: DataFrame, match: str) -> DataFrame:
+    """``hit_id`` and ``column`` of the requests whose value is trusted."""
+    parsed = stored(requests.select("hit_id", column), "parsed-requests")
+    trusted = listed_values(parsed.select(F.col(column).alias("value")), patterns, match)
+    return parsed.join(trusted.withColumnRenamed("value", column), column, "left_semi").select("hit_id", column)
 
 
 def allowed_origin_hits(
@@ -125,20 +136,16 @@ def allowed_origin_hits(
 ) -> DataFrame:
     """Page-tracker requests with a parsable URL whose origin contains a
     trusted origin of the deployment (or equals one, with ``match="exact"``)."""
-    parsed = split_page_url(hits).where(F.col("ok"))
     patterns = deployment_patterns(allowlist, deployment, "domain")
-    flagged = flag_containing(parsed, "origin", patterns, "trusted", match)
-    return flagged.where(F.col("trusted")).select("hit_id", "origin")
+    return _keep_listed(split_page_url(hits).where("ok"), "origin", patterns, match)
 
 
 def allowed_owner_hits(
     hits: DataFrame, allowlist: DataFrame, deployment: str, match: str = "substring"
 ) -> DataFrame:
     """Well-formed badge requests whose owner contains a trusted owner."""
-    valid = validate_repo_hits(hits).where(F.col("reason").isNull())
     patterns = deployment_patterns(allowlist, deployment, "github")
-    flagged = flag_containing(valid, "owner", patterns, "trusted", match)
-    return flagged.where(F.col("trusted")).select("hit_id", "owner")
+    return _keep_listed(validate_repo_hits(hits).where("reason is null"), "owner", patterns, match)
 
 
 def check_intervals(checks: DataFrame) -> DataFrame:
@@ -186,10 +193,39 @@ def resolve_repo_status(
     hits: DataFrame, allowlist: DataFrame, checks: DataFrame, deployment: str
 ) -> DataFrame:
     trusted = allowed_owner_hits(hits, allowlist, deployment).select("hit_id")
-    requests = badge_hits(hits).join(trusted, "hit_id", "left_semi").select("hit_id", "repo", "received_at")
+    asked = badge_hits(hits.select(*MODE_COLUMNS, "repo", "received_at"))
+    requests = asked.join(trusted, "hit_id", "left_semi").select("hit_id", "repo", "received_at")
     return with_repo_status(requests, checks, F.col("repo")).select("hit_id", "status", "repo_url")
 
 
+def parsed_hits(hits: DataFrame) -> DataFrame:
+    """Every distinct non-preflight request, parsed: the visit it would make (``v_`` columns),
+    the ``value`` that must be trusted (origin, or repository owner in badge mode), and in
+    ``mode_reason`` the first check it fails before that."""
+    rows = counted_hits(hits).withColumn("badge", is_badge()).withColumn("page_url", F.when(~F.col("badge"), F.col("page_url")))
+    parsed = with_url_parts(with_repo_owner(with_visitor_id(rows)), "page_url")
+    by_mode = lambda badge, plain: F.when(F.col("badge"), badge).otherwise(plain)
+    tokens = F.split(blank(F.col("report")), " ")
+    return parsed.select(
+        "hit_id",
+        "received_at",
+        "badge",
+        "repo",
+        F.when(~F.col("badge"), F.col("origin")).alias("origin"),
+        *ADDRESS_COLUMNS,
+        "visitor_id",
+        "valid",
+        by_mode(F.col("owner"), F.col("origin")).alias("value"),
+        by_mode(F.col("repo_reason"), F.when(~F.col("url_ok"), F.lit("bad_url"))).alias("mode_reason"),
+        by_mode(F.lit(BADGE_HOST), F.col("url_host")).alias("v_hostname"),
+        by_mode(F.lit(None), F.col("url_path")).alias("v_path"),
+        by_mode(blank(F.col("user_agent")), blank(F.col("client_ua"))).alias("v_ua"),
+        by_mode(F.lit(""), blank(F.col("referer"))).alias("v_referer"),
+        (~F.col("badge") & F.array_contains(tokens, "page")).alias("want_page"),
+        (~F.col("badge") & F.array_contains(tokens, "site")).alias("want_site"),
+    )
+
+
 def classify_hits(
     hits: DataFrame, allowlist: DataFrame, checks: DataFrame, deployment: str, match: str = "substring"
 ) -> DataFrame:
@@ -198,72 +234,26 @@ def classify_hits(
     Columns: the visit columns, ``badge``, ``received_at``, ``origin`` (plain
     mode), ``canonical_ip``, ``reason`` (null when accepted), ``passed_mode``
     (all mode-specific checks passed) and ``want_page``/``want_site``."""
-    base = with_visitor_id(counted_hits(hits))
-
-    tokens = F.split(blank(F.col("report")), " ")
-    plain = with_url_parts(base.where(~is_badge()), "page_url")
-    plain = flag_containing(plain, "origin", deployment_patterns(allowlist, deployment, "domain"), "_trusted", match)
-    plain = plain.select(
-        "*",
-        F.when(~F.col("url_ok"), F.lit("bad_url"))
-        .when(~F.col("_trusted"), F.lit("origin_not_allowed"))
-        .alias("mode_reason"),
-        F.col("url_host").alias("v_hostname"),
-        F.col("url_path").alias("v_path"),
-        blank(F.col("client_ua")).alias("v_ua"),
-        blank(F.col("referer")).alias("v_referer"),
-        F.array_contains(tokens, "page").alias("want_page"),
-        F.array_contains(tokens, "site").alias("want_site"),
-        F.lit(False).alias("badge"),
-    )
-
-    badge = with_repo_owner(base.where(is_badge()))
-    badge = flag_containing(badge, "owner", deployment_patterns(allowlist, deployment, "github"), "_trusted", match)
-    lookup_key = F.when(F.col("repo_reason").isNull() & F.col("_trusted"), F.col("repo"))
-    badge = with_repo_status(badge, checks, lookup_key)
-    badge = badge.select(
-        "*",
-        F.when(F.col("repo_reason").isNotNull(), F.col("repo_reason"))
-        .when(~F.col("_trusted"), F.lit("owner_not_allowed"))
-        .when(F.col("repo_url").isNull(), F.lit("repo_not_found"))
-        .alias("mode_reason"),
-        F.lit(BADGE_HOST).alias("v_hostname"),
-        F.col("repo_url").alias("v_path"),
-        blank(F.col("user_agent")).alias("v_ua"),
-        F.lit("").alias("v_referer"),
-        F.lit(False).alias("want_page"),
-        F.lit(False).alias("want_site"),
-        F.lit(True).alias("badge"),
-        F.lit(None).cast("string").alias("origin"),
-    )
-
-    common = [
-        "hit_id",
-        "received_at",
-        "badge",
-        "origin",
-        "x_forwarded_for",
-        "x_real_ip",
-        "x_appengine_addr",
-        "remote_addr",
-        "visitor_id",
-        "valid",
-        "mode_reason",
-        "v_hostname",
-        "v_path",
-        "v_ua",
-        "v_referer",
-        "want_page",
-        "want_site",
-    ]
-    # Address canonicalisation goes last: its Arrow UDF ends the preceding
-    # code-generated stage, which keeps both stages small enough to compile.
-    both = with_client_ip(plain.select(*common).unionByName(badge.select(*common)))
+    parsed = stored(parsed_hits(hits), "parsed-hits")
+    sound = parsed.where("mode_reason is null")
+
+    def looked_up(requests: DataFrame, kind: str) -> DataFrame:
+        trusted = listed_values(requests.select("value"), deployment_patterns(allowlist, deployment, kind), match)
+        found = requests.join(trusted.withColumn("_trusted", F.lit(True)), "value", "left")
+        return found.withColumn("_trusted", F.coalesce("_trusted", F.lit(False)))
+
+    plain = looked_up(sound.where("not badge"), "domain").withColumn("mode_reason", F.when(~F.col("_trusted"), F.lit("origin_not_allowed")))
+    badge = with_repo_status(looked_up(sound.where("badge"), "github"), checks, F.col("repo")).withColumns({
+        "mode_reason": F.when(~F.col("_trusted"), F.lit("owner_not_allowed")).when(F.col("repo_url").isNull(), F.lit("repo_not_found")),
+        "v_path": F.when(F.col("_trusted"), F.col("repo_url")),
+    })
+    checked = [df.select(*parsed.columns) for df in (plain, badge)]
+    every = with_client_ip(parsed.where("mode_reason is not null").unionByName(checked[0]).unionByName(checked[1]))
     row_invalid = (
         (F.length("v_hostname") > MAX_HOSTNAME) | F.col("canonical_ip").isNull() | ~F.col("valid")
     )
     reason = F.when(F.col("mode_reason").isNotNull(), F.col("mode_reason")).when(row_invalid, F.lit(INVALID_ROW))
-    return both.select(
+    return every.select(
         F.col("hit_id").alias("id"),
         F.col("v_hostname").alias("hostname"),
         "visitor_id",
@@ -306,7 +296,7 @@ def hit_outcome_counts(hits: DataFrame, classified: DataFrame) -> DataFrame:
         F.col("badge"), F.lit("badge_visit")
     ).otherwise(F.lit("plain_visit"))
     counted = classified.select(outcome.alias("outcome"))
-    preflights = distinct_hits(hits).where(is_preflight()).select(F.lit("options").alias("outcome"))
+    preflights = distinct_hits(hits.select("hit_id", "method")).where(is_preflight()).select(F.lit("options").alias("outcome"))
     totals = counted.unionByName(preflights).agg(
         *[F.count(F.when(F.col("outcome") == F.lit(o), 1)).alias(o) for o in OUTCOMES]
     )

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from traffic_analytics.operators.badges import with_badge
 from traffic_analytics.operators.counters import page_stats, site_stats
-from traffic_analytics.operators.requests import BADGE_HOST, VISIT_COLUMNS, accepted_visits
+from traffic_analytics.operators.requests import BADGE_HOST, accepted_visits
 from traffic_analytics.operators.running import coarser_pairs, pair_summary, running_counters
+from traffic_analytics.session import stored
 
+#: What counters read of a visit.
+COUNTED = ["id", "hostname", "path", "ip", "created_at"]
 COUNTER_COLUMNS = ["page_pv", "page_uv", "site_pv", "site_uv"]
 
 
 def combined_log(log: DataFrame, classified: DataFrame) -> DataFrame:
-    """The stored log plus the visits of the accepted requests (their ids
-    are request numbers, never equal to stored ids)."""
-    return log.select(*VISIT_COLUMNS).unionByName(accepted_visits(classified))
+    """What counters read of the stored log and of the accepted requests' visits
+    (whose ids are request numbers, never equal to stored ids)."""
+    return log.select(*COUNTED).unionByName(accepted_visits(classified).select(*COUNTED))
 
 
 def accepted_plain(classified: DataFrame) -> DataFrame:
@@ -31,6 +34,12 @@ def scoped(want: Column, value: Column) -> Column:
     return F.when(want, F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast("long")
 
 
+def _scoped_counters() -> list[Column]:
+    """The answer's four counters from ``p_`` (page) and ``s_`` (site) ones."""
+    wanted = {"page": "p", "site": "s"}
+    return [scoped(F.col(f"want_{scope}"), F.col(f"{short}_{kind}")).alias(f"{scope}_{kind}") for scope, short in wanted.items() for kind in ("pv", "uv")]
+
+
 def counter_report(log: DataFrame, classified: DataFrame) -> DataFrame:
     """Each accepted page-tracker request with the all-time counters of the
     scopes it asked for over the whole log (0 for scopes not asked)."""
@@ -39,13 +48,7 @@ def counter_report(log: DataFrame, classified: DataFrame) -> DataFrame:
     sites = site_stats(everything).withColumnsRenamed({"pv": "s_pv", "uv": "s_uv"})
     requests = accepted_plain(classified).select("hit_id", "hostname", "path", "want_page", "want_site")
     joined = requests.join(pages, ["hostname", "path"], "left").join(sites, "hostname", "left")
-    return joined.select(
-        "hit_id",
-        scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
-        scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
-        scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
-        scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
-    )
+    return joined.select("hit_id", *_scoped_counters())
 
 
 def _first_request_time(requests: DataFrame) -> Column | None:
@@ -61,13 +64,21 @@ def counter_json() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in COUNTER_COLUMNS]))
 
 
-def hit_counter_responses(log: DataFrame, classified: DataFrame, materialize=None) -> DataFrame:
+def answers(asked: DataFrame, log: DataFrame, start: Column, page_pairs: DataFrame) -> DataFrame:
+    """The counters that each request of ``asked`` (``hit_id``, ``want_page``, ``want_site``) was
+    shown, and the JSON body.  ``page_pairs`` summarises each page's addresses before and from
+    ``start``; ``log`` holds the visits from ``start`` on."""
+    found = asked
+    for keys, name, pairs in ((["hostname", "path"], "p", page_pairs), (["hostname"], "s", coarser_pairs(page_pairs, ["hostname"]))):
+        counted = running_counters(log, keys, start=start, pairs=pairs)
+        found = found.join(counted.select(F.col("id").alias("hit_id"), F.col("pv").alias(f"{name}_pv"), F.col("uv").alias(f"{name}_uv")), "hit_id", "left")
+    return found.select("hit_id", *_scoped_counters()).withColumn("json", counter_json())
+
+
+def hit_counter_responses(log: DataFrame, classified: DataFrame) -> DataFrame:
     """Each accepted page-tracker request with the counters it was shown:
     those of the log up to and including its own visit, in (created_at, id)
-    order, for the scopes it asked for; and the JSON body.
-
-    ``materialize`` (DataFrame -> DataFrame) may store the per-(page,
-    address) summary once, since the page and site counters both read it."""
+    order, for the scopes it asked for; and the JSON body."""
     requests = accepted_plain(classified).select("hit_id", "created_at", "want_page", "want_site")
     start = _first_request_time(requests)
     if start is None:
@@ -75,30 +86,8 @@ def hit_counter_responses(log: DataFrame, classified: DataFrame, materialize=Non
             "hit_id", *[F.lit(0).cast("long").alias(c) for c in COUNTER_COLUMNS]
         ).withColumn("json", counter_json())
     everything = combined_log(log, classified)
-    page_pairs = pair_summary(everything, ["hostname", "path"], start)
-    if materialize is not None:
-        page_pairs = materialize(page_pairs)
-    site_pairs = coarser_pairs(page_pairs, ["hostname"])
-    page = running_counters(everything, ["hostname", "path"], start=start, pairs=page_pairs).select(
-        "id", F.col("pv").alias("p_pv"), F.col("uv").alias("p_uv")
-    )
-    site = running_counters(everything, ["hostname"], start=start, pairs=site_pairs).select(
-        "id", F.col("pv").alias("s_pv"), F.col("uv").alias("s_uv")
-    )
-    joined = (
-        requests.join(page, requests["hit_id"] == page["id"], "left")
-        .drop("id")
-        .join(site, requests["hit_id"] == site["id"], "left")
-        .drop("id")
-    )
-    answered = joined.select(
-        "hit_id",
-        scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
-        scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
-        scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
-        scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
-    )
-    return answered.withColumn("json", counter_json())
+    page_pairs = stored(pair_summary(everything, ["hostname", "path"], start), "page-pairs")
+    return answers(requests.drop("created_at"), everything, start, page_pairs)
 
 
 def badge_responses(log: DataFrame, classified: DataFrame) -> DataFrame:

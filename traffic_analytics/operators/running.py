@@ -8,9 +8,10 @@ combined), not from a window partitioned by address, so a crawler sending
 a large share of all rows cannot put them on one task.
 
 A window over a whole hot site would put a third of the log on one task.
-Instead the running sums are taken inside (key, time bucket) partitions and
-the totals of all earlier buckets of the key are added from a small table of
-per-bucket totals.
+Instead the visits are cut into ranges of about equal size, in order of key and
+time, so a busy key has many ranges and thousands of quiet ones share one.  The running
+sums are taken within (key, range).  Only keys that a cut goes through, two for each range
+at most, need the totals of their earlier ranges.
 """
 
 from __future__ import annotations
@@ -18,10 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traffic_analytics.functions.time import bucket
-
-# Width of the time buckets that bound one window partition.
-DEFAULT_BUCKET_SECONDS = 600
+from traffic_analytics.session import stored
 
 
 def pair_summary(log: DataFrame, keys: list[str], start: Column) -> DataFrame:
@@ -39,74 +37,59 @@ def coarser_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return pairs.groupBy(*keys, "ip").agg(F.min("_first").alias("_first"), F.sum("_old").alias("_old"))
 
 
+def earlier_ranges(ranged: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals of a key's earlier ranges, for keys that lie in several.
+
+    Such a key is the last of one range and the first of another."""
+    key = F.struct(*keys)
+    ends = ranged.groupBy("_range").agg(F.min(key).alias("least"), F.max(key).alias("most"))
+    cut = ends.select(F.explode(F.array("least", "most")).alias("_k"), "_range").distinct().groupBy("_k").count().where("count > 1")
+    totals = ranged.join(F.broadcast(cut.select("_k.*")), keys, "left_semi").groupBy(*keys, "_range").agg(
+        F.sum("_n").alias("_n"), F.sum("_f").alias("_f")
+    )
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*keys, "_range", F.sum("_n").over(before).alias("_pv_before"), F.sum("_f").over(before).alias("_uv_before"))
+
+
 def running_counters(
     log: DataFrame,
     keys: list[str],
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     start: Column | None = None,
     pairs: DataFrame | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``pv`` and ``uv`` as of each visit for its ``keys`` group.
 
     With ``start`` only visits at or after that instant are returned (with
-    their true all-time counters): earlier visits contribute one total per
-    key instead of running through the windows, so answering recent requests
-    does not sort the whole history.  ``pairs`` may pass a precomputed
-    :func:`pair_summary` for the same ``start``."""
+    their true all-time counters): earlier visits enter the sums as one row per
+    key, so answering recent requests does not sort the whole history.
+    ``pairs`` may pass a precomputed :func:`pair_summary` for the same ``start``.
+    ``ranges`` fixes the number of ranges, which otherwise follows the size of the data."""
+    columns = log.columns
     if start is None:
         first = log.groupBy(*keys, "ip").agg(F.min(F.struct("created_at", "id")).alias("_first"))
-        recent = log
     else:
-        first = pairs if pairs is not None else pair_summary(log, keys, start)
-        recent = log.where(F.col("created_at") >= start)
-        first = first.where(F.col("_first.created_at") >= start)
-    first_ids = first.select(F.col("_first.id").alias("id"), F.lit(1).alias("_first_visit"))
-    flagged = (
-        recent.join(first_ids, "id", "left")
-        .withColumn("_first_visit", F.coalesce(F.col("_first_visit"), F.lit(0)))
-        .withColumn("_bucket", bucket("created_at", bucket_seconds))
-    )
-    part = keys + ["_bucket"]
-    inside = Window.partitionBy(*part).orderBy("created_at", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    within = flagged.withColumns(
-        {
-            "_pv_in": F.count(F.lit(1)).over(inside),
-            "_uv_in": F.sum("_first_visit").over(inside),
-        }
-    )
-    totals = flagged.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_pv_b"), F.sum("_first_visit").alias("_uv_b")
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part,
-        F.coalesce(F.sum("_pv_b").over(earlier), F.lit(0)).alias("_pv_before"),
-        F.coalesce(F.sum("_uv_b").over(earlier), F.lit(0)).alias("_uv_before"),
-    )
-    if start is not None:
         summary = pairs if pairs is not None else pair_summary(log, keys, start)
-        history = summary.groupBy(*keys).agg(
-            F.sum("_old").alias("_pv_old"), F.count(F.when(F.col("_old") > 0, 1)).alias("_uv_old")
-        )
-        offsets = offsets.join(history, keys, "left").select(
-            *part,
-            (F.col("_pv_before") + F.coalesce(F.col("_pv_old"), F.lit(0))).alias("_pv_before"),
-            (F.col("_uv_before") + F.coalesce(F.col("_uv_old"), F.lit(0))).alias("_uv_before"),
-        )
-    out = within.join(offsets, part, "inner")
-    return out.withColumns(
-        {
-            "pv": (F.col("_pv_before") + F.col("_pv_in")).cast("long"),
-            "uv": (F.col("_uv_before") + F.col("_uv_in")).cast("long"),
-        }
-    ).drop("_first_visit", "_bucket", "_pv_in", "_uv_in", "_pv_before", "_uv_before")
-
-
-def running_page_counters(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    return running_counters(log, ["hostname", "path"], bucket_seconds).select("id", "hostname", "path", "pv", "uv")
-
-
-def running_site_counters(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    return running_counters(log, ["hostname"], bucket_seconds).select("id", "hostname", "pv", "uv")
+        log = log.where(F.col("created_at") >= start)
+        first = summary.where(F.col("_first.created_at") >= start)
+    first_ids = first.select(F.col("_first.id").alias("id"), F.lit(1).alias("_f"))
+    visits = log.join(first_ids, "id", "left").select(*columns, F.lit(1).cast("long").alias("_n"), F.coalesce("_f", F.lit(0)).cast("long").alias("_f"))
+    if start is not None:
+        history = summary.where("_old > 0").groupBy(*keys).agg(F.sum("_old").alias("_n"), F.count(F.lit(1)).alias("_f"))
+        visits = visits.unionByName(history, allowMissingColumns=True)
+    order = [*keys, "created_at", "id"]
+    spread = visits.repartitionByRange(ranges, *order) if ranges else visits.repartitionByRange(*order)
+    ranged = stored(spread.withColumn("_range", F.spark_partition_id()), "key-ranges")
+    inside = Window.partitionBy(*keys, "_range").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({"_pv_in": F.sum("_n").over(inside), "_uv_in": F.sum("_f").over(inside)}).where(F.col("id").isNotNull())
+    out = summed.join(F.broadcast(earlier_ranges(ranged, keys)), [*keys, "_range"], "left")
+    total = lambda name: (F.coalesce(f"_{name}_before", F.lit(0)) + F.col(f"_{name}_in")).cast("long").alias(name)
+    return out.select(*columns, total("pv"), total("uv"))
+
+
+def running_page_counters(log: DataFrame, ranges: int | None = None) -> DataFrame:
+    return running_counters(log, ["hostname", "path"], ranges=ranges).select("id", "hostname", "path", "pv", "uv")
+
+
+def running_site_counters(log: DataFrame, ranges: int | None = None) -> DataFrame:
+    return running_counters(log, ["hostname"], ranges=ranges).select("id", "hostname", "pv", "uv")

@@ -55,7 +55,7 @@ def visit_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
         "views", "pages",
         F.col("_entry.path").alias("entry_path"), F.col("_exit.path").alias("exit_path"),
         F.col("_entry.first.referer").alias("entry_referer"),
-    )
+    )
 
 
 def referring_site(referer: Column) -> Column:

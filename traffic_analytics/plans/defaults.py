@@ -3,7 +3,8 @@
 # Reports over the exported log are computed as of the instant the export
 # ends; a live dashboard passes the current time instead.
 REPORT_AS_OF = "2025-12-01T00:00:00+00:00"
-# The end of the month of logged requests.
+# The middle and the end of the month of logged requests.
+MID_MONTH = "2025-12-16T00:00:00+00:00"
 MONTH_END = "2026-01-01T00:00:00+00:00"
 # The dashboard's default lookback in days.
 REPORT_DAYS = 30

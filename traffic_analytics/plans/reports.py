@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from traffic_analytics.operators import counters, dashboard
 from traffic_analytics.operators.log import unique_visits
 from traffic_analytics.plans.defaults import REPORT_AS_OF, REPORT_DAYS, SCOPE_HOSTNAME, SCOPE_PATH, TOP_K
+from traffic_analytics.session import new_workspace
 from traffic_analytics.sources.tables import read_visits
 
 WINDOW_COLUMNS = ["id", "hostname", "path", "ip", "created_at"]
@@ -108,7 +109,9 @@ def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.dashboard_documents(visit_log(spark, tables_dir), REPORT_DAYS, REPORT_AS_OF)
+    """Every site's dashboard document, written as one JSON file per site."""
+    documents = dashboard.dashboard_documents(visit_log(spark, tables_dir), REPORT_DAYS, REPORT_AS_OF)
+    return dashboard.write_documents(documents, new_workspace(spark, "dashboard-documents"))
 
 
 # Reference SQL (DuckDB dialect) of the jobs above, over a ``visits`` view.

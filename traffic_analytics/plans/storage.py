@@ -4,12 +4,16 @@ the cluster's shared checkpoint folder and returns the table it wrote."""
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from traffic_analytics import schema as S
 from traffic_analytics.functions.time import instant, minus_days
 from traffic_analytics.operators import counters, requests, retention
-from traffic_analytics.plans.defaults import DEPLOYMENT, MIN_VISITS, MONTH_END, REPORT_DAYS
+from traffic_analytics.plans.defaults import DEPLOYMENT, MID_MONTH, MIN_VISITS, MONTH_END, REPORT_DAYS
 from traffic_analytics.plans.ingest import _inputs, append_rejects
 from traffic_analytics.session import new_workspace
 from traffic_analytics.sources import visit_log
@@ -72,29 +76,22 @@ def compact_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     pointer = f"{ws}/current"
     visit_log.switch_log(spark, pointer, source)
     target = f"{ws}/log-compacted"
-    visit_log.switch_log(spark, pointer, source, visit_log.MAINTENANCE)
-    visit_log.compact_log(spark, source, target)
-    visit_log.switch_log(spark, pointer, target)
+    with visit_log.rewriting(spark, pointer, target) as location:
+        visit_log.compact_log(spark, location, target)
     return visit_log.read_log(spark, visit_log.current_log(spark, pointer))
 
 
 def cleanup(spark: SparkSession, pointer: str, target: str, min_visits: int = MIN_VISITS) -> int:
-    """Remove visits to low-visit pages: hold appends, write the kept rows to
-    ``target``, then switch the pointer to it (appends resume there).  The
+    """Remove visits to low-visit pages: hold appends, wait for those already running, write
+    the kept rows to ``target``, then switch the pointer to it (appends resume there).  The
     location being read is never overwritten, and a failed run gives it back to
     appends.  Returns the number of deleted rows, also written to
     ``target``-deleted."""
-    source = visit_log.current_log(spark, pointer)
-    visit_log.switch_log(spark, pointer, source, visit_log.MAINTENANCE)
-    try:
+    with visit_log.rewriting(spark, pointer, target) as source:
         log = visit_log.read_log(spark, source)
         deleted = int(retention.cleanup_count(log, min_visits).first()["deleted"])
         visit_log.write_log(spark, retention.cleanup_visits(log, min_visits), target)
         spark.createDataFrame([(deleted,)], "deleted long").write.json(f"{target}-deleted")
-    except BaseException:
-        visit_log.switch_log(spark, pointer, source)
-        raise
-    visit_log.switch_log(spark, pointer, target)
     return deleted
 
 
@@ -128,3 +125,36 @@ def month_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page, site and recent counters after a month's requests and a cleanup."""
     ws = new_workspace(spark, "month-end")
     return close_month(spark, tables_dir, store_current_log(spark, tables_dir, ws), ws)
+
+
+def clean_while_serving(spark: SparkSession, pointer: str, early: DataFrame, late: DataFrame, target: str) -> int:
+    """Clean the log up between two batches of new visits that arrive around it.
+
+    ``early`` is still being appended when the cleanup is called, which waits for it and
+    covers it.  ``late`` arrives while the cleanup runs and joins the cleaned log.  Returns the
+    number of deleted visits."""
+    version = visit_log.log_pointer(spark, pointer)["version"]
+    moved = lambda: visit_log.log_pointer(spark, pointer)["version"] > version
+    # One setting for all threads, since they share the session.
+    with visit_log.micros_timestamps(spark), ThreadPoolExecutor(2) as pool:
+        appending = pool.submit(visit_log.append_to_log, spark, early, pointer)
+        while not (appending.done() or visit_log.running_appends(spark, pointer, version)):
+            time.sleep(visit_log.POLL_SECONDS)
+        cleaning = pool.submit(cleanup, spark, pointer, target)
+        while not (cleaning.done() or moved()):
+            time.sleep(visit_log.POLL_SECONDS)
+        visit_log.append_to_log(spark, late, pointer, wait=visit_log.REWRITE_WAIT)
+        appending.result()
+        return cleaning.result()
+
+
+def live_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log after a cleanup during which a month's requests kept arriving."""
+    ws = new_workspace(spark, "live-cleanup")
+    pointer = store_current_log(spark, tables_dir, ws)
+    new_at, _ = ingest(spark, tables_dir, f"{ws}/ingest")
+    new = visit_log.read_log(spark, new_at).select(*S.VISIT_COLUMNS)
+    is_early = F.col("created_at") < instant(MID_MONTH)
+    clean_while_serving(spark, pointer, new.where(is_early), new.where(~is_early), f"{ws}/log-cleaned")
+    log = visit_log.read_log(spark, visit_log.current_log(spark, pointer))
+    return log.select("id", "hostname", "path", "ip", "created_at")

@@ -8,6 +8,9 @@ the log's pointer to it; the location being read is never overwritten.
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -22,6 +25,11 @@ from traffic_analytics.operators.requests import MAX_HOSTNAME
 
 REQUIRED = ["id", "hostname", "visitor_id", "path", "ip", "created_at"]
 LAYOUT_ORDER = ["visit_date", "hostname", "path", "created_at"]
+#: About a quarter of a gigabyte of compacted visits.
+ROWS_PER_FILE = 5_000_000
+#: How long a rewrite waits for running appends, and how often it looks.
+REWRITE_WAIT = 3600.0
+POLL_SECONDS = 0.2
 
 
 @contextmanager
@@ -63,17 +71,12 @@ def checked_visits(visits: DataFrame) -> DataFrame:
     return with_canonical_ip(unique, "ip", "_canonical").withColumn("reason", quarantine_reason()).drop("_canonical")
 
 
-def write_log(
-    spark: SparkSession, visits: DataFrame, location: str, mode: str = "errorifexists", cluster: bool = True
-) -> None:
-    """Write date partitions.  Rows are first range-partitioned by time into
-    ``spark.sql.shuffle.partitions`` ranges, so each task writes a few whole
-    days instead of every task writing a small file into every day (a hot
-    day still spans several tasks).  The count is explicit so adaptive
-    execution does not merge the ranges of a small batch into one writer."""
+def write_log(spark: SparkSession, visits: DataFrame, location: str, mode: str = "errorifexists", cluster: bool = True) -> None:
+    """Write date partitions.  Rows are first gathered by date, so a task writes a few whole days
+    instead of a small file into every day.  The hint lets the size of the data set the number of
+    writers: small days share one, and a hot day is split over several."""
     if cluster:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        visits = visits.repartitionByRange(n, "visit_date", "created_at")
+        visits = visits.hint("rebalance", "visit_date")
     with micros_timestamps(spark):
         visits.write.mode(mode).partitionBy("visit_date").parquet(location)
 
@@ -96,10 +99,11 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(S.STORED_VISITS).parquet(location)
 
 
-def existing_table(spark: SparkSession, location: str) -> DataFrame | None:
-    """The Parquet table at ``location``, or None if nothing is there yet."""
+def existing_table(spark: SparkSession, location: str, base: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``location``, or None if nothing is there yet.
+    With ``base``, ``location`` names some of the partition folders below it."""
     try:
-        return spark.read.parquet(location)
+        return spark.read.options(**{"basePath": base} if base else {}).parquet(location)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -116,14 +120,14 @@ def append_visits(spark: SparkSession, new_visits: DataFrame, location: str) ->
     write_log(spark, batch.select(*S.STORED_VISITS.fieldNames()), location, mode="append")
 
 
-def compact_log(spark: SparkSession, source: str, target: str, files_per_day: int | None = None) -> None:
+def compact_log(spark: SparkSession, source: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the log at ``target`` clustered by date, host, path and time,
     so host, page and time filters skip files and row groups.  Range
     partitioning includes ``created_at``, so a hot page on one day is still
     spread over several files."""
     log = read_log(spark, source)
-    n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = log.repartitionByRange(n, *LAYOUT_ORDER).sortWithinPartitions(*LAYOUT_ORDER)
+    files = max(1, -(-log.count() // rows_per_file))
+    clustered = log.repartitionByRange(files, *LAYOUT_ORDER).sortWithinPartitions(*LAYOUT_ORDER)
     write_log(spark, clustered, target, cluster=False)
 
 
@@ -132,10 +136,11 @@ MAINTENANCE = "maintenance"
 
 
 class LogBusy(RuntimeError):
-    """The log is being rewritten; appends must wait for the switch."""
+    """The log is in use by a rewrite, or by an append that a rewrite has to wait for."""
 
 
 POINTER = "version long, location string, state string"
+REGISTER = "version long, append string, running boolean"
 
 
 def switch_log(spark: SparkSession, pointer: str, location: str, state: str = ACTIVE) -> None:
@@ -147,28 +152,87 @@ def switch_log(spark: SparkSession, pointer: str, location: str, state: str = AC
     spark.createDataFrame([row], POINTER).coalesce(1).write.mode("append").json(pointer)
 
 
-def log_pointer(spark: SparkSession, pointer: str) -> Row | None:
-    """The current version of the pointer, or None before the first switch."""
+def _small_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A JSON table; empty before its first row."""
     try:
-        return spark.read.schema(POINTER).json(pointer).orderBy(F.desc("version")).first()
+        return spark.read.schema(schema).json(location)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+
+
+def log_pointer(spark: SparkSession, pointer: str) -> Row | None:
+    """The current version of the pointer, or None before the first switch."""
+    return _small_table(spark, pointer, POINTER).orderBy(F.desc("version")).first()
 
 
 def current_log(spark: SparkSession, pointer: str) -> str:
     return log_pointer(spark, pointer)["location"]
 
 
-def append_to_log(spark: SparkSession, new_visits: DataFrame, pointer: str) -> str:
-    """Append to the location the pointer names; refuses while a rewrite
-    (cleanup, compaction) holds the log.  Returns the location written."""
-    current = log_pointer(spark, pointer)
-    if current["state"] != ACTIVE:
-        raise LogBusy(f"visit log is in {current['state']}; append after the switch")
-    append_visits(spark, new_visits, current["location"])
-    return current["location"]
+def _note_append(spark: SparkSession, pointer: str, version: int, append: str, running: bool) -> None:
+    row = spark.createDataFrame([(version, append, running)], REGISTER)
+    row.coalesce(1).write.mode("append").json(f"{pointer}-appends/of={version}")
+
+
+def running_appends(spark: SparkSession, pointer: str, version: int) -> list[str]:
+    """Appends that started under a version of the pointer and haven't ended."""
+    noted = _small_table(spark, f"{pointer}-appends/of={version}", REGISTER)
+    return [r["append"] for r in noted.groupBy("append").agg(F.min("running").alias("running")).where("running").collect()]
+
+
+def end_append(spark: SparkSession, pointer: str, version: int, append: str) -> None:
+    """Take an append off the register; by hand only for one whose process died."""
+    _note_append(spark, pointer, version, append, running=False)
+
+
+def append_to_log(spark: SparkSession, new_visits: DataFrame, pointer: str, wait: float = 0) -> str:
+    """Append to the location the pointer names and return it.
+
+    While a rewrite (cleanup, compaction) holds the log, waits up to ``wait`` seconds and then
+    raises ``LogBusy``.  The append is registered before it starts, so a rewrite called
+    meanwhile waits for it.  If the pointer moves between reading it and registering, it tries again."""
+    deadline = time.monotonic() + wait
+    append = uuid.uuid4().hex
+    while True:
+        current = log_pointer(spark, pointer)
+        if current["state"] == ACTIVE:
+            _note_append(spark, pointer, current["version"], append, running=True)
+            try:
+                if log_pointer(spark, pointer)["version"] == current["version"]:
+                    append_visits(spark, new_visits, current["location"])
+                    return current["location"]
+            finally:
+                end_append(spark, pointer, current["version"], append)
+        elif time.monotonic() >= deadline:
+            raise LogBusy(f"visit log is in {current['state']}; append after the switch")
+        else:
+            time.sleep(POLL_SECONDS)
+
+
+@contextmanager
+def rewriting(spark: SparkSession, pointer: str, target: str, wait: float = REWRITE_WAIT) -> Iterator[str]:
+    """Hold the log for a rewrite from the location given to ``target``.
+
+    New appends are held first; then those already running are waited for, up to ``wait`` seconds.
+    Afterwards the pointer names ``target``.  If anything fails, it names the old location again, and
+    appends go on there."""
+    before = log_pointer(spark, pointer)
+    if before["state"] != ACTIVE:
+        raise LogBusy(f"visit log is in {before['state']} already")
+    switch_log(spark, pointer, before["location"], MAINTENANCE)
+    try:
+        deadline = time.monotonic() + wait
+        while late := running_appends(spark, pointer, before["version"]):
+            if time.monotonic() >= deadline:
+                raise LogBusy(f"appends still running: {', '.join(late)}")
+            time.sleep(POLL_SECONDS)
+        yield before["location"]
+    except BaseException:
+        switch_log(spark, pointer, before["location"])
+        raise
+    switch_log(spark, pointer, target)
 
 
 def import_visit_database(

@@ -1,34 +1,40 @@
 """Streaming page, site, daily and repository counters over arriving visit
 log files.
 
-All-time counters count every visit id once, however late the visit or a copy
-of it arrives: its id stays in state, eight bytes a visit.  Daily windows instead use an event-time watermark
-with the lateness allowance, which is what bounds their state.  Counts are
-then kept per (key, address): PV of a key is the sum of its pairs, UV the
-number of its pairs, so state is spread by address rather than held in one
-entry per hot page.  Exact all-time UV must remember every (key, address)
-pair, so this state too grows with the log; use the RocksDB state
-store provider for both (``spark.sql.streaming.stateStore.providerClass``).
-After a cleanup the counters are rebuilt from the cleaned log with a new
-checkpoint (``plans.rebuild``).
+All-time counters count every visit id once, however late the visit or a copy of it arrives.
+The ids taken in are stored by date (``streaming.seen``), so a batch reads those of its own
+dates only.  Each batch then adds its new visits per (key, address) to a sink, and nothing
+stays in the stream's memory.  PV of a key is the sum over its addresses, UV their number, so
+a hot page's counts are spread by address.
+
+The daily series instead uses one-day event-time windows with a watermark, whose state ends with
+the lateness allowance.  After a cleanup the counters are rebuilt from the cleaned log with a new
+sink and checkpoint (``plans.rebuild``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from traffic_analytics import schema as S
 from traffic_analytics.functions.time import utc_date
+from traffic_analytics.operators.dashboard import windows_of_days
 from traffic_analytics.operators.requests import BADGE_HOST, REPO_URL_PREFIX
 from traffic_analytics.streaming import changelog
+from traffic_analytics.streaming.seen import take_new
 
 # File streams skip files that are this much older than the newest one.
 OLDEST_FILE = "36500d"
 # No stored visit arrives more than this far behind earlier ones (event time).
 VISIT_LATENESS = "4 days"
+#: Columns of a visit that counters read.
+COUNTED = ["id", "hostname", "path", "ip", "created_at"]
 
 
 def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1, schema: StructType = S.VISITS) -> DataFrame:
@@ -41,35 +47,36 @@ def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1, s
     )
 
 
-def unique_stream(visits: DataFrame) -> DataFrame:
-    """One row per visit id, however late a visit or a copy of it arrives."""
-    return visits.dropDuplicates(["id"])
-
-
 def unique_in_event_time(visits: DataFrame, lateness: str = VISIT_LATENESS) -> DataFrame:
     return visits.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"])
 
 
-def _start(counts: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        changelog.writer(sink)
-    )
+def _start(visits: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str) -> StreamingQuery:
+    w = visits.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def start_pair_counts(
-    visits: DataFrame, keys: list[str], sink: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep visits per (keys, ip) current in a changelog sink."""
-    counts = unique_stream(visits).groupBy(*keys, "ip").agg(F.count(F.lit(1)).alias("visits"))
-    return _start(counts, sink, checkpoint, available_now)
+def start_new_visit_counts(visits: DataFrame, keys: list[Column | str], sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add the number of new visits per ``keys`` to a sink, batch by batch."""
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        new = take_new(rows, f"{sink}-ids", batch_id)
+        changelog.add_counts(new.groupBy(*keys).agg(F.count(F.lit(1)).alias("visits")), sink, batch_id)
+        rows.unpersist()
+
+    return _start(visits.select(*COUNTED), count, checkpoint, available_now, "append")
+
+
+def start_pair_counts(visits: DataFrame, keys: list[str], sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep visits per (keys, ip) current in a sink."""
+    return start_new_visit_counts(visits, [*keys, "ip"], sink, checkpoint, available_now)
 
 
 def read_pair_counts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Current visits per (keys, ip)."""
-    schema = ", ".join(f"{k} string" for k in keys) + ", ip string, visits long"
-    return changelog.latest(spark, sink, keys + ["ip"], ["visits"], schema)
+    return changelog.totals(spark, sink, ", ".join(f"{k} string" for k in [*keys, "ip"]) + ", visits long")
 
 
 def read_key_counters(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
@@ -79,6 +86,18 @@ def read_key_counters(spark: SparkSession, sink: str, keys: list[str]) -> DataFr
     )
 
 
+def start_dashboard_counts(visits: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep visits per page, address and UTC day current, for dashboards of any later day."""
+    return start_new_visit_counts(visits, ["hostname", "path", "ip", utc_date("created_at").alias("date")], sink, checkpoint, available_now)
+
+
+def read_summary_windows(spark: SparkSession, sink: str, as_of: datetime | str) -> DataFrame:
+    """Every site's dashboard totals for the periods ending at ``as_of``, a midnight in UTC,
+    from the stored daily counts; the visit log is not read again."""
+    days = changelog.totals(spark, sink, "hostname string, path string, ip string, date date, visits long")
+    return windows_of_days(days, as_of)
+
+
 def start_daily_counts(
     visits: DataFrame,
     sink: str,
@@ -93,7 +112,7 @@ def start_daily_counts(
         F.count(F.lit(1)).alias("visits")
     )
     flat = days.select("hostname", utc_date(F.col("window.start")).alias("date"), "ip", "visits")
-    return _start(flat, sink, checkpoint, available_now)
+    return _start(flat, changelog.writer(sink), checkpoint, available_now, "update")
 
 
 def read_daily_series(spark: SparkSession, sink: str) -> DataFrame:
@@ -106,12 +125,9 @@ def read_daily_series(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_repo_views(visits: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    badge_rows = unique_stream(visits).where(
-        (F.col("hostname") == F.lit(BADGE_HOST)) & F.col("path").startswith(REPO_URL_PREFIX)
-    )
-    counts = badge_rows.groupBy(F.col("path").alias("repo_url")).agg(F.count(F.lit(1)).alias("pv"))
-    return _start(counts, sink, checkpoint, available_now)
+    badge_rows = visits.where((F.col("hostname") == F.lit(BADGE_HOST)) & F.col("path").startswith(REPO_URL_PREFIX))
+    return start_new_visit_counts(badge_rows, [F.col("path").alias("repo_url")], sink, checkpoint, available_now)
 
 
 def read_repo_views(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.latest(spark, sink, ["repo_url"], ["pv"], "repo_url string, pv long")
+    return changelog.totals(spark, sink, "repo_url string, visits long").select("repo_url", F.col("visits").alias("pv"))

@@ -11,25 +11,35 @@ replayed, so every write is idempotent:
 * ``answers/batch=N``: with a stored log, the counters of every request
   whose answer the batch changes.
 
-Request ids stay in the stream's state, preflights included, so a copy is
-dropped however late it arrives, and no request is dropped for being late.
+The ids of all requests, preflights included, are stored by date (``streaming.seen``), so a copy
+is dropped however late it arrives, and no request is dropped for being late.
+
+Answers are counted in blocks of one day.  A batch rereads the visits of the days from its
+earliest visit on, and of the sites it visits.  Everything before is one row per page and
+address in ``history/batch=N``, which a later batch continues with the visits added since.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from traffic_analytics import schema as S
-from traffic_analytics.functions.time import utc_date
+from traffic_analytics.functions.time import instant, utc_date
 from traffic_analytics.operators import requests
-from traffic_analytics.operators.responses import COUNTER_COLUMNS, counter_json, scoped
-from traffic_analytics.operators.running import coarser_pairs, pair_summary, running_counters
+from traffic_analytics.operators.responses import COUNTED, COUNTER_COLUMNS, answers
+from traffic_analytics.operators.running import coarser_pairs, pair_summary
 from traffic_analytics.sources.visit_log import existing_table, micros_timestamps
 from traffic_analytics.streaming.counters import OLDEST_FILE
+from traffic_analytics.streaming.seen import take_new
+
+PAGE_KEYS = ["hostname", "path"]
+BATCHED_VISITS = StructType(S.STORED_VISITS.fields + [StructField("batch", IntegerType())])
+_ANSWER_SCHEMA = "hit_id long, " + ", ".join(f"{c} long" for c in COUNTER_COLUMNS) + ", json string"
 
 
 def hit_stream(spark: SparkSession, location: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,18 +51,6 @@ def _part(root: str, name: str, batch_id: int | None = None) -> str:
     return base if batch_id is None else f"{base}/batch={batch_id}"
 
 
-def _earlier(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(_part(root, name))
-    except AnalysisException:
-        return None
-    return df.where(F.col("batch") < batch_id)
-
-
-def _through(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(_part(root, name)).where(F.col("batch") <= batch_id)
-
-
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -62,23 +60,12 @@ def process_batch(
     deployment: str,
     root: str,
     stored_log: DataFrame | None = None,
-    stored_summary: tuple[DataFrame, int | None] | None = None,
 ) -> None:
     spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    fresh = batch.withColumn("received_date", utc_date("received_at"))
-    dates = [r.d for r in fresh.select(F.col("received_date").alias("d")).distinct().collect()]
-    prior = _earlier(spark, root, "classified", batch_id)
-    if prior is not None and dates:
-        seen = prior.where(F.col("received_date").isin(dates)).select("received_date", "hit_id")
-        fresh = fresh.join(seen, ["received_date", "hit_id"], "left_anti")
-    fresh = fresh.drop("received_date")
-
+    arrived = batch.persist()
+    fresh = take_new(arrived, _part(root, "hit_ids"), batch_id, "hit_id", "received_at").persist()
     with micros_timestamps(spark):
-        classified = requests.classify_hits(fresh, allowlist, checks, deployment).withColumn(
-            "received_date", utc_date("received_at")
-        )
+        classified = requests.classify_hits(fresh, allowlist, checks, deployment).withColumn("received_date", utc_date("received_at"))
         classified.write.mode("overwrite").partitionBy("received_date").parquet(_part(root, "classified", batch_id))
         done = spark.read.schema(classified.schema).parquet(_part(root, "classified", batch_id))
         visits = requests.accepted_visits(done).withColumn("visit_date", utc_date("created_at"))
@@ -86,78 +73,57 @@ def process_batch(
         requests.rejected_hits(done).write.mode("overwrite").parquet(_part(root, "rejects", batch_id))
         requests.hit_outcome_counts(fresh, done).write.mode("overwrite").parquet(_part(root, "outcomes", batch_id))
         if stored_log is not None:
-            _answer(spark, done, batch_id, root, stored_log, stored_summary)
+            _answer(spark, done, batch_id, root, stored_log)
+    fresh.unpersist()
+    arrived.unpersist()
 
 
-def summarize_stored_log(spark: SparkSession, stored_log: DataFrame, root: str) -> tuple[DataFrame, int | None]:
-    """Per (host, path, address) of the stored log: first visit and visit
-    count, written once when the stream starts; and the log's latest instant."""
-    location = f"{root.rstrip('/')}/stored_pairs"
-    summary = stored_log.groupBy("hostname", "path", "ip").agg(
-        F.min(F.struct("created_at", "id")).alias("_first"), F.count(F.lit(1)).alias("_old")
-    )
-    summary.write.mode("overwrite").parquet(location)
-    latest = stored_log.agg(F.max(F.unix_micros("created_at"))).first()[0]
-    return spark.read.parquet(location), latest
+def _streamed_visits(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(BATCHED_VISITS).parquet(_part(root, "visits")).where(F.col("batch") <= batch_id)
 
 
-def _answer(
-    spark: SparkSession,
-    done: DataFrame,
-    batch_id: int,
-    root: str,
-    stored_log: DataFrame,
-    stored_summary: tuple[DataFrame, int | None] | None = None,
-) -> None:
-    """Re-answer every accepted page-tracker request at or after the
-    earliest visit this batch added: only their counters can change.
-
-    When that instant is after the stored log's last visit, the stored log
-    contributes only its summary, so a batch costs what the streamed visits
-    cost, not what the whole history costs."""
-    first = done.where(F.col("reason").isNull()).agg(F.min(F.unix_micros("created_at"))).first()[0]
-    if first is None:
+def _history(spark: SparkSession, root: str, batch_id: int, day: date, stored_log: DataFrame) -> DataFrame:
+    """Visits before ``day`` per page and address (``_old``), and the time of the first.
+
+    Starts from the latest history of an earlier batch that ends by ``day``, and adds the days since
+    and the visits that came in since for the days before.  Without one, it counts the stored log."""
+    streamed = _streamed_visits(spark, root, batch_id).where(F.col("visit_date") < F.lit(day))
+    known = existing_table(spark, _part(root, "history"))
+    usable = None if known is None else known.where((F.col("batch") < batch_id) & (F.col("until") <= F.lit(day)))
+    last = None if usable is None else usable.select("until", "batch").orderBy(F.desc("until"), F.desc("batch")).first()
+    if last is None:
+        parts = [stored_log.where(F.col("created_at") < instant(day.isoformat())), streamed]
+    else:
+        since = F.col("visit_date") >= F.lit(last["until"])
+        later = stored_log.where((F.col("created_at") >= instant(last["until"].isoformat())) & (F.col("created_at") < instant(day.isoformat())))
+        parts = [later, streamed.where(since | (F.col("batch") > last["batch"]))]
+    added = parts[0].select(*COUNTED).unionByName(parts[1].select(*COUNTED))
+    pairs = pair_summary(added, PAGE_KEYS, instant(day.isoformat()))
+    if last is not None:
+        before = usable.where((F.col("batch") == last["batch"]) & (F.col("until") == F.lit(last["until"])))
+        pairs = coarser_pairs(pairs.unionByName(before.select(*pairs.columns)), PAGE_KEYS)
+    pairs.withColumn("until", F.lit(day)).write.mode("overwrite").parquet(_part(root, "history", batch_id))
+    return spark.read.parquet(_part(root, "history", batch_id)).drop("until")
+
+
+def _answer(spark: SparkSession, done: DataFrame, batch_id: int, root: str, stored_log: DataFrame) -> None:
+    """Re-answer the accepted page-tracker requests of the days and sites that this batch changes."""
+    accepted = done.where(F.col("reason").isNull())
+    day = accepted.agg(F.min(utc_date("created_at"))).first()[0]
+    if day is None:
         spark.createDataFrame([], _ANSWER_SCHEMA).write.mode("overwrite").parquet(_part(root, "answers", batch_id))
         return
-    start = F.timestamp_micros(F.lit(first))
-    streamed = (
-        spark.read.schema(StructType(S.STORED_VISITS.fields + [StructField("batch", IntegerType())]))
-        .parquet(_part(root, "visits"))
-        .where(F.col("batch") <= batch_id)
-        .select(*requests.VISIT_COLUMNS)
-    )
-    page_keys = ["hostname", "path"]
-    if stored_summary is not None and (stored_summary[1] is None or stored_summary[1] < first):
-        pairs = stored_summary[0].unionByName(pair_summary(streamed, page_keys, start))
-        page_pairs = coarser_pairs(pairs, page_keys)
-        log = streamed
-    else:
-        log = stored_log.select(*requests.VISIT_COLUMNS).unionByName(streamed)
-        page_pairs = pair_summary(log, page_keys, start)
-    site_pairs = coarser_pairs(page_pairs, ["hostname"])
-    classified = _through(spark, root, "classified", batch_id)
-    asked = classified.where(F.col("reason").isNull() & ~F.col("badge") & (F.col("created_at") >= start)).select(
-        "hit_id", "want_page", "want_site"
-    )
-    page = running_counters(log, page_keys, start=start, pairs=page_pairs).select(
-        "id", F.col("pv").alias("p_pv"), F.col("uv").alias("p_uv")
-    )
-    site = running_counters(log, ["hostname"], start=start, pairs=site_pairs).select(
-        "id", F.col("pv").alias("s_pv"), F.col("uv").alias("s_uv")
-    )
-    joined = asked.join(page, asked["hit_id"] == page["id"], "left").drop("id")
-    joined = joined.join(site, joined["hit_id"] == site["id"], "left").drop("id")
-    answers = joined.select(
-        "hit_id",
-        scoped(F.col("want_page"), F.col("p_pv")).alias("page_pv"),
-        scoped(F.col("want_page"), F.col("p_uv")).alias("page_uv"),
-        scoped(F.col("want_site"), F.col("s_pv")).alias("site_pv"),
-        scoped(F.col("want_site"), F.col("s_uv")).alias("site_uv"),
-    ).withColumn("json", counter_json())
-    answers.write.mode("overwrite").parquet(_part(root, "answers", batch_id))
-
-
-_ANSWER_SCHEMA = "hit_id long, " + ", ".join(f"{c} long" for c in COUNTER_COLUMNS) + ", json string"
+    start = instant(day.isoformat())
+    sites = accepted.select("hostname").distinct()
+    streamed = _streamed_visits(spark, root, batch_id).where(F.col("visit_date") >= F.lit(day))
+    recent = stored_log.where(F.col("created_at") >= start).select(*COUNTED).unionByName(streamed.select(*COUNTED))
+    recent = recent.join(sites, "hostname", "left_semi")
+    history = _history(spark, root, batch_id, day, stored_log).join(sites, "hostname", "left_semi")
+    pairs = coarser_pairs(history.unionByName(pair_summary(recent, PAGE_KEYS, start)), PAGE_KEYS)
+    classified = spark.read.parquet(_part(root, "classified")).where((F.col("batch") <= batch_id) & (F.col("received_date") >= F.lit(day)))
+    asked = classified.where(F.col("reason").isNull() & ~F.col("badge")).join(sites, "hostname", "left_semi")
+    found = answers(asked.select("hit_id", "want_page", "want_site"), recent, start, pairs)
+    found.write.mode("overwrite").parquet(_part(root, "answers", batch_id))
 
 
 def start_ingest(
@@ -171,31 +137,20 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; pass ``stored_log`` to also answer requests."""
-    unique = hits.dropDuplicates(["hit_id"])
-    summary = None if stored_log is None else summarize_stored_log(hits.sparkSession, stored_log, root)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(
-            batch,
-            batch_id,
-            allowlist=allowlist,
-            checks=checks,
-            deployment=deployment,
-            root=root,
-            stored_log=stored_log,
-            stored_summary=summary,
+            batch, batch_id, allowlist=allowlist, checks=checks, deployment=deployment, root=root, stored_log=stored_log
         )
 
-    w = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    w = hits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_visits(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(_part(root, "visits")).select(*requests.VISIT_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], S.VISITS)
+    visits = existing_table(spark, _part(root, "visits"))
+    return spark.createDataFrame([], S.VISITS) if visits is None else visits.select(*requests.VISIT_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
