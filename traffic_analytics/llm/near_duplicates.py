@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from traffic_analytics.llm.tables import saved
+from traffic_analytics.llm.tables import saved, whole_texts
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -220,8 +220,11 @@ def text_classes(docs: DataFrame) -> DataFrame:
     clusters = candidate_clusters(signed)
 
     sizes = clusters.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = saved(clusters.join(sizes, "label").join(groups.select("id", "copies"), "id").withColumn("block", F.pmod(F.hash("id"), "blocks")), "cluster-members")
-    texts = docs.select(text_id().alias("id"), "text").join(members, "id").dropDuplicates(["id"])
+    members = saved(clusters.join(sizes, "label").join(groups.select("id", "doc_id", "copies"), "id").withColumn("block", F.pmod(F.hash("id"), "blocks")), "cluster-members")
+    # Texts are fetched by one document of each, so copies stay where they are.  The members grow
+    # with the corpus, so the join takes one way at every size.
+    wanted = members.select("id", "doc_id", F.col("id").alias("mark")).hint("merge")
+    texts = whole_texts(docs, wanted).join(members.drop("doc_id"), "id")
     pairs = texts.withColumn("_pair", block_pairs()).select("label", "_pair.i", "_pair.j", "block", "id", "copies", "text")
     found = saved(pairs.groupBy("label", "i", "j").applyInPandas(_compare, "id long, links long, first long"), "links")
     classes = components(found.select(F.col("id").alias("a"), F.col("first").alias("b")), "links")

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from traffic_analytics.llm.near_duplicates import components
-from traffic_analytics.llm.tables import look_up, saved
+from traffic_analytics.llm.tables import look_up, saved, whole_texts
 
 SHINGLE = 4
 #: Linked if 100 * intersection >= PERCENT * union.
@@ -230,13 +230,6 @@ def _compare_texts(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(ties, columns=["a", "b"], dtype=np.int64)
 
 
-def whole_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of the wanted rows, read again by ``doc_id`` and the text's ``mark``."""
-    rows = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_mark"), "text")
-    same = F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_mark") == F.col("mark"))
-    return rows.join(wanted, same).select("id", "text").dropDuplicates(["id"])
-
-
 def confirmed_groups(texts: DataFrame, clusters: DataFrame, ties: DataFrame) -> DataFrame:
     """Groups (``id``, ``label``) that links between whole shingle sets connect."""
     sure = saved(_ends(ties, texts, "text").filter(confirmed("a_text", "b_text")).select("a", "b"), "confirmed-ties")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traffic_analytics.session import new_workspace
@@ -33,3 +33,21 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFram
     hot, rest = F.broadcast(values.filter(often)), values.filter(~often)
     found = rows.join(hot, same).unionByName(rows.join(hot, same, "left_anti").join(rest, same))
     return found.drop("_key", count)
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but the ``used`` ones in a struct, out of the way of names that an operator adds."""
+    others = [F.col(f"`{c}`").alias(c) for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_nothing"), *others).alias("_own"))
+
+
+def bring_back(columns: list[str], *used: str) -> list[Column]:
+    """The documents' own columns again, in their order."""
+    return [F.col(c) if c in used else F.col("_own")[c].alias(c) for c in columns]
+
+
+def whole_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the wanted rows, read again by ``doc_id`` and the text's ``mark``."""
+    rows = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_mark"), "text")
+    same = F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_mark") == F.col("mark"))
+    return rows.join(wanted, same).select("id", "text").dropDuplicates(["id"])
