@@ -5,7 +5,8 @@ Rounding each on its own would miss the target; here fractions are settled in pa
 Of two documents, one gives some of its words' worth of probability to the other until
 one of them is certain to be left out or taken.  Which one gives is drawn so that no
 expected count changes, and the pair's expected words stay exactly the same.  The one
-document left at the end is rounded, so a source misses its target by half of it at most.
+document left at the end is rounded.  What that misses is evened out with single documents, from
+large to small.
 
 Pairs are settled in a reduction tree: blocks of about ``FAN_IN`` documents each leave at
 most one open document, and those are settled in blocks again.  A source of any size is
@@ -24,12 +25,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traffic_analytics.llm.tables import saved
+from traffic_analytics.llm.tables import bring_back, saved, set_aside
 from traffic_analytics.llm.words import split_words
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 FAN_IN = 64
+#: Documents of each order of magnitude that can even a source out.
+SPARE = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -117,6 +120,32 @@ def taken_units(nodes: DataFrame) -> DataFrame:
         nodes = level.select("source", "open.*")
 
 
+def even_out(units: DataFrame, max_repeats: int) -> DataFrame:
+    """Changes (``unit``, ``more``: 1 or -1) that bring each source's words nearer to its target.
+
+    A few documents of each order of magnitude stand ready.  From the largest down, each is taken
+    once more or once less where that at least doesn't widen the gap, so that what is left is
+    about half a small document.
+    """
+    spare = Window.partitionBy("source", "_magnitude").orderBy(F.xxhash64("unit"))
+    ready = units.filter("size > 0").withColumn("_magnitude", F.floor(F.log2("size"))).withColumn("_place", F.row_number().over(spare)).filter(F.col("_place") <= SPARE)
+    node = F.struct(F.col("size").cast("double").alias("size"), "unit", "_copies", (F.col("rows") * max_repeats).alias("most"))
+    nodes = ready.groupBy("source").agg(F.sort_array(F.collect_list(node), asc=False).alias("_nodes")).withColumnRenamed("source", "_source")
+    gaps = units.groupBy("source").agg((F.first("target") - F.sum(F.col("_copies") * F.col("size"))).alias("_gap"))
+    change = lambda x, more: F.struct(x["unit"].alias("unit"), F.lit(more).alias("more"))
+    state = lambda gap, changes: F.struct(gap.alias("gap"), changes.alias("changes"))
+
+    def step(now: Column, x: Column) -> Column:
+        more = (now["gap"] >= x["size"] / 2) & (x["_copies"] < x["most"])
+        less = (now["gap"] <= -x["size"] / 2) & (x["_copies"] > 0)
+        changed = lambda sign: state(now["gap"] - sign * x["size"], F.array_append(now["changes"], change(x, sign)))
+        return F.when(more, changed(1)).when(less, changed(-1)).otherwise(now)
+
+    start = state(F.col("_gap"), F.slice(F.transform("_nodes", lambda x: change(x, 0)), 1, 0))
+    both = gaps.join(nodes, F.col("source").eqNullSafe(F.col("_source")))
+    return both.select(F.explode(F.aggregate("_nodes", start, step)["changes"]).alias("_c")).select("_c.*")
+
+
 def with_copies(docs: DataFrame, size: str = "size", weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Documents with ``source_size``, ``target`` and ``copies``, how often the mix takes each."""
     unit = F.struct("source", "doc_id", F.col(size).alias("size"))
@@ -128,7 +157,8 @@ def with_copies(docs: DataFrame, size: str = "size", weights: Sequence[float] =
     units = units.withColumn("_expected", F.round(expected, 9)).withColumn("_sure", F.floor("_expected"))
     nodes = units.filter(F.col("_expected") > F.col("_sure")).select("source", "unit", "size", (F.col("_expected") - F.col("_sure")).alias("p"))
     taken = taken_units(nodes).withColumn("_more", F.lit(1))
-    units = units.join(taken, "unit", "left").withColumn("_copies", F.col("_sure") + F.coalesce("_more", F.lit(0)))
+    units = saved(units.join(taken, "unit", "left").withColumn("_copies", F.col("_sure") + F.coalesce("_more", F.lit(0))), "mix-copies")
+    units = units.join(even_out(units, max_repeats), "unit", "left").withColumn("_copies", F.col("_copies") + F.coalesce("more", F.lit(0)))
     keyed = docs.withColumn("unit", unit).join(units.select("unit", "rows", "source_size", "target", "_copies"), "unit")
     place = F.row_number().over(Window.partitionBy("unit").orderBy("unit")) - 1
     even = F.floor(F.col("_copies") / F.col("rows")) + (place < F.col("_copies") % F.col("rows")).cast("long")
@@ -136,7 +166,12 @@ def with_copies(docs: DataFrame, size: str = "size", weights: Sequence[float] =
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as many times as it is taken, numbered by ``copy``."""
-    sized = docs.withColumn("_size", F.size(split_words(F.col("text"))).cast("long"))
-    mixed = with_copies(sized, "_size").filter("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The mix itself: every document as many times as it is taken, numbered by ``copy`` (or
+    ``_copy`` and so on, if documents have a column of that name)."""
+    used = ("doc_id", "source")
+    size = F.size(split_words(F.col("_own.text"))).cast("long")
+    mixed = with_copies(set_aside(docs, *used).withColumn("_size", size), "_size").filter("copies > 0")
+    number = "copy"
+    while number in docs.columns:
+        number = f"_{number}"
+    return mixed.select(*bring_back(docs.columns, *used), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(number))
