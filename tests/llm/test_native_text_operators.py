@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from traffic_analytics.llm import decontamination, quality_rules, source_mix, url_filter
+from traffic_analytics.llm import decontamination, line_dedup, near_duplicates, quality_rules, source_mix, url_filter
 from traffic_analytics.llm.tables import saved
 
 BLANK = re.compile(r"[\x20\x09-\x0D]+")
@@ -32,7 +32,7 @@ def repeated(ws):
 def test_text_counts_match_plain_python(spark):
     rows = [(i, t, "en", 7) for i, t in enumerate(TEXTS)] + [(3, "one", "en", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _words int")
-    got = quality_rules.with_text_counts(docs.drop("_words")).collect()
+    got = quality_rules.with_text_counts(docs.withColumnRenamed("_words", "extra")).collect()
     assert len(got) == len(rows)
     for r in got:
         ws, lines = words(r.text), [x for x in (r.text or "").split("\n") if words(x)]
@@ -70,7 +70,7 @@ def test_contamination_matches_plain_python(spark):
     docs = [None, "", "beta gamma", "x " + item.upper().replace("\u00c9", "\u00c9") + " y " + item, "a short, ONE short one", item[:40], "qq rr", "x" * 10]
     split = lambda t: [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
     b = spark.createDataFrame(bench, "item_id string, text string")
-    d = spark.createDataFrame([(i, t, 1) for i, t in enumerate(docs)] + [(3, docs[3], 1)], "doc_id long, text string, items int").drop("items")
+    d = spark.createDataFrame([(i, t, 1) for i, t in enumerate(docs)] + [(3, docs[3], 1)], "doc_id long, text string, items int")
     got = decontamination.with_contamination(d, b).collect()
     assert len(got) == len(docs) + 1
     for r in got:
@@ -115,7 +115,7 @@ def test_longest_rule_decides(spark):
         "http://a.net/x": ("net/", "block"), "HTTP://B.Example.NET/en/1?q": ("example.net/en/", "allow"), "http://notexample.net/en/": ("net/", "block"),
         "x": (None, "allow"), None: (None, "allow"), "http://bad.org/": (None, "block"), "s://planet/": (None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "clash") for u in urls], "url string, _rule string").drop("_rule")
+    pages = spark.createDataFrame([(u, "clash") for u in urls], "url string, verdict string")
     got = url_filter.judge_urls(pages, rules, spark.createDataFrame([("bad.org",)], "key string")).collect()
     assert {r.url: (r.rule, r.verdict) for r in got} == urls
 
@@ -141,6 +141,30 @@ def test_mix_meets_targets_and_repeats_exactly(spark):
     assert source_mix.with_copies(docs.limit(0)).count() == 0
 
 
+def test_sources_come_near_their_targets(spark):
+    draw = random.Random(8)
+    # Made-up sources in which one document holds a large part of all words.
+    rows = [(100 * s + i, f"s{s:02d}", 5000 if i == 0 else draw.randrange(20, 400)) for s in range(12) for i in range(20)]
+    got = source_mix.with_copies(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
+    for _, own in got.groupby("source"):
+        assert own.copies.between(0, 3).all() and abs((own.copies * own["size"]).sum() - own.target.iloc[0]) <= own["size"].median() / 2
+
+
+def test_stages_leave_clashing_columns_alone(spark):
+    names = ["n_words", "kept", "base_failed", "unit", "rows", "target", "copy", "copies", "source_size", "items", "size", "label", "runs"]
+    plain = PROSE.split()
+    text = lambda k: " ".join(plain[(i * i + i // (7 + k)) % len(plain)] for i in range(160))
+    rows = [(i, text(i), "en", "x", *[-777 - n for n in range(len(names))]) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    bench = spark.createDataFrame([("q", "no such words here")], "item_id string, text string")
+    stages = [quality_rules.keep_good_documents, line_dedup.remove_repeated_lines, near_duplicates.keep_one_of_each, lambda d: decontamination.remove_contaminated(d, bench)]
+    for stage in stages:
+        kept = stage(docs)
+        assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty() and not kept.isEmpty()
+    mixed = source_mix.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "_copy"] and mixed.drop("_copy").distinct().exceptAll(docs).isEmpty()
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, "a b c", "x", 5), (2, None, "x", 5), (3, "d e", None, 5)], "doc_id long, text string, source string, size int")
     got = source_mix.mix_sources(docs)

@@ -89,8 +89,10 @@ def words_covered(spans: Column) -> Column:
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents with ``n_words``, ``n_hit``, ``items`` and ``contaminated``, without their text."""
-    counted = docs.withColumns({
+    """Documents with ``n_words``, ``n_hit``, ``items`` and ``contaminated``, without their text.
+
+    Columns that had one of these names before are replaced."""
+    counted = docs.drop("n_hit", "items", "contaminated").withColumns({
         "text_key": text_key(F.col("text")),
         "n_words": F.coalesce(F.regexp_count(ascii_lower(F.col("text")), F.lit(WORD)), F.lit(0)).cast("long"),
     }).drop("text")

@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traffic_analytics.llm.tables import saved
+from traffic_analytics.llm.tables import bring_back, saved, set_aside
 from traffic_analytics.llm.words import ASCII_LOWER, WHITE_SPACE, split_words
 
 MIN_WORDS = 50
@@ -172,4 +172,5 @@ def judge_documents(docs: DataFrame, references: dict | None = None) -> DataFram
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    return judge_documents(docs).filter("kept").select(*docs.columns)
+    used = ("text", "lang")
+    return judge_documents(set_aside(docs, *used)).filter("kept").select(*bring_back(docs.columns, *used))
