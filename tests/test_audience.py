@@ -1,17 +1,20 @@
 """Sessions, traffic sources and return visits against reference SQL and by hand."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from tests.helpers import bag, duck
-from traffic_analytics.operators import sessions
+from traffic_analytics.operators import related, sessions
 from traffic_analytics.plans import audience
 
 CASES = [
     (audience.visit_sessions, audience.VISIT_SESSIONS_SQL),
     (audience.traffic_sources, audience.TRAFFIC_SOURCES_SQL),
     (audience.visitor_retention, audience.VISITOR_RETENTION_SQL),
+    (audience.traffic_alerts, audience.TRAFFIC_ALERTS_SQL),
+    (audience.related_pages, audience.RELATED_PAGES_SQL),
 ]
 SCHEMA = "id long, hostname string, ip string, created_at timestamp, path string, referer string"
 
@@ -49,3 +52,21 @@ def test_referring_sites(spark):
     cases = {"https://News.example:8080/a?b": "News.example:8080", "android-app://org.reader": "org.reader", "news.example/a": "", "1x://a": "", None: ""}
     df = spark.createDataFrame([(r,) for r in cases], "referer string")
     assert {r.referer: r.s for r in df.select("referer", sessions.referring_site(df.referer).alias("s")).collect()} == cases
+
+
+@pytest.mark.parametrize("wide_reader", [0, 2, 6, 500])
+def test_related_pages_with_readers_of_every_page(spark, wide_reader):
+    draw = random.Random(6)
+    # Made-up readers: two crawlers that see nearly all pages, and others that see a few.
+    seen = {(f"/{p}", ip) for ip in ("c1", "c2") for p in range(12) if draw.random() < 0.9}
+    seen |= {(f"/{draw.randrange(12)}", f"r{draw.randrange(9)}") for _ in range(30)}
+    readers = {}
+    for path, ip in seen:
+        readers.setdefault(path, set()).add(ip)
+    expected = {}
+    for path, own in readers.items():
+        near = [(-len(own & o) / len(own | o), -len(own & o), other) for other, o in readers.items() if other != path and own & o]
+        expected |= {(path, i + 1): (other, -shared) for i, (_, shared, other) in enumerate(sorted(near)[:5])}
+    log = spark.createDataFrame([(i, "a.example", *v) for i, v in enumerate(sorted(seen))], "id long, hostname string, path string, ip string")
+    found = related.related_pages(log, 1, wide_reader=wide_reader).collect()
+    assert {(r.path, r["rank"]): (r.related_path, r.shared) for r in found} == expected

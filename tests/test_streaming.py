@@ -4,10 +4,12 @@ checkpoint.  Hosts, addresses and ids are made up for the tests."""
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from traffic_analytics import schema as S
 from traffic_analytics.operators import allowlist, counters, dashboard, requests
+from traffic_analytics.streaming import changelog, seen
 from traffic_analytics.streaming import counters as stream_counters
 from traffic_analytics.streaming import ingest as stream_ingest
 
@@ -71,6 +73,35 @@ def test_stream_daily_series_equal_batch(spark, tmp_path):
     assert same(stream_counters.read_daily_series(spark, sink), dashboard.daily_series_all_time(all_rows(spark)))
 
 
+def test_stream_dashboard_windows_equal_batch_for_any_day(spark, tmp_path):
+    sink = run_in_two_parts(spark, tmp_path, stream_counters.start_dashboard_counts)
+    for day in ("2025-06-02", "2025-06-05", "2025-06-10", "2026-06-03", "2027-01-01"):
+        as_of = f"{day}T00:00:00+00:00"
+        found = stream_counters.read_summary_windows(spark, sink, as_of)
+        assert same(found, dashboard.summary_windows(all_rows(spark), as_of)), day
+    with pytest.raises(ValueError):
+        stream_counters.read_summary_windows(spark, sink, "2025-06-02T12:00:00+00:00")
+
+
+def test_a_copy_a_year_late_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 2)
+    incoming, sink, ck = (str(tmp_path / name) for name in ("in", "sink", "ck"))
+    first = [visit(1, "a.example", "/", "10.0.0.1", 0), visit(2, "a.example", "/", "10.0.0.2", 1)]
+    year_on = [visit(10 + i, "a.example", "/", "10.0.0.3", 24 * 365 + i) for i in range(3)]
+    for i, rows in enumerate([first, year_on[:1], [first[0], year_on[0], year_on[1]], [first[1]], [*first, *year_on]]):
+        spark.createDataFrame(rows, S.VISITS).coalesce(1).write.parquet(f"{incoming}/f{i}")
+        stream_counters.start_pair_counts(stream_counters.visit_stream(spark, f"{incoming}/*"), ["hostname"], sink, ck).awaitTermination()
+    assert [tuple(r) for r in stream_counters.read_key_counters(spark, sink, ["hostname"]).collect()] == [("a.example", 5, 3)]
+    assert spark.read.parquet(f"{sink}-folds").count() == 2
+
+
+def test_a_replayed_batch_adds_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([visit(i, "a.example", "/", f"10.0.0.{i}", 30 * i) for i in range(4)], S.VISITS)
+    ids = lambda batch, n: {r.id for r in seen.take_new(rows.where(f"id < {n}"), str(tmp_path), batch).collect()}
+    assert ids(0, 2) == {0, 1} and ids(0, 2) == {0, 1}
+    assert ids(1, 4) == {2, 3} and ids(1, 4) == {2, 3} and ids(2, 4) == set()
+
+
 def test_stream_repo_views_equal_batch(spark, tmp_path):
     from traffic_analytics.operators import badges
 

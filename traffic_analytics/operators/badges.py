@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from traffic_analytics.functions.badges import badge_svg, color_column, text_width
 from traffic_analytics.operators.requests import BADGE_HOST, REPO_URL_PREFIX
+from traffic_analytics.session import stored
 
 DEFAULT_SUBJECT = "visitors"
 DEFAULT_COLOR = "blue"
@@ -23,6 +24,35 @@ def repo_views(log: DataFrame) -> DataFrame:
     return badge_rows.groupBy(F.col("path").alias("repo_url")).agg(F.count(F.lit(1)).alias("pv"))
 
 
+def latest_moves(checks: DataFrame) -> DataFrame:
+    """``repo_url`` and ``location`` of the repositories whose latest check says that they moved.
+
+    Among checks at one instant, the lowest status counts, then the smallest location."""
+    order = F.struct(-F.unix_micros("checked_at"), "status", F.col("location").isNull(), "location")
+    last = checks.groupBy("repo").agg(F.min_by(F.struct("status", "location"), order).alias("last"))
+    moved = (F.col("last.status") == 301) & (F.coalesce("last.location", F.lit("")) != "")
+    return last.where(moved).select(F.concat(F.lit(REPO_URL_PREFIX), "repo").alias("repo_url"), "last.location")
+
+
+def last_addresses(moves: DataFrame) -> DataFrame:
+    """Where following the moves from each ``repo_url`` ends, as ``location``.
+
+    Every step doubles the number of moves followed, so after more steps than the moves have
+    binary digits, only circles still go on.  Addresses that lead into one are left out."""
+    ends = stored(moves, "moves")
+    for _ in range(ends.count().bit_length()):
+        further = ends.select(F.col("repo_url").alias("location"), F.col("location").alias("next"))
+        ends = stored(ends.join(further, "location", "left").select("repo_url", F.coalesce("next", "location").alias("location")), "moves")
+    return ends.join(moves.select(F.col("repo_url").alias("location")), "location", "left_anti")
+
+
+def merged_views(views: DataFrame, checks: DataFrame) -> DataFrame:
+    """Views per current address; ``moved_pv`` counts those made under earlier addresses."""
+    found = views.join(last_addresses(latest_moves(checks)), "repo_url", "left").withColumn("location", F.coalesce("location", "repo_url"))
+    earlier = F.coalesce(F.sum(F.when(F.col("repo_url") != F.col("location"), F.col("pv"))), F.lit(0))
+    return found.groupBy("location").agg(F.sum("pv").alias("pv"), earlier.alias("moved_pv")).withColumnRenamed("location", "repo_url")
+
+
 def with_badge(counts: DataFrame, subject: str = DEFAULT_SUBJECT, color: str = DEFAULT_COLOR) -> DataFrame:
     """Add the badge text and measures for a ``pv`` column."""
     staged = counts.withColumns(

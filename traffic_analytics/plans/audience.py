@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from traffic_analytics.functions.time import instant, minus_days
-from traffic_analytics.operators import sessions
+from traffic_analytics.operators import alerts, related, sessions
 from traffic_analytics.operators.log import unique_visits
-from traffic_analytics.plans.defaults import REPORT_AS_OF, REPORT_DAYS
+from traffic_analytics.plans.defaults import MIN_VISITS, REPORT_AS_OF, REPORT_DAYS
 from traffic_analytics.sources.tables import read_visits
 
 
@@ -25,6 +25,16 @@ def traffic_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.traffic_sources(_sessions(spark, tables_dir), minus_days(instant(REPORT_AS_OF), REPORT_DAYS))
 
 
+def traffic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site's daily views beside their usual number, with unusual days marked."""
+    return alerts.traffic_alerts(unique_visits(read_visits(spark, tables_dir), "hostname", "created_at"))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five pages nearest to every page by their readers, for a list of what to read next."""
+    return related.related_pages(unique_visits(read_visits(spark, tables_dir), "hostname", "path", "ip"), MIN_VISITS)
+
+
 def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many visitors gained in a month come back in later months."""
     return sessions.visitor_retention(read_visits(spark, tables_dir))
@@ -63,3 +73,34 @@ SELECT hostname, cohort, month, count(*) AS visitors, any_value(cohort_size) AS
 FROM active JOIN cohorts USING (hostname, ip) JOIN sizes USING (hostname, cohort)
 GROUP BY hostname, cohort, month
 """
+
+TRAFFIC_ALERTS_SQL = """
+WITH daily AS (
+       SELECT hostname, CAST(timezone('UTC', created_at) AS DATE) AS date, count(*) AS pv
+       FROM (SELECT DISTINCT id, hostname, created_at FROM visits) GROUP BY 1, 2),
+     grid AS (
+       SELECT hostname, CAST(unnest(generate_series(min(date) + 28, (SELECT max(date) FROM daily) - 1, INTERVAL 1 DAY)) AS DATE) AS date
+       FROM daily GROUP BY hostname),
+     usual AS (
+       SELECT g.hostname, g.date, median(coalesce(d.pv, 0)) AS usual_pv
+       FROM grid g CROSS JOIN (SELECT unnest([7, 14, 21, 28]) AS n) w
+       LEFT JOIN daily d ON d.hostname = g.hostname AND d.date = g.date - CAST(w.n AS INTEGER)
+       GROUP BY 1, 2)
+SELECT u.hostname, u.date, coalesce(d.pv, 0) AS pv, u.usual_pv,
+       CASE WHEN coalesce(d.pv, 0) >= 10 AND coalesce(d.pv, 0) >= 2 * u.usual_pv THEN 'high'
+            WHEN u.usual_pv >= 10 AND 2 * coalesce(d.pv, 0) <= u.usual_pv THEN 'low' END AS alert
+FROM usual u LEFT JOIN daily d ON d.hostname = u.hostname AND d.date = u.date
+"""
+
+RELATED_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT id, hostname, path, ip FROM visits WHERE hostname <> 'github.com'),
+     pages AS (SELECT hostname, path, count(DISTINCT ip) AS readers FROM v GROUP BY ALL HAVING count(*) >= 10),
+     r AS (SELECT DISTINCT hostname, path, ip, readers FROM v JOIN pages USING (hostname, path)),
+     pairs AS (
+       SELECT a.hostname, a.path, b.path AS related_path, count(*) AS shared,
+              count(*) / (a.readers + b.readers - count(*)) AS similarity
+       FROM r a JOIN r b ON a.hostname = b.hostname AND a.ip = b.ip AND a.path <> b.path
+       GROUP BY a.hostname, a.path, b.path, a.readers, b.readers)
+SELECT *, CAST(row_number() OVER (PARTITION BY hostname, path ORDER BY similarity DESC, shared DESC, related_path) AS INTEGER) AS rank
+FROM pairs QUALIFY rank <= 5
+"""

@@ -14,6 +14,8 @@ TOP_K = 10
 MIN_VISITS = 10
 # The allow-list deployment used for ingest.
 DEPLOYMENT = "live"
+# The allow-list by which refused requests are judged again.
+NEXT_DEPLOYMENT = "staging"
 # The page and site selected by the scope filter job.
 SCOPE_HOSTNAME = "notes.larchwood.example"
 SCOPE_PATH = "/"

@@ -10,7 +10,7 @@ from traffic_analytics.operators.requests import accepted_visits
 from traffic_analytics.plans.ingest import classified_hits
 from traffic_analytics.plans.reports import visit_log
 from traffic_analytics.session import new_workspace
-from traffic_analytics.sources.tables import read_dashboard_requests
+from traffic_analytics.sources.tables import read_dashboard_requests, read_repo_checks
 
 
 def counter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +37,12 @@ def repo_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return badges.repo_views(visit_log(spark, tables_dir, "hostname", "path"))
 
 
+def merge_renamed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badge views of every repository under its current address, new requests included."""
+    log = responses.combined_log(visit_log(spark, tables_dir), classified_hits(spark, tables_dir))
+    return badges.merged_views(badges.repo_views(log), read_repo_checks(spark, tables_dir))
+
+
 def badge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return badges.badge_table(repo_views(spark, tables_dir))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from traffic_analytics import schema as S
 from traffic_analytics.functions.time import instant, minus_days
 from traffic_analytics.operators import counters, requests, retention
-from traffic_analytics.plans.defaults import DEPLOYMENT, MID_MONTH, MIN_VISITS, MONTH_END, REPORT_DAYS
+from traffic_analytics.plans.defaults import DEPLOYMENT, MID_MONTH, MIN_VISITS, MONTH_END, NEXT_DEPLOYMENT, REPORT_DAYS
 from traffic_analytics.plans.ingest import _inputs, append_rejects
-from traffic_analytics.session import new_workspace
+from traffic_analytics.session import new_workspace, stored
 from traffic_analytics.sources import visit_log
 from traffic_analytics.sources.tables import read_visits
 
@@ -56,6 +56,28 @@ def ingest_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_log.read_log(spark, visits_at).select(*S.VISIT_COLUMNS)
 
 
+def recheck(spark: SparkSession, tables_dir: str, workspace: str, deployment: str) -> DataFrame:
+    """Judge the refused requests of an ingest (in ``workspace``) again by another allow-list.
+
+    Visits of requests now accepted join the stored ones; a second run adds none.  Requests still
+    refused are written to ``workspace``/still-refused with their new reason."""
+    hits, allow, checks = _inputs(spark, tables_dir)
+    refused = spark.read.parquet(f"{workspace}/rejects").select("hit_id", F.col("reason").alias("old_reason"))
+    again = stored(requests.classify_hits(hits.join(refused, "hit_id", "left_semi"), allow, checks, deployment), "rechecked")
+    visit_log.append_visits(spark, requests.accepted_visits(again), f"{workspace}/visits")
+    append_rejects(spark, again, f"{workspace}/still-refused")
+    accepted = lambda column: F.when(F.col("reason").isNull(), F.col(column)).alias(column)
+    found = again.select("hit_id", F.col("reason").alias("new_reason"), accepted("hostname"), accepted("path"))
+    return refused.join(found, "hit_id").select("hit_id", "old_reason", "new_reason", "hostname", "path")
+
+
+def recheck_refused_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused requests under the next allow-list, with the visits that it adds."""
+    ws = new_workspace(spark, "recheck")
+    ingest(spark, tables_dir, ws)
+    return recheck(spark, tables_dir, ws, NEXT_DEPLOYMENT)
+
+
 def append_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored log after appending the ingested visits (twice: the second
     append of the same batch adds nothing)."""
