@@ -28,7 +28,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,51 +234,36 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         model, table = strings.value, known.value
         logs = {w: float(np.log10(n + 1)) for w, n in table.items()}
         for batch in batches:
-            ids, texts = batch["doc_id"], batch["text"]
-            for rows, words in _chunks(texts):
+            for rows, words in _chunks(batch["text"]):
                 code, starts = byte_strings([b" ".join(w) for w in words])
                 found, value = model.get(code)
-                scores = np.add.reduceat(value.astype(float), starts)
-                keys = [xxhash.xxh3_64_intdigest((texts.iloc[row] or "").encode("utf-8", "replace")) - 2**63 for row in rows]
                 rare = np.flatnonzero(~found)
-                owner = np.searchsorted(starts, rare, "right") - 1
-                zeros = dict.fromkeys(("rows", "n_tokens", "n_known", "base", "score"), 0)
-                own_ids = ids.iloc[np.array(rows)[owner]].astype("Int64").array
-                yield pd.DataFrame({"doc_id": own_ids, "text_key": np.array(keys)[owner], **zeros, "word": None, "code": code[rare].astype(np.int64), "n": 1})
-                out = {"doc_id": [], "text_key": [], "rows": [], "n_tokens": [], "n_known": [], "base": [], "score": [], "word": [], "code": [], "n": []}
-
-                def put(*values, out=out):
-                    for column, value in zip(out.values(), values, strict=True):
-                        column.append(value)
-
-                for row, key, own, value in zip(rows, keys, words, scores, strict=True):
-                    doc = ids.iloc[row]
-                    hits = [logs[w] for w in own if w in logs]
-                    end = table[None] > 0
-                    put(doc, key, 1, len(own) + 1, len(hits) + end, sum(hits) + logs[None] - log_all * (len(own) + 1), value, None, None, 0)
-                    if len(hits) < len(own):
-                        for word, n in Counter(w for w in own if w not in logs).items():
-                            put(doc, key, 0, 0, 0, 0.0, 0.0, word, None, n)
-                frame = pd.DataFrame(out)
-                frame[["doc_id", "code"]] = frame[["doc_id", "code"]].astype("Int64")
-                yield frame
-
-    schema = "doc_id long, text_key long, rows long, n_tokens long, n_known long, base double, score double, word binary, code long, n long"
-    parts = saved(docs.select("doc_id", "text").mapInPandas(score, schema), "score-parts")
-    zero = F.lit(0).cast("long")
-    rare_words = words.filter(~frequent).select("word", F.col("n").alias("c"))
-    more_words = parts.filter("word is not null").select("doc_id", "text_key", "word", "n").join(rare_words, "word").select(
-        "doc_id", "text_key", zero.alias("rows"), zero.alias("n_tokens"), F.col("n").alias("n_known"),
-        (F.col("n") * F.log10(F.col("c") + 1)).alias("base"), F.lit(0.0).alias("score"),
+                lengths = np.array([len(w) + 1 for w in words])
+                common = [[x for x in map(logs.get, own) if x is not None] for own in words]
+                n_common = np.array([len(x) for x in common])
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[rows].array,
+                    "n_tokens": lengths,
+                    "n_known": n_common + (table[None] > 0),
+                    "base": np.array([sum(x) for x in common]) + logs[None] - log_all * lengths,
+                    "score": np.add.reduceat(value.astype(float), starts),
+                    "words": pd.Series([[w for w in own if w not in logs] if n < len(own) else [] for own, n in zip(words, n_common, strict=True)], dtype=object),
+                    "codes": pd.Series(np.split(code[rare].astype(np.int64), np.searchsorted(rare, starts[1:])), dtype=object),
+                })
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {doc_id}, n_tokens long, n_known long, base double, score double, words array<binary>, codes array<long>"
+    scored = docs.select("doc_id", "text").mapInPandas(score, schema)
+    parts = saved(scored.withColumn("row", F.monotonically_increasing_id()), "score-parts")
+    # What the tables that travel don't hold is looked up by joins.
+    rare_words = words.filter(~frequent).select("word", F.log10(F.col("n") + 1).alias("log"))
+    more_words = parts.select("row", F.explode("words").alias("word")).join(rare_words, "word")
+    more_words = more_words.groupBy("row").agg(F.count(F.lit(1)).alias("more_known"), F.sum("log").alias("more_base"))
+    more_strings = parts.select("row", F.explode("codes").alias("code")).join(values.filter(~often).select("code", "value"), "code")
+    more_strings = more_strings.groupBy("row").agg(F.sum("value").alias("more_score"))
+    whole = parts.drop("words", "codes").join(more_words, "row", "left").join(more_strings, "row", "left")
+    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
+    return whole.select(
+        "doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
+        plus("base", "more_base").alias("base_score"), plus("score", "more_score"),
     )
-    rare_strings = values.filter(~often).select("code", "value")
-    more_strings = parts.filter("code is not null").select("doc_id", "text_key", "code").join(rare_strings, "code").select(
-        "doc_id", "text_key", *(zero.alias(c) for c in ("rows", "n_tokens", "n_known")), F.lit(0.0).alias("base"), F.col("value").alias("score"),
-    )
-    whole = parts.filter("word is null and code is null").drop("word", "code", "n")
-    sums = whole.unionByName(more_words).unionByName(more_strings).groupBy("doc_id", "text_key").agg(*(F.sum(c).alias(c) for c in whole.columns[2:]))
-    each = lambda c: (F.col(c) / F.col("rows")).alias(c)
-    return sums.select(
-        "doc_id", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        each("base").alias("base_score"), each("score"), F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy"),
-    ).drop("copy")
