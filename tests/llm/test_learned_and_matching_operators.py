@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -133,3 +135,28 @@ def test_hosts_decide_for_empty_pages(spark):
     pages += [(90, "http://de.example.org/", ""), (91, None, None)]
     got = {r.page_id: r.language for r in language_id.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()}
     assert len(got) == 42 and got[90] == "de" and all(got[i] == k for i, k in enumerate(["en", "de"] * 20))
+
+
+def test_markup_is_read_in_one_pass():
+    hidden = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
+    pieces = ["<", ">", "<!--", "-->", "<script>", "</SCRIPT >", "<style x", "</style>", "a", "é b", "&amp;", "&x", "\n", "<p class='a'>", "</p>"]
+    draw = random.Random(1)
+    for _ in range(3000):
+        page = "".join(draw.choices(pieces, k=draw.randrange(12)))
+        assert language_id.read_markup(page)[0] == hidden.sub(" ", page), page
+    for tag, language in {"<html lang=en>": "en", "<HTML class=a LANG = 'De-at'>": "de", "<html data-lang='fr'>": "", "<html>": "", "<p lang=es>": ""}.items():
+        assert language_id.read_markup(f"<!doctype html>{tag}<html lang=xx>")[1] == (language or "xx")
+    start = time.monotonic()
+    for piece in ("<!--", "<", "<script", "<html ", "<html lang", "&a"):
+        language_id.read_markup(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 6
+
+
+def test_languages_come_from_the_documents(spark):
+    words = {"ru": "кот и пёс пошли к озеру утром", "it": "il gatto e il cane vanno al lago di mattina"}
+    docs = spark.createDataFrame([(lang, text) for lang, text in words.items()] * 20 + [(None, "x")], "lang string, text string")
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/", f"<p>{t}</p>") for i, t in enumerate([*words.values(), None])], "page_id long, url string, html string")
+    found = {r.page_id: r.language for r in language_id.identify_languages(pages, docs).collect()}
+    assert (found[0], found[1], len(found)) == ("ru", "it", 3)
+    assert {r.language for r in language_id.identify_languages(pages, docs.limit(0)).collect()} == {"und"}
+    assert language_id.identify_languages(pages.limit(0), docs).count() == 0

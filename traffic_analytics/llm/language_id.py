@@ -13,7 +13,7 @@ A page never counts as evidence for itself.
 
 Defined cases: null and empty pages have no text evidence and rest on the others; a missing
 declaration is a value like any other; repeated rows are judged alike; documents of null
-language are not learned from.
+language are not learned from; without any known language, all pages are ``und``.
 """
 
 from __future__ import annotations
@@ -28,16 +28,49 @@ from pyspark.sql import functions as F
 
 from traffic_analytics.llm.tables import saved
 from traffic_analytics.llm.url_filter import with_url_parts
+from traffic_analytics.llm.words import strings
 
-LANGUAGES = ("de", "en", "es", "fr")
+#: A language is learned if one in so many documents of known language are in it, so there are no more than that.
+ONE_IN = 1000
 #: Hashed letter triples.
 BUCKETS = 1 << 14
 #: Neighbouring triples are not independent, so a text weighs as so many of them at most.
 TEXT_WEIGHT = 60
 #: Pages' worth of belief in the wider group.
 PRIOR_PAGES = 5.0
-HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
-DECLARED = r"(?is)<html[^>]*?\slang\s*=\s*[\"']?([a-z]+)"
+ENTITY = re.compile(r"&\w+;")
+#: What has a closing mark of its own, and any other tag.
+CODE = re.compile(r"<(script|style)\b", re.IGNORECASE)
+CLOSED = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style")} | {"comment": re.compile("-->"), "tag": re.compile(">")}
+DECLARED = re.compile(r"<html\s(?:.*?\s)?lang\s*=\s*[\"']?([a-z]+)", re.IGNORECASE | re.DOTALL)
+
+
+def read_markup(html: str | None) -> tuple[str, str]:
+    """A page's visible text, and the language that its markup declares, or ``""``.
+
+    Each part of the page is read once: a closing mark that is missing from some point on is not
+    searched for again.
+    """
+    html, shown, declared, at, missing = html or "", [], "", 0, set()
+    while (start := html.find("<", at)) >= 0:
+        shown.append(html[at:start])
+        code = CODE.match(html, start)
+        kinds = [code[1].lower()] if code else ["comment"] if html.startswith("<!--", start) else []
+        at = start + 1
+        for kind in [*kinds, "tag"]:
+            after = 4 if kind == "comment" else 1
+            end = None if kind in missing else CLOSED[kind].search(html, start + after)
+            if end:
+                at = end.end()
+                if not declared and html[start : start + 5].lower() == "<html":
+                    found = DECLARED.match(html, start, at)
+                    declared = found[1].lower() if found else ""
+                shown.append(" ")
+                break
+            missing.add(kind)
+        else:
+            shown.append("<")
+    return ENTITY.sub(" ", "".join([*shown, html[at:]])), declared
 
 
 def triples(text: str | None) -> np.ndarray:
@@ -49,7 +82,14 @@ def triples(text: str | None) -> np.ndarray:
     return np.bincount(code >> np.uint32(18), minlength=BUCKETS)
 
 
-def learn_triples(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
+def known_languages(docs: DataFrame) -> list[str]:
+    """The languages that documents declare often enough, in order."""
+    counts = docs.filter("lang is not null").groupBy("lang").count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return sorted(r.lang for r in counts.filter(F.col("count") * ONE_IN >= total).collect())
+
+
+def learn_triples(docs: DataFrame, languages: Sequence[str]) -> np.ndarray:
     """Log probabilities of triples, one row per language."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,26 +118,30 @@ def _sums(pages: DataFrame, key: str, n: int) -> DataFrame:
     return pages.groupBy(key).agg(F.array(*parts).alias(f"{key}_pages"))
 
 
-def identify_languages(pages: DataFrame, docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
-    """``page_id``, ``language``, its ``probability`` and the language of the ``text`` alone."""
+def identify_languages(pages: DataFrame, docs: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
+    """``page_id``, ``language``, its ``probability`` and the language of the ``text`` alone.
+
+    The languages to tell apart come from the documents unless given."""
+    languages = languages or known_languages(docs) or ["und"]
     model = pages.sparkSession.sparkContext.broadcast(learn_triples(docs, languages).astype(np.float32))
     n = len(languages)
 
-    @F.pandas_udf("array<double>")
-    def text_logs(html: pd.Series) -> pd.Series:
-        def logs(page):
-            found = triples(HIDDEN.sub(" ", page or ""))
-            return model.value @ found * (min(TEXT_WEIGHT, found.sum()) / max(found.sum(), 1))
-
-        return html.map(logs)
+    @F.pandas_udf("logs array<double>, declared string")
+    def evidence(html: pd.Series) -> pd.DataFrame:
+        logs, declared = [], []
+        for page in html:
+            text, own = read_markup(page)
+            found = triples(text)
+            logs.append(model.value @ found * (min(TEXT_WEIGHT, found.sum()) / max(found.sum(), 1)))
+            declared.append(own)
+        return pd.DataFrame({"logs": pd.Series(logs, dtype=object), "declared": strings(declared)})
 
     parts = with_url_parts(pages.select("page_id", "url", "html"))
     label = lambda count: F.substring_index("host", ".", count)
     read = parts.select(
         "page_id", "host", label(-2).alias("domain"), label(-1).alias("suffix"),
-        F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared"),
-        text_logs(F.coalesce("html", F.lit(""))).alias("logs"),
-    )
+        evidence("html").alias("found"),
+    ).select("page_id", "host", "domain", "suffix", "found.*")
     read = saved(read.withColumn("by_text", _softmax(F.col("logs"))), "page-evidence")
     out = read
     for key in ("host", "domain", "suffix", "declared"):
