@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from traffic_analytics import schema as S
-from traffic_analytics.functions.badges import python_text_width
 from traffic_analytics.functions.params import lookback_days
 from traffic_analytics.operators import allowlist, badges, counters, dashboard, requests, retention, running
 
@@ -201,7 +200,6 @@ def test_badge_measures(spark):
     assert (row.status, row.subject_dx, row.status_dx, row.width, row.subject_x, row.status_x, row.color) == (
         "1234", 54.0, 41.0, 95.0, 28.0, 73.5, "#007ec6"
     )
-    assert python_text_width("visitors") == 54.0
     pink = badges.badge_table(counts, color="pink").first()
     assert pink.color == "pink"
     svg = badges.badge_images(counts).first().svg

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +37,24 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+_reused: ContextVar[Iterator[str] | None] = ContextVar("reused_folders", default=None)
+
+
+@contextmanager
+def reusing(workspace: str) -> Iterator[None]:
+    """Let results stored inside replace those of the last use of this workspace, so that a job that
+    runs for ever keeps one set of them.  The workspace is one that this run made."""
+    token = _reused.set(f"{workspace}/{i}" for i in count())
+    try:
+        yield
+    finally:
+        _reused.reset(token)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder under the shared root and read back, for results used
     several times; a lost executor then costs a re-read only."""
-    location = new_workspace(df.sparkSession, name)
-    df.write.parquet(location)
+    folders = _reused.get()
+    location = f"{next(folders)}-{name}" if folders else new_workspace(df.sparkSession, name)
+    df.write.mode("overwrite" if folders else "errorifexists").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -15,15 +15,15 @@ The ids of all requests, preflights included, are stored by date (``streaming.se
 is dropped however late it arrives, and no request is dropped for being late.
 
 Answers are counted in blocks of one day.  A batch rereads the visits of the days from its
-earliest visit on, and of the sites it visits.  Everything before is one row per page and
-address in ``history/batch=N``, which a later batch continues with the visits added since.
+earliest visit on, and of the sites it visits.  Everything before the week is one row per page
+and address in ``history/batch=N``, to which a batch adds the visits that came in since.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -33,6 +33,7 @@ from traffic_analytics.functions.time import instant, utc_date
 from traffic_analytics.operators import requests
 from traffic_analytics.operators.responses import COUNTED, COUNTER_COLUMNS, answers
 from traffic_analytics.operators.running import coarser_pairs, pair_summary
+from traffic_analytics.session import new_workspace, reusing
 from traffic_analytics.sources.visit_log import existing_table, micros_timestamps
 from traffic_analytics.streaming.counters import OLDEST_FILE
 from traffic_analytics.streaming.seen import take_new
@@ -82,28 +83,35 @@ def _streamed_visits(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     return spark.read.schema(BATCHED_VISITS).parquet(_part(root, "visits")).where(F.col("batch") <= batch_id)
 
 
-def _history(spark: SparkSession, root: str, batch_id: int, day: date, stored_log: DataFrame) -> DataFrame:
+def _visits_before(spark: SparkSession, root: str, batch_id: int, day: date, stored_log: DataFrame, last: Row | None) -> DataFrame:
     """Visits before ``day`` per page and address (``_old``), and the time of the first.
 
-    Starts from the latest history of an earlier batch that ends by ``day``, and adds the days since
-    and the visits that came in since for the days before.  Without one, it counts the stored log."""
-    streamed = _streamed_visits(spark, root, batch_id).where(F.col("visit_date") < F.lit(day))
-    known = existing_table(spark, _part(root, "history"))
-    usable = None if known is None else known.where((F.col("batch") < batch_id) & (F.col("until") <= F.lit(day)))
-    last = None if usable is None else usable.select("until", "batch").orderBy(F.desc("until"), F.desc("batch")).first()
-    if last is None:
-        parts = [stored_log.where(F.col("created_at") < instant(day.isoformat())), streamed]
-    else:
-        since = F.col("visit_date") >= F.lit(last["until"])
-        later = stored_log.where((F.col("created_at") >= instant(last["until"].isoformat())) & (F.col("created_at") < instant(day.isoformat())))
-        parts = [later, streamed.where(since | (F.col("batch") > last["batch"]))]
-    added = parts[0].select(*COUNTED).unionByName(parts[1].select(*COUNTED))
-    pairs = pair_summary(added, PAGE_KEYS, instant(day.isoformat()))
+    ``last`` names a stored history to go on from: the days since are added, and the visits that
+    later batches brought for the days before."""
+    added = _streamed_visits(spark, root, batch_id).where(F.col("visit_date") < F.lit(day))
+    older = stored_log.where(F.col("created_at") < instant(day.isoformat()))
     if last is not None:
-        before = usable.where((F.col("batch") == last["batch"]) & (F.col("until") == F.lit(last["until"])))
-        pairs = coarser_pairs(pairs.unionByName(before.select(*pairs.columns)), PAGE_KEYS)
-    pairs.withColumn("until", F.lit(day)).write.mode("overwrite").parquet(_part(root, "history", batch_id))
-    return spark.read.parquet(_part(root, "history", batch_id)).drop("until")
+        added = added.where((F.col("visit_date") >= F.lit(last["until"])) | (F.col("batch") > last["batch"]))
+        older = older.where(F.col("created_at") >= instant(last["until"].isoformat()))
+    pairs = pair_summary(older.select(*COUNTED).unionByName(added.select(*COUNTED)), PAGE_KEYS, instant(day.isoformat()))
+    if last is None:
+        return pairs
+    before = spark.read.parquet(_part(root, "history", last["batch"])).select(*pairs.columns)
+    return coarser_pairs(pairs.unionByName(before), PAGE_KEYS)
+
+
+def _history(spark: SparkSession, root: str, batch_id: int, day: date, stored_log: DataFrame) -> DataFrame:
+    """Visits before ``day`` per page and address; a new history is stored for every week."""
+    known = existing_table(spark, _part(root, "history_of"))
+    usable = None if known is None else known.where((F.col("batch") < batch_id) & (F.col("until") <= F.lit(day)))
+    last = None if usable is None else usable.orderBy(F.desc("until"), F.desc("batch")).first()
+    week = day - timedelta(days=day.toordinal() % 7)
+    if last is None or last["until"] < week:
+        whole = _visits_before(spark, root, batch_id, week, stored_log, last)
+        whole.write.mode("overwrite").parquet(_part(root, "history", batch_id))
+        spark.createDataFrame([(week,)], "until date").write.mode("overwrite").parquet(_part(root, "history_of", batch_id))
+        last = Row(until=week, batch=batch_id)
+    return _visits_before(spark, root, batch_id, day, stored_log, last)
 
 
 def _answer(spark: SparkSession, done: DataFrame, batch_id: int, root: str, stored_log: DataFrame) -> None:
@@ -137,11 +145,13 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; pass ``stored_log`` to also answer requests."""
+    workspace = new_workspace(hits.sparkSession, "ingest-batch")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(
-            batch, batch_id, allowlist=allowlist, checks=checks, deployment=deployment, root=root, stored_log=stored_log
-        )
+        with reusing(workspace):
+            process_batch(
+                batch, batch_id, allowlist=allowlist, checks=checks, deployment=deployment, root=root, stored_log=stored_log
+            )
 
     w = hits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
