@@ -45,7 +45,7 @@ FREQUENT_WORDS = 100_000
 #: Never part of UTF-8 text: ends every text and fills the context before its first byte.
 EDGE = b"\xff"
 #: Bytes coded at once.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 
 def read_words(text: str | None) -> list[bytes]:
@@ -107,7 +107,7 @@ def _count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 codes.append(distinct)
                 counts.append(n * int(training))
                 uses.append(n)
-                if len(seen) > 500_000 or sum(map(len, codes)) > 4_000_000:
+                if len(seen) > 500_000 or sum(map(len, codes)) > 2_000_000:
                     yield from flush()
     if codes:
         yield from flush()
