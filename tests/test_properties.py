@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.helpers import rows_of
-from traffic_analytics import schema as S
-from traffic_analytics.operators import counters, dashboard, incremental, requests, responses, retention
+from traffic_analytics.operators import counters, dashboard, incremental, requests, retention
 from traffic_analytics.operators.log import unique_visits
 from traffic_analytics.plans import ingest, reports, storage
 from traffic_analytics.plans import responses as response_jobs

@@ -5,7 +5,6 @@ checkpoint.  Hosts, addresses and ids are made up for the tests."""
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from traffic_analytics import schema as S
 from traffic_analytics.operators import allowlist, counters, dashboard, requests

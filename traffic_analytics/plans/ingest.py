@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traffic_analytics.functions.time import utc_date
 from traffic_analytics.operators import allowlist, requests
