@@ -145,3 +145,13 @@ def test_stream_ingest_equals_batch_and_answers_late_hits(spark, tmp_path):
     # 106 arrives last but was received at hour 5: 104 (hour 30) is answered
     # again and counts it; 102 (hour 1) does not.
     assert answers == {101: (2, 2), 102: (1, 3), 104: (3, 5), 106: (2, 4)}
+
+
+def test_many_files_are_read_in_few_batches(spark, tmp_path):
+    incoming, sink, ck = (str(tmp_path / name) for name in ("in", "sink", "ck"))
+    rows = [visit(i, "a.example", "/", f"10.0.0.{i}", 30 * i) for i in range(12)]
+    spark.createDataFrame(rows + rows[:3], S.VISITS).repartition(6).write.parquet(incoming)
+    files = stream_counters.files_for_batches(spark, incoming, 2)
+    stream_counters.start_pair_counts(stream_counters.visit_stream(spark, incoming, files), ["hostname"], sink, ck).awaitTermination()
+    assert [tuple(r) for r in stream_counters.read_key_counters(spark, sink, ["hostname"]).collect()] == [("a.example", 12, 12)]
+    assert spark.read.parquet(sink).select("batch").distinct().count() == 2

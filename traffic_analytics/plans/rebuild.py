@@ -42,8 +42,7 @@ def stream_counters(spark: SparkSession, pointer: str, workspace: str) -> DataFr
     ``RuntimeError`` if the counters differ from the log's batch counters."""
     location = visit_log.current_log(spark, pointer)
     log = visit_log.read_log(spark, location)
-    files_per_batch = max(1, -(-len(log.inputFiles()) // BATCHES))
-    visits = live.visit_stream(spark, location, files_per_batch, S.STORED_VISITS)
+    visits = live.visit_stream(spark, location, live.files_for_batches(spark, location, BATCHES), S.STORED_VISITS)
     sink = f"{workspace}/counts"
     live.start_pair_counts(visits, counters.PAGE_KEYS, sink, f"{workspace}/checkpoint").awaitTermination()
 

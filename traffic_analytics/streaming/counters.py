@@ -47,6 +47,14 @@ def visit_stream(spark: SparkSession, location: str, files_per_batch: int = 1, s
     )
 
 
+def files_for_batches(spark: SparkSession, location: str | list[str], batches: int) -> int:
+    """How many files a batch must take to read those at ``location`` in ``batches`` batches at most.
+
+    Every batch has a fixed cost, so catching up on a large log one file at a time takes far longer."""
+    paths = [location] if isinstance(location, str) else location
+    return max(1, -(-len(spark.read.parquet(*paths).inputFiles()) // batches))
+
+
 def unique_in_event_time(visits: DataFrame, lateness: str = VISIT_LATENESS) -> DataFrame:
     return visits.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"])
 
@@ -61,10 +69,9 @@ def start_new_visit_counts(visits: DataFrame, keys: list[Column | str], sink: st
     """Add the number of new visits per ``keys`` to a sink, batch by batch."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        new = take_new(rows, f"{sink}-ids", batch_id)
+        new = take_new(batch, f"{sink}-ids", batch_id)
         changelog.add_counts(new.groupBy(*keys).agg(F.count(F.lit(1)).alias("visits")), sink, batch_id)
-        rows.unpersist()
+        new.unpersist()
 
     return _start(visits.select(*COUNTED), count, checkpoint, available_now, "append")
 

@@ -63,8 +63,7 @@ def process_batch(
     stored_log: DataFrame | None = None,
 ) -> None:
     spark = batch.sparkSession
-    arrived = batch.persist()
-    fresh = take_new(arrived, _part(root, "hit_ids"), batch_id, "hit_id", "received_at").persist()
+    fresh = take_new(batch, _part(root, "hit_ids"), batch_id, "hit_id", "received_at")
     with micros_timestamps(spark):
         classified = requests.classify_hits(fresh, allowlist, checks, deployment).withColumn("received_date", utc_date("received_at"))
         classified.write.mode("overwrite").partitionBy("received_date").parquet(_part(root, "classified", batch_id))
@@ -76,7 +75,6 @@ def process_batch(
         if stored_log is not None:
             _answer(spark, done, batch_id, root, stored_log)
     fresh.unpersist()
-    arrived.unpersist()
 
 
 def _streamed_visits(spark: SparkSession, root: str, batch_id: int) -> DataFrame:

@@ -25,15 +25,18 @@ def _ids_on(spark: SparkSession, root: str, dates: list[str]) -> DataFrame | Non
 def take_new(rows: DataFrame, root: str, batch_id: int, key: str = "id", time: str = "created_at") -> DataFrame:
     """One row per ``key`` of those that no earlier batch took in; their ids are stored.
 
-    ``rows`` and the result are read several times, so callers persist them.
+    The result is persisted, since callers read it again; they unpersist it when done.
     """
-    new = rows.distinct().withColumn("_date", utc_date(time))
+    new = rows.withColumn("_date", utc_date(time))
     found = new.groupBy(F.col("_date").cast("string").alias("date")).agg(F.min(key).alias("least"), F.max(key).alias("most")).collect()
     stored = _ids_on(rows.sparkSession, root, [r.date for r in found]) if found else None
     if stored is not None:
         near = F.col(key).between(min(r.least for r in found), max(r.most for r in found))
         known = stored.where((F.col("batch") != batch_id) & near).select(F.col("date").cast("date").alias("_date"), key)
         new = new.join(known, ["_date", key], "left_anti")
-    ids = new.select(key, F.col("_date").alias("date"), F.lit(batch_id).alias("batch")).hint("rebalance")
+    # After the join, whose shuffle also brings copies together.
+    new = new.distinct().select(*rows.columns).persist()
+    # Gathered by date, so that a task writes a few whole days and not a small file into every day.
+    ids = new.select(key, utc_date(time).alias("date"), F.lit(batch_id).alias("batch")).hint("rebalance", "date")
     ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(root)
-    return new.select(*rows.columns)
+    return new
