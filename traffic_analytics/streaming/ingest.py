@@ -33,7 +33,7 @@ from traffic_analytics.functions.time import instant, utc_date
 from traffic_analytics.operators import requests
 from traffic_analytics.operators.responses import COUNTED, COUNTER_COLUMNS, answers
 from traffic_analytics.operators.running import coarser_pairs, pair_summary
-from traffic_analytics.session import new_workspace, reusing
+from traffic_analytics.session import new_workspace, reusing, stored
 from traffic_analytics.sources.visit_log import existing_table, micros_timestamps
 from traffic_analytics.streaming.counters import OLDEST_FILE
 from traffic_analytics.streaming.seen import take_new
@@ -125,7 +125,8 @@ def _answer(spark: SparkSession, done: DataFrame, batch_id: int, root: str, stor
     recent = stored_log.where(F.col("created_at") >= start).select(*COUNTED).unionByName(streamed.select(*COUNTED))
     recent = recent.join(sites, "hostname", "left_semi")
     history = _history(spark, root, batch_id, day, stored_log).join(sites, "hostname", "left_semi")
-    pairs = coarser_pairs(history.unionByName(pair_summary(recent, PAGE_KEYS, start)), PAGE_KEYS)
+    # Stored, since page and site counters read them several times.
+    pairs = stored(coarser_pairs(history.unionByName(pair_summary(recent, PAGE_KEYS, start)), PAGE_KEYS), "page-pairs")
     classified = spark.read.parquet(_part(root, "classified")).where((F.col("batch") <= batch_id) & (F.col("received_date") >= F.lit(day)))
     asked = classified.where(F.col("reason").isNull() & ~F.col("badge")).join(sites, "hostname", "left_semi")
     found = answers(asked.select("hit_id", "want_page", "want_site"), recent, start, pairs)
