@@ -33,7 +33,8 @@ def anonymise_log(spark: SparkSession, log: DataFrame, secret: str, location: st
     with micros_timestamps(spark):
         anonymised(log, secret).write.parquet(location)
     copy = spark.read.parquet(location)
-    found, expected = page_site_stats(copy.withColumnRenamed("visitor", "ip")), page_site_stats(log)
+    # As bytes, a visitor takes half the space of its hexadecimal text.
+    found, expected = page_site_stats(copy.withColumn("ip", F.unhex("visitor"))), page_site_stats(log)
     if not found.exceptAll(expected).unionAll(expected.exceptAll(found)).isEmpty():
         raise RuntimeError(f"counters of the copy in {location} differ from the visit log's")
     return copy
