@@ -84,3 +84,22 @@ def test_live_cleanup_keeps_every_late_visit(spark, data_root):
     kept = {page for page in set(pages) if pages.count(page) >= 10}
     expected = late | {i for i, page in old.items() if page in kept} | {i for i, r in new.items() if (r.hostname, r.path) in kept}
     assert {r.id for r in found} == expected
+
+
+def moves(df):
+    """How often the plan moves rows between tasks, apart from broadcasts."""
+    return df._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
+
+
+def test_storing_a_log_moves_its_rows_once(spark):
+    twice = visits(spark, 0, 5).unionByName(visits(spark, 3, 5))
+    unique = visit_log.unique_by_date(twice)
+    assert moves(unique) == 1
+    assert sorted(r.id for r in unique.collect()) == [*range(8)]
+
+
+def test_an_append_to_dates_in_the_log_adds_new_ids_once(spark, pointer, tmp_path):
+    batch = visits(spark, 6, 4).unionByName(visits(spark, 9, 2))
+    visit_log.append_to_log(spark, batch, pointer)
+    visit_log.append_to_log(spark, batch, pointer)
+    assert ids(spark, pointer) == [*range(11), 50, 51, 52]

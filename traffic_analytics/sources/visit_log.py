@@ -27,6 +27,8 @@ REQUIRED = ["id", "hostname", "visitor_id", "path", "ip", "created_at"]
 LAYOUT_ORDER = ["visit_date", "hostname", "path", "created_at"]
 #: About a quarter of a gigabyte of compacted visits.
 ROWS_PER_FILE = 5_000_000
+#: Ids of a day that are gathered in one task.
+IDS_PER_SLICE = 1_000_000
 #: How long a rewrite waits for running appends, and how often it looks.
 REWRITE_WAIT = 3600.0
 POLL_SECONDS = 0.2
@@ -52,6 +54,15 @@ def with_visit_date(visits: DataFrame) -> DataFrame:
     return visits.withColumn("visit_date", utc_date("created_at"))
 
 
+def unique_by_date(visits: DataFrame) -> DataFrame:
+    """One row per id with its ``visit_date``, gathered by date and ready to be written by it.
+
+    Copies share date and id, so the move that gathers the days also brings copies together, and
+    rows cross the network once.  A day with many visits is split by ranges of ids."""
+    dated = with_visit_date(visits).withColumn("_slice", F.floor(F.col("id") / IDS_PER_SLICE))
+    return dated.repartition("visit_date", "_slice").distinct().drop("_slice")
+
+
 def quarantine_reason() -> Column:
     """Why a stored row breaks the column rules, or null when it is fine."""
     missing = F.lit(False)
@@ -66,15 +77,16 @@ def quarantine_reason() -> Column:
 
 
 def checked_visits(visits: DataFrame) -> DataFrame:
-    """One row per id with ``reason`` (null for rows that pass)."""
-    unique = visits.select(*S.VISIT_COLUMNS).distinct()
+    """One row per id with ``visit_date`` and ``reason`` (null for rows that pass), gathered by date."""
+    unique = unique_by_date(visits.select(*S.VISIT_COLUMNS))
     return with_canonical_ip(unique, "ip", "_canonical").withColumn("reason", quarantine_reason()).drop("_canonical")
 
 
 def write_log(spark: SparkSession, visits: DataFrame, location: str, mode: str = "errorifexists", cluster: bool = True) -> None:
     """Write date partitions.  Rows are first gathered by date, so a task writes a few whole days
     instead of a small file into every day.  The hint lets the size of the data set the number of
-    writers: small days share one, and a hot day is split over several."""
+    writers: small days share one, and a hot day is split over several.  ``cluster=False`` leaves
+    that out for rows that are gathered already."""
     if cluster:
         visits = visits.hint("rebalance", "visit_date")
     with micros_timestamps(spark):
@@ -86,10 +98,10 @@ def store_visit_log(spark: SparkSession, visits: DataFrame, location: str, quara
     apart.  The checked rows are written once and both outputs read them."""
     staging = f"{location}_checked"
     with micros_timestamps(spark):
-        with_visit_date(checked_visits(visits)).write.mode("errorifexists").parquet(staging)
+        checked_visits(visits).write.mode("errorifexists").parquet(staging)
     checked = spark.read.parquet(staging)
     good = checked.where(F.col("reason").isNull()).select(*S.STORED_VISITS.fieldNames())
-    write_log(spark, good, location)
+    write_log(spark, good, location, cluster=False)
     with micros_timestamps(spark):
         checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine)
 
@@ -112,12 +124,22 @@ def existing_table(spark: SparkSession, location: str, base: str | None = None)
 
 def append_visits(spark: SparkSession, new_visits: DataFrame, location: str) -> None:
     """Append visits whose id is not yet in the log; existing files are not
-    touched, so a repeated append adds nothing.  The anti join is on
-    (visit_date, id): only the dates the batch covers are read."""
-    batch = with_visit_date(new_visits.select(*S.VISIT_COLUMNS).distinct())
+    touched, so a repeated append adds nothing.  Only the dates the batch
+    covers are read, and if the log has none of them, nothing is compared."""
+    batch = new_visits.select(*S.VISIT_COLUMNS)
+    known = None
     if existing_table(spark, location):
-        batch = batch.join(read_log(spark, location).select("visit_date", "id"), ["visit_date", "id"], "left_anti")
-    write_log(spark, batch.select(*S.STORED_VISITS.fieldNames()), location, mode="append")
+        dates = [r[0] for r in batch.select(utc_date("created_at")).distinct().collect()]
+        known = read_log(spark, location).where(F.col("visit_date").isin(dates)).select("visit_date", "id")
+    if known is None or known.isEmpty():
+        fresh = unique_by_date(batch)
+    elif with_visit_date(batch).select("visit_date", "id").join(known, ["visit_date", "id"], "left_anti").isEmpty():
+        return  # All are in the log; whole rows need not be moved to see that.
+    else:
+        # Placed by date and id, rows can be compared and freed of copies without moving again.
+        placed = with_visit_date(batch).repartition("visit_date", "id")
+        fresh = placed.join(known, ["visit_date", "id"], "left_anti").distinct().hint("rebalance", "visit_date")
+    write_log(spark, fresh.select(*S.STORED_VISITS.fieldNames()), location, mode="append", cluster=False)
 
 
 def compact_log(spark: SparkSession, source: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
