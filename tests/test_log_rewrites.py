@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+from traffic_analytics.operators import retention
 from traffic_analytics.plans import storage
 from traffic_analytics.sources import visit_log
 
@@ -103,3 +104,14 @@ def test_an_append_to_dates_in_the_log_adds_new_ids_once(spark, pointer, tmp_pat
     visit_log.append_to_log(spark, batch, pointer)
     visit_log.append_to_log(spark, batch, pointer)
     assert ids(spark, pointer) == [*range(11), 50, 51, 52]
+
+
+def test_a_cleanup_leaves_visits_to_busy_pages_in_place(spark, tmp_path):
+    location = str(tmp_path / "log")
+    log = visits(spark, 0, 12).unionByName(visits(spark, 50, 3, "/rare"))
+    visit_log.write_log(spark, visit_log.with_visit_date(log), location)
+    log = visit_log.read_log(spark, location)
+    views = spark.createDataFrame(retention.page_views(log).collect())
+    busy, others = retention.split_busy(log, views)
+    assert moves(busy) == moves(others) == 0
+    assert (busy.count(), others.count()) == (12, 3)

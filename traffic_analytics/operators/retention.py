@@ -5,8 +5,9 @@ Page view counts come from a partial (map-side combined) aggregate, so the
 counts themselves never put a hot page on one task.  Removing rows is a
 left anti join of the log against the low pages on (hostname, path); the
 low pages are most pages (the long tail), so the join is left to the
-planner rather than forced to broadcast, and adaptive execution splits the
-hot page's partition if it is skewed.
+planner rather than forced to broadcast.  The few busy pages hold most visits
+and are never low, so a stored log is first split by them (``split_busy``),
+and only the visits to other pages are moved for that join.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from traffic_analytics.operators.counters import PAGE_KEYS
 
 DEFAULT_MIN_VISITS = 10
+#: A page is busy if it has at least this fraction of all visits, so there are at most 100,000.
+BUSY_SHARE = 1e-5
 
 
 def page_views(log: DataFrame) -> DataFrame:
@@ -31,7 +34,12 @@ def low_visit_pages(log: DataFrame, min_visits: int = DEFAULT_MIN_VISITS) -> Dat
 
 def cleanup_count(log: DataFrame, min_visits: int = DEFAULT_MIN_VISITS) -> DataFrame:
     """Rows and pages a cleanup would delete; zeros when there are none."""
-    return low_visit_pages(log, min_visits).agg(
+    return count_low(page_views(log), min_visits)
+
+
+def count_low(views: DataFrame, min_visits: int) -> DataFrame:
+    """``cleanup_count`` from every page's views."""
+    return views.where(F.col("pv") < min_visits).agg(
         F.coalesce(F.sum("pv"), F.lit(0)).cast("long").alias("deleted"),
         F.count(F.lit(1)).alias("pages"),
     )
@@ -55,6 +63,14 @@ def cleanup_visits(log: DataFrame, min_visits: int = DEFAULT_MIN_VISITS) -> Data
     return log.join(low, PAGE_KEYS, "left_anti")
 
 
+def split_busy(log: DataFrame, views: DataFrame, min_visits: int = DEFAULT_MIN_VISITS) -> tuple[DataFrame, DataFrame]:
+    """Visits to busy pages, which every cleanup keeps, and all others; ``views`` are the log's
+    page views.  Neither part moves the log's rows between tasks."""
+    total = views.agg(F.sum("pv")).first()[0] or 0
+    pages = F.broadcast(views.where(F.col("pv") >= max(min_visits, total * BUSY_SHARE)).select(*PAGE_KEYS))
+    return log.join(pages, PAGE_KEYS, "left_semi"), log.join(pages, PAGE_KEYS, "left_anti")
+
+
 def site_stats_after_cleanup(log: DataFrame, min_visits: int = DEFAULT_MIN_VISITS) -> DataFrame:
     """Site PV and UV over the rows a cleanup keeps.
 

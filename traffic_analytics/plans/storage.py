@@ -111,8 +111,13 @@ def cleanup(spark: SparkSession, pointer: str, target: str, min_visits: int = MI
     ``target``-deleted."""
     with visit_log.rewriting(spark, pointer, target) as source:
         log = visit_log.read_log(spark, source)
-        deleted = int(retention.cleanup_count(log, min_visits).first()["deleted"])
-        visit_log.write_log(spark, retention.cleanup_visits(log, min_visits), target)
+        views = stored(retention.page_views(log), "page-views")
+        deleted = int(retention.count_low(views, min_visits).first()["deleted"])
+        busy, others = retention.split_busy(log, views, min_visits)
+        kept = retention.cleanup_visits(others, min_visits)
+        # The log's files hold whole days, and so do the visits left of them.
+        visit_log.write_log(spark, busy.select(*log.columns), target, cluster=False)
+        visit_log.write_log(spark, kept.select(*log.columns), target, mode="append")
         spark.createDataFrame([(deleted,)], "deleted long").write.json(f"{target}-deleted")
     return deleted
 
