@@ -125,7 +125,7 @@ def cleanup(spark: SparkSession, pointer: str, target: str, min_visits: int = MI
 def store_current_log(spark: SparkSession, tables_dir: str, workspace: str) -> str:
     """Store the exported visits, one row per id, and return the pointer to them."""
     pointer, location = f"{workspace}/current", f"{workspace}/log"
-    visit_log.write_log(spark, visit_log.with_visit_date(read_visits(spark, tables_dir).distinct()), location)
+    visit_log.write_log(spark, visit_log.unique_by_date(read_visits(spark, tables_dir)), location, cluster=False)
     visit_log.switch_log(spark, pointer, location)
     return pointer
 
