@@ -127,7 +127,7 @@ def validate_repo_hits(hits: DataFrame) -> DataFrame:
 def _keep_listed(requests: DataFrame, column: str, patterns: DataFrame, match: str) -> DataFrame:
     """``hit_id`` and ``column`` of the requests whose value is trusted."""
     parsed = stored(requests.select("hit_id", column), "parsed-requests")
-    trusted = listed_values(parsed.select(F.col(column).alias("value")), patterns, match)
+    trusted = stored(listed_values(parsed.select(F.col(column).alias("value")), patterns, match), "trusted-values")
     return parsed.join(trusted.withColumnRenamed("value", column), column, "left_semi").select("hit_id", column)
 
 
@@ -238,7 +238,8 @@ def classify_hits(
     sound = parsed.where("mode_reason is null")
 
     def looked_up(requests: DataFrame, kind: str) -> DataFrame:
-        trusted = listed_values(requests.select("value"), deployment_patterns(allowlist, deployment, kind), match)
+        # Stored, so that its size is known before the join; as a rule, the requests then stay in place.
+        trusted = stored(listed_values(requests.select("value"), deployment_patterns(allowlist, deployment, kind), match), "trusted-values")
         found = requests.join(trusted.withColumn("_trusted", F.lit(True)), "value", "left")
         return found.withColumn("_trusted", F.coalesce("_trusted", F.lit(False)))
 
