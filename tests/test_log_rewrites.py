@@ -6,8 +6,9 @@ import threading
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from traffic_analytics.operators import retention
+from traffic_analytics.operators import incremental, retention
 from traffic_analytics.plans import storage
 from traffic_analytics.sources import visit_log
 
@@ -115,3 +116,15 @@ def test_a_cleanup_leaves_visits_to_busy_pages_in_place(spark, tmp_path):
     busy, others = retention.split_busy(log, views)
     assert moves(busy) == moves(others) == 0
     assert (busy.count(), others.count()) == (12, 3)
+
+
+def test_page_state_computes_its_log_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(ip):
+        read.add(1)
+        return ip
+
+    incremental.build_page_state(spark, visits(spark, 0, 7).withColumn("ip", noted("ip")), str(tmp_path / "state"))
+    assert read.value == 7

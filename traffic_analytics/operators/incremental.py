@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traffic_analytics.functions.time import utc_date
-from traffic_analytics.operators.counters import PAGE_KEYS, page_stats
+from traffic_analytics.operators.counters import PAGE_KEYS
+from traffic_analytics.session import stored
 from traffic_analytics.sources.visit_log import existing_table
 
 PAIR_KEYS = PAGE_KEYS + ["ip"]
@@ -54,8 +55,11 @@ def _read(spark: SparkSession, root: str, part: str, upto: int) -> DataFrame:
 
 def build_page_state(spark: SparkSession, log: DataFrame, root: str) -> int:
     """Version 0 from a log with one row per id."""
-    _write(page_stats(log), root, "pages", 0)
-    _write(log.select(*PAIR_KEYS).distinct(), root, "pairs", 0)
+    log = stored(log.select("id", *PAIR_KEYS, "created_at"), "counted-visits")
+    pairs = stored(log.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("visits")), "counted-pairs")
+    pages = pairs.groupBy(*PAGE_KEYS).agg(F.sum("visits").alias("pv"), F.count("ip").alias("uv"))
+    _write(pages, root, "pages", 0)
+    _write(pairs.select(*PAIR_KEYS), root, "pairs", 0)
     _write(log.select(utc_date("created_at").alias("visit_date"), "id"), root, "ids", 0, by="visit_date")
     _commit(spark, root, 0)
     return 0
@@ -70,9 +74,12 @@ def merge_page_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     candidates = batch.select("id", *PAIR_KEYS, "created_at").distinct().withColumn("visit_date", utc_date("created_at"))
     dates = [r.visit_date for r in candidates.select("visit_date").distinct().collect()]
     merged_ids = _read(spark, root, "ids", current).where(F.col("visit_date").isin(dates))
-    new = candidates.join(merged_ids, ["visit_date", "id"], "left_anti")
-    seen_pairs = _read(spark, root, "pairs", current)
-    new_pairs = new.select(*PAIR_KEYS).distinct().join(seen_pairs, PAIR_KEYS, "left_anti")
+    new = stored(candidates.join(merged_ids, ["visit_date", "id"], "left_anti"), "new-visits")
+    batch_pairs = stored(new.select(*PAIR_KEYS).distinct(), "new-pairs")
+    # Only the batch's own pairs are looked for, so a small batch leaves the stored ones in place.
+    seen_pairs = _read(spark, root, "pairs", current).join(batch_pairs, PAIR_KEYS, "left_semi")
+    _write(batch_pairs.join(seen_pairs, PAIR_KEYS, "left_anti"), root, "pairs", version)
+    new_pairs = spark.read.schema(batch_pairs.schema).parquet(_path(root, "pairs", version))
     added_pv = new.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("d_pv"))
     added_uv = new_pairs.groupBy(*PAGE_KEYS).agg(F.count(F.lit(1)).alias("d_uv"))
     pages = spark.read.parquet(_path(root, "pages", current))
@@ -86,7 +93,6 @@ def merge_page_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
         )
     )
     _write(updated, root, "pages", version)
-    _write(new_pairs, root, "pairs", version)
     _write(new.select("visit_date", "id"), root, "ids", version, by="visit_date")
     _commit(spark, root, version)
     return version
