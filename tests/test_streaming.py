@@ -101,6 +101,17 @@ def test_a_replayed_batch_adds_nothing(spark, tmp_path):
     assert ids(1, 4) == {2, 3} and ids(1, 4) == {2, 3} and ids(2, 4) == set()
 
 
+def test_rows_without_copies_stay_in_place(spark, tmp_path):
+    rows = [visit(i, "a.example", "/", f"10.0.0.{i}", 30 * i) for i in range(6)]
+    root = str(tmp_path / "ids")
+    seen.take_new(spark.createDataFrame(rows[:2], S.VISITS), root, 0)
+    new = seen.take_new(spark.createDataFrame([*rows[1:], rows[1], rows[4], rows[4]], S.VISITS), root, 1)
+    assert sorted(r.id for r in new.collect()) == [2, 3, 4, 5]
+    # Only the rows that have copies are moved to drop them.
+    plan = new._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_stream_repo_views_equal_batch(spark, tmp_path):
     from traffic_analytics.operators import badges
 

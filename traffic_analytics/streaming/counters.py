@@ -71,7 +71,6 @@ def start_new_visit_counts(visits: DataFrame, keys: list[Column | str], sink: st
     def count(batch: DataFrame, batch_id: int) -> None:
         new = take_new(batch, f"{sink}-ids", batch_id)
         changelog.add_counts(new.groupBy(*keys).agg(F.count(F.lit(1)).alias("visits")), sink, batch_id)
-        new.unpersist()
 
     return _start(visits.select(*COUNTED), count, checkpoint, available_now, "append")
 

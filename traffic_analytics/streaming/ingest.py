@@ -74,7 +74,6 @@ def process_batch(
         requests.hit_outcome_counts(fresh, done).write.mode("overwrite").parquet(_part(root, "outcomes", batch_id))
         if stored_log is not None:
             _answer(spark, done, batch_id, root, stored_log)
-    fresh.unpersist()
 
 
 def _streamed_visits(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
