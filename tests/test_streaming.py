@@ -158,6 +158,18 @@ def test_stream_ingest_equals_batch_and_answers_late_hits(spark, tmp_path):
     assert answers == {101: (2, 2), 102: (1, 3), 104: (3, 5), 106: (2, 4)}
 
 
+def test_a_batch_of_requests_writes_one_file_a_day(spark, tmp_path):
+    rows = [hit(i, "https://a.example/" if i % 4 < 2 else "https://a.example/%zz", 24 * (i % 2)) for i in range(8)]
+    src = spark.createDataFrame([("live", True, ["https://a.example"], ["acme"])], S.TRUSTED_SOURCES)
+    root = str(tmp_path / "out")
+    stream_ingest.process_batch(
+        spark.createDataFrame(rows, S.HITS), 0, allowlist=allowlist.trusted_source_list(src),
+        checks=spark.createDataFrame([], S.REPO_CHECKS), deployment="live", root=root,
+    )
+    assert len(spark.read.parquet(f"{root}/classified").inputFiles()) == 2
+    assert {r.outcome: r.hits for r in stream_ingest.read_outcomes(spark, root).collect() if r.hits} == {"plain_visit": 4, "bad_url": 4}
+
+
 def test_many_files_are_read_in_few_batches(spark, tmp_path):
     incoming, sink, ck = (str(tmp_path / name) for name in ("in", "sink", "ck"))
     rows = [visit(i, "a.example", "/", f"10.0.0.{i}", 30 * i) for i in range(12)]

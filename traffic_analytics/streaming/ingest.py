@@ -66,7 +66,8 @@ def process_batch(
     fresh = take_new(batch, _part(root, "hit_ids"), batch_id, "hit_id", "received_at")
     with micros_timestamps(spark):
         classified = requests.classify_hits(fresh, allowlist, checks, deployment).withColumn("received_date", utc_date("received_at"))
-        classified.write.mode("overwrite").partitionBy("received_date").parquet(_part(root, "classified", batch_id))
+        # Gathered by date, so that no task writes a small file into every day.
+        classified.hint("rebalance", "received_date").write.mode("overwrite").partitionBy("received_date").parquet(_part(root, "classified", batch_id))
         done = spark.read.schema(classified.schema).parquet(_part(root, "classified", batch_id))
         visits = requests.accepted_visits(done).withColumn("visit_date", utc_date("created_at"))
         visits.write.mode("overwrite").partitionBy("visit_date").parquet(_part(root, "visits", batch_id))
