@@ -82,6 +82,14 @@ def test_stream_dashboard_windows_equal_batch_for_any_day(spark, tmp_path):
         stream_counters.read_summary_windows(spark, sink, "2025-06-02T12:00:00+00:00")
 
 
+def test_dashboard_totals_move_stored_counts_once(spark, tmp_path):
+    sink = run_in_two_parts(spark, tmp_path, stream_counters.start_dashboard_counts)
+    found = stream_counters.read_summary_windows(spark, sink, "2025-06-05T00:00:00+00:00")
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_path = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "path#" in line]
+    assert len(by_path) == 1
+
+
 def test_a_copy_a_year_late_counts_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changelog, "FOLD_EVERY", 2)
     incoming, sink, ck = (str(tmp_path / name) for name in ("in", "sink", "ck"))

@@ -245,7 +245,8 @@ def summary_windows(log: DataFrame, as_of: datetime | str, periods: Iterable[int
 
 
 def windows_of_days(days: DataFrame, as_of: datetime | str, periods: Iterable[int] = DASHBOARD_PERIODS) -> DataFrame:
-    """The same totals from ``visits`` per (hostname, path, ip, date); ``as_of`` is a midnight in UTC."""
+    """The same totals from ``visits`` per (hostname, path, ip, date), which may be spread over several
+    rows; ``as_of`` is a midnight in UTC."""
     if _as_datetime(as_of).time() != time():
         raise ValueError(f"daily counts give windows that end at a midnight in UTC, not at {as_of}")
     cutoffs = {p: utc_date(since) for p, since in _periods(periods, as_of).items()}
@@ -257,11 +258,16 @@ def windows_of_days(days: DataFrame, as_of: datetime | str, periods: Iterable[in
 
 
 def _window_totals(hosts: DataFrame, pairs: DataFrame, cutoffs: dict[int, Column]) -> DataFrame:
-    """Totals per host and period from ``pv_<days>`` and ``last_at`` per (host, path, address)."""
+    """Totals per host and period from ``pv_<days>`` and ``last_at`` per (host, path, address).
+
+    The totals per address carry all three figures, so the pairs are made and moved once."""
     seen = lambda name: [F.count(F.when(F.col("last_at") >= since, 1)).alias(f"{name}_{p}") for p, since in cutoffs.items()]
-    by_path = pairs.groupBy("hostname").agg(*[F.sum(f"pv_{p}").alias(f"total_pv_{p}") for p in cutoffs], *seen("total_uv"))
-    by_address = pairs.groupBy("hostname", "ip").agg(F.max("last_at").alias("last_at")).groupBy("hostname").agg(*seen("true_uv"))
-    wide = hosts.join(by_path, "hostname", "left").join(by_address, "hostname", "left")
+    sums = lambda name: [F.sum(f"{name}_{p}").alias(f"{name}_{p}") for p in cutoffs]
+    by_address = pairs.groupBy("hostname", "ip").agg(F.max("last_at").alias("last_at"), *sums("pv"), *seen("pages"))
+    by_host = by_address.groupBy("hostname").agg(*sums("pv"), *sums("pages"), *seen("true_uv"))
+    for p in cutoffs:
+        by_host = by_host.withColumnsRenamed({f"pv_{p}": f"total_pv_{p}", f"pages_{p}": f"total_uv_{p}"})
+    wide = hosts.join(by_host, "hostname", "left")
     total = lambda name, p: F.coalesce(F.col(f"{name}_{p}"), F.lit(0)).cast("long").alias(name)
     rows = [F.struct(F.lit(p).alias("days"), *[total(name, p) for name in ("total_pv", "total_uv", "true_uv")]) for p in cutoffs]
     return wide.select("hostname", F.explode(F.array(*rows)).alias("_w")).select("hostname", "_w.*")

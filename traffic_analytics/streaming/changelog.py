@@ -54,9 +54,9 @@ def add_counts(counts: DataFrame, sink: str, batch_id: int, value: str = "visits
         spark.createDataFrame([(batch_id,)], "folded int").write.mode("overwrite").parquet(batch_path(f"{sink}-folds", batch_id))
 
 
-def totals(spark: SparkSession, sink: str, schema: str, value: str = "visits", before: int | None = None) -> DataFrame:
-    """The sum of ``value`` for every combination of the other columns, over all batches or those
-    before one."""
+def parts(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
+    """Counts that add up to the totals, of all batches or those before one: the last complete sum
+    and the batches since."""
     batches = existing_table(spark, sink)
     if batches is None:
         return spark.createDataFrame([], schema)
@@ -69,4 +69,11 @@ def totals(spark: SparkSession, sink: str, schema: str, value: str = "visits", b
         if done is not None:
             sums = spark.read.schema(batches.select(*columns).schema).parquet(batch_path(f"{sink}-sums", done))
             batches = batches.where(F.col("batch") > done).select(*columns).unionByName(sums)
-    return batches.groupBy(*[c for c in columns if c != value]).agg(F.sum(value).alias(value))
+    return batches.select(*columns)
+
+
+def totals(spark: SparkSession, sink: str, schema: str, value: str = "visits", before: int | None = None) -> DataFrame:
+    """The sum of ``value`` for every combination of the other columns, over all batches or those
+    before one."""
+    counts = parts(spark, sink, schema, before)
+    return counts.groupBy(*[c for c in counts.columns if c != value]).agg(F.sum(value).alias(value))

@@ -100,7 +100,7 @@ def start_dashboard_counts(visits: DataFrame, sink: str, checkpoint: str, availa
 def read_summary_windows(spark: SparkSession, sink: str, as_of: datetime | str) -> DataFrame:
     """Every site's dashboard totals for the periods ending at ``as_of``, a midnight in UTC,
     from the stored daily counts; the visit log is not read again."""
-    days = changelog.totals(spark, sink, "hostname string, path string, ip string, date date, visits long")
+    days = changelog.parts(spark, sink, "hostname string, path string, ip string, date date, visits long")
     return windows_of_days(days, as_of)
 
 
